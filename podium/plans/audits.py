@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators import audits as ops
-from podium.plans.model import Model, missing_codes
+from podium.plans.model import MODEL_CTES_SQL, Model, missing_codes
 from podium.schema import ENTRY_TEXT_LIMITS, FOREIGN_KEYS, LOOKUP_TEXT_LIMITS, PRIMARY_KEYS, SEASONS, SEXES
 
 
@@ -62,3 +62,64 @@ def audit_column_limits(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     entry = ops.audit_column_limits(raw, ENTRY_TEXT_LIMITS).select(F.lit("entry_rows").alias("table"), "*")
     codes = ops.audit_column_limits(lookup, LOOKUP_TEXT_LIMITS).select(F.lit("noc_codes").alias("table"), "*")
     return entry.unionByName(codes)
+
+
+# Reference SQL (DuckDB) for the audits above.
+def _json(col: str, text: bool) -> str:
+    return f"coalesce(to_json({col}), 'null')" if text else f"coalesce(CAST({col} AS VARCHAR), 'null')"
+
+
+def _key_json(parts: list[tuple[str, bool]]) -> str:
+    return "'[' || " + " || ',' || ".join(_json(c, t) for c, t in parts) + " || ']'"
+
+
+_KEY_TYPES = {
+    "team": [("noc", True), ("team", True)],
+    "edition": [("year", False), ("season", True)],
+    "athlete": [("athlete_id", False)],
+    "contest": [("discipline", True), ("sport", True), ("gender", True)],
+    "participation": [
+        ("athlete_id", False), ("discipline", True), ("sport", True), ("gender", True),
+        ("year", False), ("season", True), ("noc", True), ("team", True),
+    ],
+}
+
+AUDIT_LOOKUP_CODES_SQL = MODEL_CTES_SQL + """
+SELECT noc, count(*) AS n_rows FROM purged
+WHERE noc IS NOT NULL AND noc NOT IN (SELECT noc FROM noc_codes WHERE noc IS NOT NULL)
+GROUP BY noc
+"""
+AUDIT_PRIMARY_KEYS_SQL = MODEL_CTES_SQL + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS "table", {_key_json(parts)} AS key_value, count(*) AS n_rows,
+    ({" OR ".join(f"{c} IS NULL" for c, _ in parts)}) AS has_null
+FROM {t} GROUP BY ALL HAVING count(*) > 1 OR bool_or({" OR ".join(f"{c} IS NULL" for c, _ in parts)})
+"""
+    for t, parts in _KEY_TYPES.items()
+)
+_LINKS = [("athlete", "athlete"), ("contest", "contest"), ("edition", "edition"), ("team", "team")]
+AUDIT_FOREIGN_KEYS_SQL = MODEL_CTES_SQL + "\nUNION ALL\n".join(
+    f"""SELECT '{link}' AS link, {_key_json(_KEY_TYPES[parent])} AS key_value, count(*) AS n_rows
+FROM participation p
+WHERE {" AND ".join(f"p.{c} IS NOT NULL" for c, _ in _KEY_TYPES[parent])}
+  AND NOT EXISTS (SELECT 1 FROM {parent} d WHERE {" AND ".join(f"d.{c} = p.{c}" for c, _ in _KEY_TYPES[parent])})
+GROUP BY ALL
+"""
+    for link, parent in _LINKS
+)
+AUDIT_DOMAINS_SQL = MODEL_CTES_SQL + """
+SELECT 'edition' AS "table", 'season' AS "column", season AS value, count(*) AS n_rows
+FROM edition WHERE season NOT IN ('Winter', 'Summer') GROUP BY season
+UNION ALL
+SELECT 'athlete', 'sex', sex, count(*) FROM athlete WHERE sex NOT IN ('M', 'F') GROUP BY sex
+"""
+AUDIT_COLUMN_LIMITS_SQL = "\nUNION ALL\n".join(
+    [
+        f"""SELECT 'entry_rows' AS "table", '{c}' AS "column", {n} AS max_length,
+    count(*) FILTER (WHERE length({c}) > {n}) AS n_over FROM entry_rows"""
+        for c, n in ENTRY_TEXT_LIMITS
+    ]
+    + [
+        f"""SELECT 'noc_codes', '{c}', {n}, count(*) FILTER (WHERE length({c}) > {n}) FROM noc_codes"""
+        for c, n in LOOKUP_TEXT_LIMITS
+    ]
+)

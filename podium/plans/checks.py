@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators import profile
-from podium.plans.model import Model
+from podium.plans.model import MODEL_CTES_SQL, Model
 from podium.schema import ENTRY_COLUMNS, MODEL_TABLES
 
 # Name prefix counted by the import checks unless another is given.
@@ -79,3 +79,45 @@ def table_volumes(m: Model) -> DataFrame:
         F.sum("n_bytes").cast("bigint").alias("n_bytes"),
     )
     return per_table.unionByName(total)
+
+
+# Reference SQL (DuckDB) for the counts above.
+TABLE_SHAPE_SQL = """
+SELECT 'entry_rows' AS "table", count(*) AS n_rows, 15 AS n_columns FROM entry_rows
+UNION ALL
+SELECT 'noc_codes', count(*), 3 FROM noc_codes
+"""
+COUNT_PRESENT_CODES_SQL = MODEL_CTES_SQL + "SELECT count(noc) AS n_present FROM lookup"
+COUNT_ATHLETES_SQL = MODEL_CTES_SQL + "SELECT count(DISTINCT id) AS n_athletes FROM purged"
+COUNT_GOLDS_SQL = MODEL_CTES_SQL + "SELECT count(*) AS n_rows FROM purged WHERE medal = 'Gold'"
+COUNT_NAME_PREFIX_SQL = MODEL_CTES_SQL + "SELECT count(*) AS n_rows FROM purged WHERE starts_with(name, 'Jaka')"
+IMPORT_CHECKS_SQL = MODEL_CTES_SQL + """
+SELECT 'purged_rows' AS "check", count(*) AS value FROM purged
+UNION ALL SELECT 'purged_columns', 15
+UNION ALL SELECT 'lookup_codes', count(noc) FROM lookup
+UNION ALL SELECT 'athletes', count(DISTINCT id) FROM purged
+UNION ALL SELECT 'golds', count(*) FROM purged WHERE medal = 'Gold'
+UNION ALL SELECT 'name_prefix', count(*) FROM purged WHERE starts_with(name, 'Jaka')
+"""
+
+
+def _payload(columns: list[str]) -> str:
+    return "strlen(concat_ws(',', " + ", ".join(f"CAST({c} AS VARCHAR)" for c in columns) + "))"
+
+
+TABLE_VOLUMES_SQL = MODEL_CTES_SQL + f""",
+volumes AS (
+    SELECT 'team' AS "table", count(*) AS n_rows, coalesce(sum({_payload(["noc", "team", "country", "notes"])}), 0) AS n_bytes FROM team
+    UNION ALL
+    SELECT 'edition', count(*), coalesce(sum({_payload(["year", "season", "city"])}), 0) FROM edition
+    UNION ALL
+    SELECT 'athlete', count(*), coalesce(sum({_payload(["athlete_id", "name", "sex", "age", "height", "weight"])}), 0) FROM athlete
+    UNION ALL
+    SELECT 'contest', count(*), coalesce(sum({_payload(["discipline", "sport", "gender"])}), 0) FROM contest
+    UNION ALL
+    SELECT 'participation', count(*), coalesce(sum({_payload(["athlete_id", "discipline", "sport", "gender", "year", "season", "noc", "team", "medal"])}), 0) FROM participation
+)
+SELECT "table", n_rows, n_bytes::BIGINT AS n_bytes FROM volumes
+UNION ALL
+SELECT 'total', sum(n_rows)::BIGINT, sum(n_bytes)::BIGINT FROM volumes
+"""

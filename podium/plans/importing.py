@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from podium.plans import audits
 from podium.plans.model import (
+    MODEL_CTES_SQL,
     Model,
     build_athlete,
     build_contest,
@@ -85,3 +86,13 @@ def import_and_normalize(raw: DataFrame, lookup: DataFrame, path: str) -> DataFr
     """Import into ``path``; one row per stored table: table, n_rows."""
     model = import_model(raw, lookup, path)
     return row_count_table(raw.sparkSession, [(name, model.rows[name]) for name in MODEL_TABLES])
+
+
+def model_counts_sql(ctes: str) -> str:
+    """Reference SQL (DuckDB): rows of each model table, given the model CTEs."""
+    return ctes + "\nUNION ALL\n".join(
+        f"""SELECT '{name}' AS "table", count(*) AS n_rows FROM {name}""" for name in MODEL_TABLES
+    )
+
+
+IMPORT_AND_NORMALIZE_SQL = model_counts_sql(MODEL_CTES_SQL)

@@ -38,3 +38,20 @@ def non_ascii_lines(lines: DataFrame) -> DataFrame:
     """Per file, lines holding a character outside ASCII; 0 means an ASCII file
     (file, n_non_ascii)."""
     return lines.groupBy("file").agg(F.count_if(F.col("text").rlike(NON_ASCII)).alias("n_non_ascii")).orderBy("file")
+
+
+# Reference SQL (DuckDB) for the profiles above, over entry_lines.
+FILE_PROFILE_SQL = """
+SELECT file, count(*) AS n_lines, count(*) - 1 AS n_data_lines,
+    max(CASE WHEN line_no = 1 THEN
+        CASE WHEN ends_with(text, chr(13)) THEN left(text, length(text) - 1) ELSE text END END) AS header,
+    len(string_split(max(CASE WHEN line_no = 1 THEN
+        CASE WHEN ends_with(text, chr(13)) THEN left(text, length(text) - 1) ELSE text END END), ','))::INTEGER AS n_columns,
+    min(landed_at) AS landed_at
+FROM entry_lines GROUP BY file ORDER BY landed_at, file
+"""
+LINE_MATCHES_SQL = "SELECT count(*) FILTER (WHERE contains(text, 'Jaka')) AS n_lines FROM entry_lines"
+NON_ASCII_LINES_SQL = """
+SELECT file, count(*) FILTER (WHERE regexp_matches(text, '[^\\x00-\\x7F]')) AS n_non_ascii
+FROM entry_lines GROUP BY file ORDER BY file
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.plans.model import Model
+from podium.plans.model import MODEL_CTES_SQL, Model
 
 GOLD = "Gold"
 # Default veteran threshold, in years.
@@ -144,3 +144,71 @@ def medals_by_year(m: Model, sex: str = "F", season: str = "Summer") -> DataFram
     entries = m.participation.where(F.col("season") == season).join(athletes, "athlete_id", "left_semi")
     counted = entries.groupBy("year").agg(F.count("medal").alias("n_medals"))
     return counted.orderBy(F.asc_nulls_last("year"))
+
+
+# Reference SQL (DuckDB) for the queries above, over entry_rows and noc_codes.
+ENTRIES_BY_COUNTRY_SQL = MODEL_CTES_SQL + """
+SELECT country, count(*) AS n_entries FROM entry_country
+GROUP BY country ORDER BY n_entries DESC, country ASC NULLS LAST
+"""
+GOLDS_BY_COUNTRY_SQL = MODEL_CTES_SQL + """
+SELECT country, count(*) AS n_golds FROM entry_country WHERE medal = 'Gold'
+GROUP BY country ORDER BY n_golds DESC, country ASC NULLS LAST
+"""
+MEDALS_BY_COUNTRY_SQL = MODEL_CTES_SQL + """
+SELECT country, count(*) AS n_medals FROM entry_country WHERE medal IS NOT NULL
+GROUP BY country ORDER BY n_medals DESC, country ASC NULLS LAST
+"""
+COUNTRY_SUMMARY_SQL = MODEL_CTES_SQL + """
+SELECT country, count(*) AS n_entries,
+    count(*) FILTER (WHERE medal = 'Gold') AS n_golds,
+    count(medal) AS n_medals
+FROM entry_country GROUP BY country ORDER BY n_entries DESC, country ASC NULLS LAST
+"""
+GOLDS_BY_ATHLETE_SQL = MODEL_CTES_SQL + """
+SELECT a.athlete_id, a.name, count(*) AS n_golds
+FROM participation p JOIN athlete a ON a.athlete_id = p.athlete_id
+WHERE p.medal = 'Gold'
+GROUP BY a.athlete_id, a.name ORDER BY n_golds DESC, a.athlete_id ASC
+"""
+MEDALS_AT_HOST_CITY_SQL = MODEL_CTES_SQL + """
+SELECT e.country, count(*) AS n_medals
+FROM entry_country e JOIN edition d ON d.year = e.year AND d.season = e.season
+WHERE e.medal IS NOT NULL
+  AND d.city = (SELECT city FROM edition WHERE year = 1992 AND season = 'Winter')
+GROUP BY e.country ORDER BY n_medals DESC, e.country ASC NULLS LAST
+"""
+# The country with the most entries, smallest name among ties.
+LEADING_COUNTRY_SQL = """
+(SELECT country FROM entry_country WHERE country IS NOT NULL
+ GROUP BY country ORDER BY count(*) DESC, country ASC LIMIT 1)
+"""
+COUNTRY_SWITCHERS_SQL = MODEL_CTES_SQL + f"""
+SELECT athlete_id FROM entry_country
+GROUP BY athlete_id
+HAVING count(DISTINCT country) >= 2 AND bool_or(country = {LEADING_COUNTRY_SQL})
+"""
+GOLDS_BY_AGE_SQL = MODEL_CTES_SQL + """
+SELECT a.age, count(*) AS n_golds
+FROM participation p JOIN athlete a ON a.athlete_id = p.athlete_id
+WHERE p.medal = 'Gold' AND a.age IS NOT NULL
+GROUP BY a.age ORDER BY n_golds DESC, a.age ASC
+"""
+VETERAN_MEDALS_BY_SPORT_SQL = MODEL_CTES_SQL + """
+SELECT p.sport, count(p.medal) AS n_medals
+FROM participation p JOIN athlete a ON a.athlete_id = p.athlete_id
+WHERE a.age >= 50
+GROUP BY p.sport ORDER BY n_medals DESC, p.sport ASC NULLS LAST
+"""
+CONTESTS_BY_EDITION_SQL = MODEL_CTES_SQL + """
+SELECT year, season, count(*) AS n_entries,
+    count(DISTINCT CASE WHEN discipline IS NOT NULL AND sport IS NOT NULL AND gender IS NOT NULL
+                        THEN [discipline, sport, gender] END) AS n_contests
+FROM participation GROUP BY year, season ORDER BY year ASC NULLS LAST, season ASC NULLS LAST
+"""
+MEDALS_BY_YEAR_SQL = MODEL_CTES_SQL + """
+SELECT p.year, count(p.medal) AS n_medals
+FROM participation p JOIN athlete a ON a.athlete_id = p.athlete_id
+WHERE p.season = 'Summer' AND a.sex = 'F'
+GROUP BY p.year ORDER BY p.year ASC NULLS LAST
+"""

@@ -195,3 +195,93 @@ def normalize(raw: DataFrame, lookup: DataFrame) -> Model:
         contest=contest,
         participation=build_participation(purged, contest),
     )
+
+
+# Reference SQL (DuckDB) for the model, written directly from the rules above
+# over the tables ``entry_rows`` and ``noc_codes``. Each query's reference SQL
+# starts with these common table expressions.
+def model_ctes_sql(source: str = "entry_rows", lead: str = "WITH") -> str:
+    """The model's common table expressions over a staging relation ``source``;
+    ``lead`` is ``WITH``, or ``,`` to continue an existing WITH list."""
+    return _MODEL_CTES_SQL.replace("__STAGING__", source).replace("__LEAD__", lead)
+
+
+_MODEL_CTES_SQL = r"""
+__LEAD__ purged AS (
+    SELECT * FROM __STAGING__
+    WHERE NOT coalesce(year < 1920, FALSE) AND NOT coalesce(sport = 'Art Competitions', FALSE)
+),
+lookup AS (
+    SELECT noc, region, notes FROM noc_codes
+    UNION ALL
+    SELECT DISTINCT noc, NULL, NULL FROM purged
+    WHERE noc IS NOT NULL AND noc NOT IN (SELECT noc FROM noc_codes WHERE noc IS NOT NULL)
+),
+team AS (
+    SELECT DISTINCT p.noc, p.team, l.region AS country, l.notes
+    FROM (SELECT DISTINCT noc, team FROM purged WHERE noc IS NOT NULL) p
+    JOIN lookup l ON l.noc = p.noc
+),
+edition AS (
+    SELECT year, season, min(city) AS city FROM purged GROUP BY year, season
+),
+athlete AS (
+    SELECT id AS athlete_id, name, sex, age, height, weight FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY id
+            ORDER BY year ASC NULLS LAST, age ASC NULLS LAST, name ASC NULLS LAST,
+                     sex ASC NULLS LAST, height ASC NULLS LAST, weight ASC NULLS LAST) AS rn
+        FROM purged)
+    WHERE rn = 1
+),
+label_parts AS (
+    SELECT sport, event, substring(event, length(sport) + 1) AS rest
+    FROM (SELECT DISTINCT sport, event FROM purged)
+),
+label_tokens AS (
+    SELECT sport, event, rest,
+        CASE WHEN starts_with(trim(rest), 'Men') THEN 'Men''s'
+             WHEN starts_with(trim(rest), 'Wom') THEN 'Women''s'
+             ELSE 'Mixed' END AS token
+    FROM label_parts
+),
+contest AS (
+    SELECT DISTINCT trim(left(replace(rest, token, ''), 150)) AS discipline, sport,
+        CASE WHEN token = 'Mixed' THEN token ELSE left(token, length(token) - 2) END AS gender
+    FROM label_tokens
+),
+contest_label AS (
+    SELECT discipline, sport, gender,
+        sport || ' ' || CASE gender WHEN 'Men' THEN 'Men''s' WHEN 'Women' THEN 'Women''s' ELSE 'Mixed' END
+              || ' ' || CASE WHEN discipline = '' THEN sport ELSE discipline END AS label
+    FROM contest
+),
+participation AS (
+    SELECT p.id AS athlete_id, c.discipline, c.sport, c.gender, p.year, p.season, p.noc, p.team, p.medal
+    FROM purged p JOIN contest_label c ON p.event = c.label
+),
+entry_country AS (
+    SELECT p.*, t.country FROM participation p JOIN team t ON t.noc = p.noc AND t.team = p.team
+)
+"""
+MODEL_CTES_SQL = model_ctes_sql()
+
+PURGE_ENTRIES_SQL = MODEL_CTES_SQL + "SELECT * FROM purged"
+BACKFILL_LOOKUP_SQL = MODEL_CTES_SQL + "SELECT * FROM lookup"
+BUILD_TEAM_SQL = MODEL_CTES_SQL + "SELECT * FROM team"
+BUILD_EDITION_SQL = MODEL_CTES_SQL + "SELECT * FROM edition"
+BUILD_ATHLETE_SQL = MODEL_CTES_SQL + "SELECT * FROM athlete"
+BUILD_CONTEST_SQL = MODEL_CTES_SQL + "SELECT * FROM contest"
+BUILD_PARTICIPATION_SQL = MODEL_CTES_SQL + "SELECT * FROM participation"
+CLASSIFY_GENDER_SQL = r"""
+SELECT sport, event,
+    CASE WHEN starts_with(trim(substring(event, length(sport) + 1)), 'Men') THEN 'Men''s'
+         WHEN starts_with(trim(substring(event, length(sport) + 1)), 'Wom') THEN 'Women''s'
+         ELSE 'Mixed' END AS token
+FROM (SELECT DISTINCT sport, event FROM entry_rows)
+"""
+DROPPED_ENTRIES_SQL = MODEL_CTES_SQL + """
+SELECT * FROM purged p
+WHERE p.event IS NULL OR NOT EXISTS (SELECT 1 FROM contest_label c WHERE c.label = p.event)
+"""
+LOAD_NOC_CODES_SQL = "SELECT noc, region, coalesce(notes, '') AS notes FROM noc_codes"

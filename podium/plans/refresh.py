@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from podium.plans.importing import import_model
+from podium.plans.importing import import_model, model_counts_sql
+from podium.plans.model import model_ctes_sql
 from podium.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, LINE_SCHEMA, MODEL_TABLES
-from podium.sources.delivered import parse_data_lines
+from podium.sources.delivered import LOAD_ENTRY_LINES_SQL, parse_data_lines
 from podium.sources.sinks import append_rows, read_table, replace_table, row_count_table
 
 DELIVERY_SCHEMA = StructType(
@@ -63,3 +64,10 @@ def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path:
     )
     model = import_model(staging, lookup, os.path.join(path, "model"))
     return row_count_table(loaded.sparkSession, [(name, model.rows[name]) for name in MODEL_TABLES])
+
+
+# Reference SQL (DuckDB): staging is entry_rows plus every well-formed line.
+INCREMENTAL_MODEL_REFRESH_SQL = model_counts_sql(
+    f"WITH staging AS (SELECT * FROM entry_rows UNION ALL ({LOAD_ENTRY_LINES_SQL}))"
+    + model_ctes_sql("staging", lead=",")
+)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from podium.functions.numbers import half_up_mean_2, hundredths
 from podium.operators.rows import top_k
 from podium.plans.medals import leading_country, with_country
-from podium.plans.model import Model
+from podium.plans.model import MODEL_CTES_SQL, Model
 
 TOP_ATHLETES = 20
 TOP_COUNTRIES = 10
@@ -226,3 +226,84 @@ def top_countries_by_medals(
     medals = m.participation.where(F.col("year").between(*years) & F.col("medal").isNotNull())
     counted = with_country(m, medals).groupBy("country").agg(F.count(F.lit(1)).alias("n_medals"))
     return top_k(counted, k, [F.desc("n_medals"), F.asc_nulls_last("country")])
+
+
+# Reference SQL (DuckDB) for the queries above, edition 1984 Summer, sex M.
+def _half_up_2(s: str, n: str) -> str:
+    return f"CASE WHEN {n} > 0 THEN (sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n}))) / 100.0::DOUBLE END"
+
+
+_EDITION_SQL = MODEL_CTES_SQL + """,
+ed AS (SELECT * FROM participation WHERE year = 1984 AND season = 'Summer'),
+ed_country AS (SELECT * FROM entry_country WHERE year = 1984 AND season = 'Summer'),
+series AS (
+    SELECT a.weight FROM ed p JOIN athlete a ON a.athlete_id = p.athlete_id
+    WHERE a.sex = 'M' AND a.weight IS NOT NULL
+)
+"""
+TOP_ATHLETES_SQL = MODEL_CTES_SQL + """,
+counted AS (
+    SELECT athlete_id, sport, count(*) AS n_entries FROM participation GROUP BY athlete_id, sport
+    ORDER BY n_entries DESC, athlete_id ASC NULLS LAST, sport ASC NULLS LAST LIMIT 20
+)
+SELECT a.athlete_id, a.name, a.sex, a.age, a.height, a.weight, c.sport, c.n_entries
+FROM counted c JOIN athlete a ON a.athlete_id = c.athlete_id
+ORDER BY c.n_entries DESC, c.athlete_id ASC, c.sport ASC NULLS LAST
+"""
+TOP_ATHLETES_SEX_SHARE_SQL = MODEL_CTES_SQL + """,
+best AS (
+    SELECT athlete_id, count(*) AS n FROM participation GROUP BY athlete_id
+    ORDER BY n DESC, athlete_id ASC NULLS LAST LIMIT 20
+)
+SELECT a.sex, count(*)::DOUBLE / 20.0 * 100.0 AS pct
+FROM best b LEFT JOIN athlete a ON a.athlete_id = b.athlete_id GROUP BY a.sex
+"""
+TOP_ATHLETES_MEAN_HEIGHT_SQL = MODEL_CTES_SQL + """,
+best AS (
+    SELECT p.athlete_id, count(*) AS n FROM participation p JOIN athlete a ON a.athlete_id = p.athlete_id
+    WHERE a.height IS NOT NULL GROUP BY p.athlete_id
+    ORDER BY n DESC, p.athlete_id ASC LIMIT 20
+)
+SELECT avg(a.height)::DOUBLE AS mean_height FROM best b JOIN athlete a ON a.athlete_id = b.athlete_id
+"""
+AGE_SUMMARY_BY_COUNTRY_SQL = _EDITION_SQL + f"""
+SELECT country, {_half_up_2("sum(a.age * 100)::BIGINT", "count(a.age)")} AS mean_age,
+    count(*) AS n_entries, min(a.age) AS min_age, max(a.age) AS max_age
+FROM ed_country e JOIN athlete a ON a.athlete_id = e.athlete_id
+GROUP BY country ORDER BY country ASC NULLS LAST
+"""
+TOP_COUNTRIES_BY_ENTRIES_SQL = _EDITION_SQL + """
+SELECT country, count(*) AS n_entries FROM ed_country GROUP BY country
+ORDER BY n_entries DESC, country ASC NULLS LAST LIMIT 10
+"""
+MODAL_COUNTRY_SQL = _EDITION_SQL + """
+SELECT (SELECT country FROM ed_country WHERE country IS NOT NULL GROUP BY country
+        ORDER BY count(*) DESC, country ASC LIMIT 1) AS country
+"""
+MEAN_AGE_COMPARISON_SQL = _EDITION_SQL + f"""
+SELECT {_half_up_2("sum(a.age * 100) FILTER (WHERE p.medal IS NOT NULL)::BIGINT",
+                   "count(a.age) FILTER (WHERE p.medal IS NOT NULL)")} AS medalists,
+       {_half_up_2("sum(a.age * 100)::BIGINT", "count(a.age)")} AS everyone
+FROM ed p JOIN athlete a ON a.athlete_id = p.athlete_id
+"""
+MEAN_WEIGHT_COMPARISON_SQL = _EDITION_SQL + f"""
+SELECT a.sex,
+    {_half_up_2("sum(a.weight * 100) FILTER (WHERE p.medal IS NOT NULL)::BIGINT",
+                "count(a.weight) FILTER (WHERE p.medal IS NOT NULL)")} AS medalists,
+    {_half_up_2("sum(a.weight * 100)::BIGINT", "count(a.weight)")} AS everyone
+FROM ed p JOIN athlete a ON a.athlete_id = p.athlete_id
+GROUP BY a.sex ORDER BY a.sex ASC NULLS LAST
+"""
+SORTED_WEIGHTS_SQL = _EDITION_SQL + "SELECT weight FROM series ORDER BY weight"
+WEIGHT_COUNT_SQL = _EDITION_SQL + "SELECT count(*) AS n FROM series"
+WEIGHT_SLICE_SQL = _EDITION_SQL + "SELECT weight FROM series ORDER BY weight LIMIT 2 OFFSET 100"
+MEDIAN_WEIGHT_SQL = _EDITION_SQL + """,
+ranked AS (SELECT weight, row_number() OVER (ORDER BY weight) AS r, count(*) OVER () AS n FROM series)
+SELECT (SELECT ((max(weight) FILTER (WHERE r = (n + 1) // 2) + max(weight) FILTER (WHERE r = n // 2 + 1)) / 2)::DOUBLE
+        FROM ranked) AS median
+"""
+TOP_COUNTRIES_BY_MEDALS_SQL = MODEL_CTES_SQL + """
+SELECT country, count(*) AS n_medals FROM entry_country
+WHERE year BETWEEN 1992 AND 2016 AND medal IS NOT NULL
+GROUP BY country ORDER BY n_medals DESC, country ASC NULLS LAST LIMIT 15
+"""

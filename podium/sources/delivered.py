@@ -41,3 +41,58 @@ def load_entry_lines(lines: DataFrame) -> DataFrame:
 def entry_line_rejects(lines: DataFrame) -> DataFrame:
     """Delivered data lines that the load sets aside, with the reason."""
     return rejected_lines(parse_data_lines(lines))
+
+
+# Reference SQL (DuckDB) for the load and the rejects, over entry_lines.
+_FIELD_RE = r'"(?:[^"]|"")*"|[^",]*'
+_INT_RE = r"^\s*[+-]?[0-9]+\s*$"
+_DEC_RE = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"
+_TYPES = {"id": "BIGINT", "age": "INTEGER", "height": "INTEGER", "year": "INTEGER", "weight": "DECIMAL(5,2)"}
+
+
+def _text_sql(i: int) -> str:
+    f = f"fields[{i + 1}]"
+    return (
+        f"CASE WHEN starts_with({f}, '\"') THEN replace(substring({f}, 2, length({f}) - 2), '\"\"', '\"') "
+        f"WHEN {f} = 'NA' OR {f} = '' THEN NULL ELSE {f} END"
+    )
+
+
+def _typed_sql(name: str, i: int) -> str:
+    t = f"t{i}"
+    if name not in _TYPES:
+        return t
+    pattern = _DEC_RE if name == "weight" else _INT_RE
+    return f"CASE WHEN regexp_matches({t}, '{pattern}') THEN TRY_CAST(trim({t}) AS {_TYPES[name]}) END"
+
+
+PARSED_LINES_SQL = f"""
+WITH data AS (
+    SELECT line_id, file, line_no,
+        CASE WHEN ends_with(text, chr(13)) THEN left(text, length(text) - 1) ELSE text END AS line
+    FROM entry_lines WHERE line_no > 1
+),
+split AS (
+    SELECT *, regexp_extract_all(',' || line, ',({_FIELD_RE})', 1) AS fields,
+        regexp_full_match(line, '(?:{_FIELD_RE})(?:,(?:{_FIELD_RE}))*') AS parses
+    FROM data
+),
+texts AS (
+    SELECT line_id, file, line_no, line, parses AND len(fields) = 15 AS shape_ok,
+        {", ".join(f"{_text_sql(i)} AS t{i}" for i in range(15))}
+    FROM split
+),
+typed AS (
+    SELECT *, {", ".join(f"{_typed_sql(n, i)} AS v_{n}" for i, n in enumerate(ENTRY_COLUMNS))}
+    FROM texts
+)
+SELECT line_id, file, line_no,
+    {", ".join(f"v_{n} AS {n}" for n in ENTRY_COLUMNS)},
+    CASE WHEN line = '' THEN 'empty'
+         WHEN NOT shape_ok THEN 'fields'
+         WHEN {" OR ".join(f"(t{i} IS NOT NULL AND v_{n} IS NULL)" for i, n in enumerate(ENTRY_COLUMNS) if n in _TYPES)}
+         THEN 'type' END AS reason
+FROM typed
+"""
+LOAD_ENTRY_LINES_SQL = f"SELECT {', '.join(ENTRY_COLUMNS)} FROM ({PARSED_LINES_SQL}) WHERE reason IS NULL"
+ENTRY_LINE_REJECTS_SQL = f"SELECT line_id, file, line_no, reason FROM ({PARSED_LINES_SQL}) WHERE reason IS NOT NULL"
