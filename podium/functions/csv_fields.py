@@ -103,4 +103,8 @@ def parse_lines(df: DataFrame, text: str, schema: StructType) -> DataFrame:
         .when(~F.col("_shape_ok"), F.lit(REASON_FIELDS))
         .when(any_failed, F.lit(REASON_TYPE))
     )
-    return shaped.select(*keep, *typed, reason.alias("reason"))
+    # The typed fields leave through a generator: a later filter on ``reason``
+    # cannot be pushed below it, so the parse is never inlined into a filter
+    # expression that would extract the fields once per field.
+    row = F.struct(*typed, reason.alias("reason"))
+    return shaped.select(*keep, F.inline(F.array(row)))
