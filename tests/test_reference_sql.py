@@ -1,0 +1,59 @@
+"""Every job with reference SQL returns the same rows as DuckDB on the same tables."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+
+import pytest
+
+from podium import jobs
+from tests.sql_check import difference, duck
+
+SQL_MODULES = [
+    "podium.plans.model",
+    "podium.plans.medals",
+    "podium.plans.cohorts",
+    "podium.plans.report",
+    "podium.plans.trends",
+    "podium.plans.checks",
+    "podium.plans.audits",
+    "podium.plans.lines",
+    "podium.plans.exports",
+    "podium.plans.importing",
+    "podium.plans.refresh",
+    "podium.sources.delivered",
+]
+
+
+def reference_sql() -> dict[str, str]:
+    found = {}
+    for name in SQL_MODULES:
+        module = importlib.import_module(name)
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                job = attr[: -len("_SQL")].lower()
+                fn = getattr(jobs, job, None)
+                if fn is not None and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                    found[job] = value
+    return found
+
+
+REFERENCE = reference_sql()
+
+
+def test_reference_sql_covers_the_exact_jobs():
+    assert len(REFERENCE) >= 65
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("job", sorted(REFERENCE))
+def test_job_matches_reference_sql(spark, sf001, con, job):
+    got = getattr(jobs, job)(spark, sf001).collect()
+    want = con.execute(REFERENCE[job]).fetchall()
+    assert got or job in {"audit_foreign_keys"}, "an empty result proves nothing"
+    assert difference(got, want) is None, difference(got, want)
