@@ -122,8 +122,12 @@ def veteran_medals_by_sport(m: Model, min_age: int = VETERAN_AGE) -> DataFrame:
     """Medals per sport of athletes aged at least ``min_age``; sports where such
     athletes won nothing stay with 0 (sport, n_medals)."""
     veterans = m.dim("athlete").where(F.col("age") >= min_age).select("athlete_id")
-    entries = m.participation.join(veterans, "athlete_id", "left_semi")
-    counted = entries.groupBy("sport").agg(F.count("medal").alias("n_medals"))
+    per_athlete = m.participation.groupBy("athlete_id", "sport").agg(F.count("medal").alias("_n"))
+    counted = (
+        per_athlete.join(veterans, "athlete_id", "left_semi")
+        .groupBy("sport")
+        .agg(F.sum("_n").cast("bigint").alias("n_medals"))
+    )
     return counted.orderBy(F.desc("n_medals"), F.asc_nulls_last("sport"))
 
 
@@ -141,8 +145,16 @@ def medals_by_year(m: Model, sex: str = "F", season: str = "Summer") -> DataFram
     """Medals per year of athletes of one sex in one season, any contest gender,
     keeping years without a medal (year, n_medals)."""
     athletes = m.dim("athlete").where(F.col("sex") == sex).select("athlete_id")
-    entries = m.participation.where(F.col("season") == season).join(athletes, "athlete_id", "left_semi")
-    counted = entries.groupBy("year").agg(F.count("medal").alias("n_medals"))
+    per_athlete = (
+        m.participation.where(F.col("season") == season)
+        .groupBy("athlete_id", "year")
+        .agg(F.count("medal").alias("_n"))
+    )
+    counted = (
+        per_athlete.join(athletes, "athlete_id", "left_semi")
+        .groupBy("year")
+        .agg(F.sum("_n").cast("bigint").alias("n_medals"))
+    )
     return counted.orderBy(F.asc_nulls_last("year"))
 
 

@@ -68,26 +68,41 @@ def top_athletes_sex_share(m: Model, k: int = TOP_ATHLETES) -> DataFrame:
 def top_athletes_mean_height(m: Model, k: int = TOP_ATHLETES) -> DataFrame:
     """Unrounded mean height of the k athletes with a known height who have the
     most entries (mean_height)."""
-    tall = _athletes(m).where(F.col("height").isNotNull()).select("athlete_id", "height")
-    entries = m.participation.join(tall.select("athlete_id"), "athlete_id", "left_semi")
-    best = _top_athletes_by_entries(entries, k)
-    return best.join(tall, "athlete_id").agg(F.avg("height").cast("double").alias("mean_height"))
+    counted = m.participation.groupBy("athlete_id").agg(F.count(F.lit(1)).alias("n_entries"))
+    tall = counted.join(_athletes(m).where(F.col("height").isNotNull()).select("athlete_id", "height"), "athlete_id")
+    best = top_k(tall, k, [F.desc("n_entries"), F.asc_nulls_last("athlete_id")])
+    return best.agg(F.avg("height").cast("double").alias("mean_height"))
+
+
+def per_athlete_counts(entries: DataFrame, keys: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Entries and medal entries per athlete (and ``keys``): the fact reduced
+    before it meets the athlete dimension, so a prolific athlete crosses the
+    join as one row per task instead of one per entry."""
+    return entries.groupBy(*keys, "athlete_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count("medal").alias("_nm")
+    )
 
 
 def age_summary_by_country(m: Model, edition: Edition = Edition()) -> DataFrame:
     """Per country at one edition: mean of the athletes' ages to two places,
     entries (NULL ages included), youngest and oldest
     (country, mean_age, n_entries, min_age, max_age)."""
-    entries = with_country(m, edition_entries(m, edition)).join(_athletes(m).select("athlete_id", "age"), "athlete_id")
-    summary = entries.groupBy("country").agg(
-        F.sum(hundredths(F.col("age"))).alias("_s"),
-        F.count("age").alias("_n"),
-        F.count(F.lit(1)).alias("n_entries"),
+    counted = per_athlete_counts(with_country(m, edition_entries(m, edition)), ["country"])
+    aged = counted.join(_athletes(m).select("athlete_id", "age"), "athlete_id")
+    known = F.col("age").isNotNull()
+    summary = aged.groupBy("country").agg(
+        F.sum(hundredths(F.col("age")) * F.col("_n")).alias("_s"),
+        F.sum(F.when(known, F.col("_n")).otherwise(0)).alias("_k"),
+        F.sum("_n").alias("n_entries"),
         F.min("age").alias("min_age"),
         F.max("age").alias("max_age"),
     )
     return summary.select(
-        "country", half_up_mean_2(F.col("_s"), F.col("_n")).alias("mean_age"), "n_entries", "min_age", "max_age"
+        "country",
+        half_up_mean_2(F.col("_s"), F.col("_k")).alias("mean_age"),
+        F.col("n_entries").cast("bigint").alias("n_entries"),
+        "min_age",
+        "max_age",
     ).orderBy(F.asc_nulls_last("country"))
 
 
@@ -113,38 +128,38 @@ def modal_country_overall(m: Model) -> DataFrame:
 def mean_age_comparison(m: Model, edition: Edition = Edition()) -> DataFrame:
     """Mean age of medal entries and of all entries at one edition, two places
     (medalists, everyone). One pass computes both."""
-    aged = edition_entries(m, edition).join(
-        _athletes(m).where(F.col("age").isNotNull()).select("athlete_id", "age"), "athlete_id"
-    )
-    medal = F.col("medal").isNotNull()
+    counted = per_athlete_counts(edition_entries(m, edition))
+    aged = counted.join(_athletes(m).where(F.col("age").isNotNull()).select("athlete_id", "age"), "athlete_id")
+    age = hundredths(F.col("age"))
     sums = aged.agg(
-        F.sum(F.when(medal, hundredths(F.col("age")))).alias("_sm"),
-        F.count_if(medal).alias("_nm"),
-        F.sum(hundredths(F.col("age"))).alias("_s"),
-        F.count(F.lit(1)).alias("_n"),
+        F.sum(age * F.col("_nm")).alias("_sm"),
+        F.sum("_nm").alias("_km"),
+        F.sum(age * F.col("_n")).alias("_s"),
+        F.sum("_n").alias("_k"),
     )
     return sums.select(
-        half_up_mean_2(F.col("_sm"), F.col("_nm")).alias("medalists"),
-        half_up_mean_2(F.col("_s"), F.col("_n")).alias("everyone"),
+        half_up_mean_2(F.col("_sm"), F.coalesce(F.col("_km"), F.lit(0))).alias("medalists"),
+        half_up_mean_2(F.col("_s"), F.coalesce(F.col("_k"), F.lit(0))).alias("everyone"),
     )
 
 
 def mean_weight_comparison(m: Model, edition: Edition = Edition()) -> DataFrame:
     """Per athlete sex at one edition: mean weight of medal entries and of all
     entries, two places (sex, medalists, everyone)."""
-    entries = edition_entries(m, edition).join(_athletes(m).select("athlete_id", "sex", "weight"), "athlete_id")
-    medal = F.col("medal").isNotNull()
+    counted = per_athlete_counts(edition_entries(m, edition))
+    weighed = counted.join(_athletes(m).select("athlete_id", "sex", "weight"), "athlete_id")
+    weight = hundredths(F.col("weight"))
     known = F.col("weight").isNotNull()
-    sums = entries.groupBy("sex").agg(
-        F.sum(F.when(medal, hundredths(F.col("weight")))).alias("_sm"),
-        F.count_if(medal & known).alias("_nm"),
-        F.sum(hundredths(F.col("weight"))).alias("_s"),
-        F.count("weight").alias("_n"),
+    sums = weighed.groupBy("sex").agg(
+        F.sum(weight * F.col("_nm")).alias("_sm"),
+        F.sum(F.when(known, F.col("_nm")).otherwise(0)).alias("_km"),
+        F.sum(weight * F.col("_n")).alias("_s"),
+        F.sum(F.when(known, F.col("_n")).otherwise(0)).alias("_k"),
     )
     return sums.select(
         "sex",
-        half_up_mean_2(F.col("_sm"), F.col("_nm")).alias("medalists"),
-        half_up_mean_2(F.col("_s"), F.col("_n")).alias("everyone"),
+        half_up_mean_2(F.col("_sm"), F.col("_km")).alias("medalists"),
+        half_up_mean_2(F.col("_s"), F.col("_k")).alias("everyone"),
     ).orderBy(F.asc_nulls_last("sex"))
 
 
@@ -159,20 +174,29 @@ def sorted_weights(m: Model, edition: Edition = Edition(), sex: str = "M") -> Da
     return weight_series(m, edition, sex).orderBy("weight")
 
 
+def weighted_series(m: Model, edition: Edition = Edition(), sex: str = "M") -> DataFrame:
+    """The weight series as (weight, _n): each athlete's weight with the number
+    of their entries at the edition, counted before the athlete join."""
+    athletes = _athletes(m).where((F.col("sex") == sex) & F.col("weight").isNotNull()).select("athlete_id", "weight")
+    counted = edition_entries(m, edition).groupBy("athlete_id").agg(F.count(F.lit(1)).alias("_n"))
+    return counted.join(athletes, "athlete_id").select("weight", "_n")
+
+
 def weight_count(m: Model, edition: Edition = Edition(), sex: str = "M") -> DataFrame:
     """Length of the weight series (n)."""
-    return weight_series(m, edition, sex).agg(F.count(F.lit(1)).alias("n"))
+    series = weighted_series(m, edition, sex)
+    return series.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 def weight_histogram(series: DataFrame) -> DataFrame:
-    """Distinct weights with the 1-based rank range each one covers in the
+    """From a weighted series (weight, _n): distinct weights with the 1-based rank range each one covers in the
     ascending series, and the series length (weight, first_rank, last_rank, n).
 
     The histogram is aggregated before the ordering window, and its size is
     bounded by the number of distinct ``decimal(5,2)`` values, so the single
     window partition stays small whatever the length of the series.
     """
-    counted = series.groupBy("weight").agg(F.count(F.lit(1)).alias("_n"))
+    counted = series.groupBy("weight").agg(F.sum("_n").alias("_n"))
     ordered = Window.orderBy("weight")
     running = F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -207,14 +231,14 @@ def weight_slice(
     series (weight); fewer or none when the series is shorter."""
     if limit <= 0:
         return weight_series(m, edition, sex).limit(0)
-    return values_at_ranks(weight_histogram(weight_series(m, edition, sex)), offset + 1, offset + limit)
+    return values_at_ranks(weight_histogram(weighted_series(m, edition, sex)), offset + 1, offset + limit)
 
 
 def median_weight(m: Model, edition: Edition = Edition(), sex: str = "M") -> DataFrame:
     """Exact median of the weight series, the mean of the two middle values for
     an even count (median), computed in decimal arithmetic from the weight
     histogram."""
-    histogram = weight_histogram(weight_series(m, edition, sex))
+    histogram = weight_histogram(weighted_series(m, edition, sex))
     return histogram.agg(histogram_median(histogram).alias("median"))
 
 
