@@ -35,10 +35,18 @@ def first_row_per_key(
     lands in one task whole (a window sort would put the whole group there).
     """
     order_fields = nulls_last_key(order)
-    value_fields = [F.col(c).alias(f"_x{i}") for i, c in enumerate(values)]
+    # A value that is also a sort column is read back from the sort key, so each
+    # column crosses the shuffle once.
+    extra = [c for c in values if c not in order]
+    value_fields = [F.col(c).alias(f"_x{i}") for i, c in enumerate(extra)]
     best = F.min(F.struct(*order_fields, *value_fields)).alias("_best")
     out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_best._x{i}").alias(c) for i, c in enumerate(values)])
+
+    def field(c: str) -> Column:
+        name = f"_v{list(order).index(c)}" if c in order else f"_x{extra.index(c)}"
+        return F.col(f"_best.{name}").alias(c)
+
+    return out.select(*keys, *[field(c) for c in values])
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:

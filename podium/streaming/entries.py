@@ -13,8 +13,8 @@ is run again after a failure leaves the same result.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,8 +22,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from podium.operators.rows import bounded_broadcast
 from podium.plans.model import purge_entries
-from podium.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, LINE_SCHEMA
-from podium.sources.delivered import REJECT_COLUMNS, parse_data_lines, rejected_lines, well_formed_rows
+from podium.schema import ENTRY_SCHEMA, LINE_SCHEMA
+from podium.sources.delivered import parse_data_lines, rejected_lines, well_formed_rows
 
 BATCH_COLUMN = "batch_id"
 
@@ -40,30 +40,40 @@ def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"{BATCH_COLUMN}={batch_id}")
 
 
+# Every parsed data line with its parse outcome: the line's own columns, the
+# typed entry columns and the reason it was set aside (NULL when loaded).
+DELIVERY_SCHEMA = StructType(
+    [
+        LINE_SCHEMA["line_id"],
+        LINE_SCHEMA["file"],
+        LINE_SCHEMA["line_no"],
+        LINE_SCHEMA["landed_at"],
+        *ENTRY_SCHEMA.fields,
+        StructField("reason", StringType()),
+    ]
+)
+
+
 def start_entry_loader(
     spark: SparkSession,
     landing_dir: str,
-    table_dir: str,
-    quarantine_dir: str,
+    deliveries_dir: str,
     checkpoint_dir: str,
     files_per_batch: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Parse landed lines into typed staging rows as files land.
 
-    Each micro-batch is parsed once; well-formed rows go to ``table_dir`` and
-    malformed lines, with their reason, to ``quarantine_dir``, each under a
-    folder named for the batch. A batch re-run after a failure replaces its
-    own folders, so no line is lost or loaded twice across restarts.
+    Each micro-batch is parsed once and written, in one job, to a folder of
+    ``deliveries_dir`` named for the batch: loaded rows and quarantined lines
+    side by side, told apart by ``reason`` (see :func:`loaded_entries` and
+    :func:`quarantined_lines`). A batch re-run after a failure replaces its own
+    folder, so across restarts no line is lost or loaded twice.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_data_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            well_formed_rows(parsed).write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
-            rejected_lines(parsed).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
-        finally:
-            parsed.unpersist()
+        parsed = parse_data_lines(batch).select(*DELIVERY_SCHEMA.fieldNames())
+        parsed.write.mode("overwrite").parquet(_batch_path(deliveries_dir, batch_id))
 
     writer = (
         delivered_lines(spark, landing_dir, files_per_batch)
@@ -75,21 +85,32 @@ def start_entry_loader(
     return writer.start()
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+def _deliveries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    schema = StructType([*DELIVERY_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
+    return spark.read.schema(schema).parquet(deliveries_dir)
 
 
-def loaded_entries(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Staging rows written so far by :func:`start_entry_loader`."""
-    return spark.read.schema(_with_batch(ENTRY_SCHEMA)).parquet(table_dir).select(*ENTRY_COLUMNS)
+def loaded_entries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
+    """Staging rows loaded so far by :func:`start_entry_loader`."""
+    return well_formed_rows(_deliveries(spark, deliveries_dir))
 
 
-def quarantined_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+def quarantined_lines(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     """Malformed lines set aside so far by :func:`start_entry_loader`."""
-    schema = StructType(
-        [LINE_SCHEMA["line_id"], LINE_SCHEMA["file"], LINE_SCHEMA["line_no"], StructField("reason", StringType())]
-    )
-    return spark.read.schema(_with_batch(schema)).parquet(quarantine_dir).select(*REJECT_COLUMNS)
+    return rejected_lines(_deliveries(spark, deliveries_dir))
+
+
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int):
+    """Start a stateful query with ``n`` state partitions. The number is kept in
+    the checkpoint, so restarts reuse it whatever the session setting."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def start_medal_table(
@@ -101,6 +122,7 @@ def start_medal_table(
     files_per_batch: int | None = 1,
     lookup_rows: int | None = None,
     available_now: bool = True,
+    state_partitions: int = 2,
 ) -> StreamingQuery:
     """Keep a medal count per country up to date as files land.
 
@@ -108,7 +130,9 @@ def start_medal_table(
     code absent from it counts under a NULL country; a code listed under two
     regions counts under each). The running counts live in the streaming state
     store; after every batch the whole table, one row per country, replaces
-    ``table_dir``.
+    ``table_dir``. Each batch is aggregated before it reaches the state, so the
+    state holds one row per country and a few partitions suffice at any input
+    size (``state_partitions``).
     """
     rows = purge_entries(well_formed_rows(parse_data_lines(delivered_lines(spark, landing_dir, files_per_batch))))
     medals = rows.where(F.col("medal").isNotNull()).select("noc")
@@ -125,7 +149,8 @@ def start_medal_table(
         .queryName("medal_table")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _state_partitions(spark, state_partitions):
+        return writer.start()
 
 
 def medal_table(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -44,18 +44,18 @@ def _await(query):
 
 
 def test_loader_survives_a_restart(spark, scratch):
-    landing, table, quarantine, checkpoint = (os.path.join(scratch, p) for p in ("landing", "t", "q", "c"))
+    landing, table, checkpoint = (os.path.join(scratch, p) for p in ("landing", "t", "c"))
     one, two = _files()
     _land(spark, landing, one, 1)
-    _await(entries.start_entry_loader(spark, landing, table, quarantine, checkpoint))
-    _await(entries.start_entry_loader(spark, landing, table, quarantine, checkpoint))
+    _await(entries.start_entry_loader(spark, landing, table, checkpoint))
+    _await(entries.start_entry_loader(spark, landing, table, checkpoint))
     _land(spark, landing, two, 2)
-    _await(entries.start_entry_loader(spark, landing, table, quarantine, checkpoint))
+    _await(entries.start_entry_loader(spark, landing, table, checkpoint))
     everything = spark.createDataFrame(one + two, LINE_SCHEMA)
     got = sorted(tuple(r) for r in entries.loaded_entries(spark, table).collect())
     want = sorted(tuple(r) for r in load_entry_lines(everything).collect())
     assert got == want and len(got) == 5
-    rejected = sorted(tuple(r) for r in entries.quarantined_lines(spark, quarantine).collect())
+    rejected = sorted(tuple(r) for r in entries.quarantined_lines(spark, table).collect())
     assert rejected == sorted(tuple(r) for r in entry_line_rejects(everything).collect())
     assert len(rejected) == 2
 
