@@ -249,6 +249,14 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals.country_summary(stored_model(spark, data_dir))
 
 
+def medal_table_by_colour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return medals.medal_table_by_colour(stored_model(spark, data_dir))
+
+
+def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return medals.athlete_careers(stored_model(spark, data_dir))
+
+
 def golds_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals.golds_by_athlete(stored_model(spark, data_dir))
 

@@ -72,6 +72,43 @@ def country_summary(m: Model) -> DataFrame:
     return counted.orderBy(F.desc("n_entries"), F.asc_nulls_last("country"))
 
 
+# Medal colours in the order a medal table ranks them.
+COLOURS = ("Gold", "Silver", "Bronze")
+
+
+def medal_table_by_colour(m: Model) -> DataFrame:
+    """The published medal table: golds, silvers and bronzes per country (exact
+    medal text), plus all medals of any text; countries with a medal, ranked by
+    golds, then silvers, then bronzes (country, n_gold, n_silver, n_bronze,
+    n_medals)."""
+    medals = m.participation.where(F.col("medal").isNotNull())
+    counted = with_country(m, medals).groupBy("country").agg(
+        *[F.count_if(F.col("medal") == c).alias(f"n_{c.lower()}") for c in COLOURS],
+        F.count(F.lit(1)).alias("n_medals"),
+    )
+    return counted.orderBy(
+        *[F.desc(f"n_{c.lower()}") for c in COLOURS], F.desc("n_medals"), F.asc_nulls_last("country")
+    )
+
+
+def athlete_careers(m: Model) -> DataFrame:
+    """Per athlete: first and last edition year, editions attended (distinct
+    year and season), entries and medals (athlete_id, name, first_year,
+    last_year, n_editions, n_entries, n_medals). Counted per athlete before the
+    athlete join."""
+    careers = m.participation.groupBy("athlete_id").agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count_distinct("year", "season").alias("n_editions"),
+        F.count(F.lit(1)).alias("n_entries"),
+        F.count("medal").alias("n_medals"),
+    )
+    named = careers.join(m.dim("athlete").select("athlete_id", "name"), "athlete_id")
+    return named.select(
+        "athlete_id", "name", "first_year", "last_year", "n_editions", "n_entries", "n_medals"
+    ).orderBy(F.desc("n_editions"), F.desc("n_entries"), "athlete_id")
+
+
 def golds_by_athlete(m: Model) -> DataFrame:
     """Golds per athlete, most first; namesakes stay apart (athlete_id, name, n_golds).
 
@@ -224,3 +261,19 @@ FROM participation p JOIN athlete a ON a.athlete_id = p.athlete_id
 WHERE p.season = 'Summer' AND a.sex = 'F'
 GROUP BY p.year ORDER BY p.year ASC NULLS LAST
 """
+MEDAL_TABLE_BY_COLOUR_SQL = MODEL_CTES_SQL + """
+SELECT country,
+    count(*) FILTER (WHERE medal = 'Gold') AS n_gold,
+    count(*) FILTER (WHERE medal = 'Silver') AS n_silver,
+    count(*) FILTER (WHERE medal = 'Bronze') AS n_bronze,
+    count(*) AS n_medals
+FROM entry_country WHERE medal IS NOT NULL
+GROUP BY country ORDER BY n_gold DESC, n_silver DESC, n_bronze DESC, n_medals DESC, country ASC NULLS LAST
+"""
+ATHLETE_CAREERS_SQL = MODEL_CTES_SQL + """
+SELECT a.athlete_id, a.name, min(p.year) AS first_year, max(p.year) AS last_year,
+    count(DISTINCT CASE WHEN p.year IS NOT NULL AND p.season IS NOT NULL THEN [p.year::VARCHAR, p.season] END) AS n_editions,
+    count(*) AS n_entries, count(p.medal) AS n_medals
+FROM participation p JOIN athlete a ON a.athlete_id = p.athlete_id
+GROUP BY a.athlete_id, a.name
+"""
