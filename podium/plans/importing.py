@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podium.plans import audits
@@ -63,11 +63,13 @@ def import_model(raw: DataFrame, lookup: DataFrame, path: str, audit: bool = Tru
     rows: dict[str, int] = {}
 
     def store(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        # The row count is observed while the table is written, with no
+        # second pass over the stored files.
         target = os.path.join(path, name)
-        replace_table(df, target, partition_by=partition_by)
-        stored = read_table(spark, target, MODEL_SCHEMAS[name])
-        rows[name] = stored.count()
-        return stored
+        written = Observation(name)
+        replace_table(df.observe(written, F.count(F.lit(1)).alias("n")), target, partition_by=partition_by)
+        rows[name] = int(written.get["n"])
+        return read_table(spark, target, MODEL_SCHEMAS[name])
 
     store("team", build_team(purged, full_lookup))
     store("edition", build_edition(purged))
