@@ -13,25 +13,12 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from podium.plans.importing import import_model, model_counts_sql
 from podium.plans.model import model_ctes_sql
-from podium.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, LINE_SCHEMA, MODEL_TABLES
+from podium.schema import DELIVERY_SCHEMA, ENTRY_COLUMNS, MODEL_TABLES
 from podium.sources.delivered import LOAD_ENTRY_LINES_SQL, parse_data_lines
-from podium.sources.sinks import append_rows, read_table, replace_table, row_count_table
-
-DELIVERY_SCHEMA = StructType(
-    [
-        LINE_SCHEMA["line_id"],
-        LINE_SCHEMA["file"],
-        LINE_SCHEMA["line_no"],
-        LINE_SCHEMA["landed_at"],
-        *ENTRY_SCHEMA.fields,
-        StructField("reason", StringType()),
-    ]
-)
-
+from podium.sources.sinks import append_rows, replace_table, row_count_table
 
 def _ensure_table(df: DataFrame, path: str) -> None:
     """Create an empty table at ``path`` unless one is there."""
@@ -44,11 +31,11 @@ def fold_deliveries(lines: DataFrame, path: str) -> DataFrame:
     spark = lines.sparkSession
     empty = spark.createDataFrame([], DELIVERY_SCHEMA)
     _ensure_table(empty, path)
-    recorded = read_table(spark, path, DELIVERY_SCHEMA).select("line_id")
+    recorded = spark.read.schema(DELIVERY_SCHEMA).parquet(path).select("line_id")
     new_lines = lines.join(recorded, "line_id", "left_anti")
     parsed = parse_data_lines(new_lines).select(*DELIVERY_SCHEMA.fieldNames())
     append_rows(parsed, path)
-    return read_table(spark, path, DELIVERY_SCHEMA)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
 
 
 def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path: str) -> DataFrame:

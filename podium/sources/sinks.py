@@ -1,12 +1,17 @@
 """Writing tables and query results, and reading them back.
 
-Stored tables are Parquet, replaced as a whole on every run so that a job can
-be repeated. CSV exports use RFC 4180 quoting and keep NULL apart from empty
-text, so that every value survives a round trip.
+A stored table is a folder of versions. Replacing a table writes a new
+version folder, ``v=<time>-<id>``, next to the old ones; readers take the
+newest version whose write completed. Nothing is ever deleted, so a reader
+never sees a half-replaced table, a failed write leaves the previous version
+in force, and a job can be repeated safely. CSV exports use RFC 4180 quoting
+and keep NULL apart from empty text, so that every value survives a round trip.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +35,47 @@ CSV_OPTIONS = {
 _READ_NULL_MARKER = "\u0000"
 
 
+VERSION_PREFIX = "v="
+
+
+def new_version_path(root: str) -> str:
+    """A fresh version folder under a table root; names sort by creation time."""
+    return f"{root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_paths(spark: SparkSession, root: str) -> list[str]:
+    """Completed versions of a table, oldest first. A version is complete when
+    its write committed (Spark's success marker is present)."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        path = status.getPath()
+        if status.isDirectory() and path.getName().startswith(VERSION_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
+                found.append(path.toString())
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, root: str) -> str:
+    """The newest completed version of a table."""
+    versions = version_paths(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no completed version of the table at {root}")
+    return versions[-1]
+
+
 def replace_table(
     df: DataFrame,
     path: str,
     columns: Sequence[str] | None = None,
     partition_by: Sequence[str] = (),
-) -> None:
-    """Store ``df`` at ``path`` as Parquet, replacing what was there.
+) -> str:
+    """Store ``df`` as the new version of the Parquet table at ``path`` and
+    return the version folder.
 
     ``columns`` renames the columns by position. With ``partition_by`` the rows
     are rebalanced on those columns first: adaptive execution splits a large
@@ -48,37 +87,45 @@ def replace_table(
     writer_df = df
     if partition_by:
         writer_df = df.hint("rebalance", *partition_by)
-    writer = writer_df.write.mode("overwrite")
+    writer = writer_df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    target = new_version_path(path)
+    writer.parquet(target)
+    return target
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a stored table with its declared schema, columns in declared order."""
-    df = spark.read.schema(schema).parquet(path)
+    """Read the newest version of a stored table with its declared schema,
+    columns in declared order."""
+    df = spark.read.schema(schema).parquet(latest_version(spark, path))
     return df.select(*[f.name for f in schema.fields])
 
 
 def append_rows(df: DataFrame, path: str) -> None:
-    """Append a query result to a stored table."""
-    df.write.mode("append").parquet(path)
+    """Append a query result to the newest version of a stored table (or to a
+    plain Parquet folder that is only ever appended to)."""
+    versions = version_paths(df.sparkSession, path)
+    df.write.mode("append").parquet(versions[-1] if versions else path)
 
 
-def export_query_csv(df: DataFrame, path: str) -> None:
-    """Write any query result as CSV with a header, replacing ``path``."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_query_csv(df: DataFrame, path: str) -> str:
+    """Write any query result as a new CSV version under ``path``, with a
+    header; returns the version folder."""
+    target = new_version_path(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    return target
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a CSV export written by :func:`export_query_csv`."""
+    """Read back the newest CSV export written by :func:`export_query_csv`."""
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("nullValue", _READ_NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
-        .csv(path)
+        .csv(latest_version(spark, path))
     )
 
 

@@ -5,14 +5,14 @@ Delivered files land in a folder as Parquet files of raw lines (the schema of
 a file's lines always arrive together. The file source picks new files up in
 order of modification time, which is their landing order.
 
-Both jobs are restartable: progress lives in the checkpoint folder, and every
-write is either idempotent per micro-batch or replaced whole, so a batch that
-is run again after a failure leaves the same result.
+Both jobs are restartable: progress lives in the checkpoint folder, the loader
+writes through Spark's exactly-once file sink, and the medal table stores each
+batch's full result as a new table version, so a batch that is run again after
+a failure leaves the same result. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-import os
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +22,11 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from podium.operators.rows import bounded_broadcast
 from podium.plans.model import purge_entries
-from podium.schema import ENTRY_SCHEMA, LINE_SCHEMA
+from podium.schema import DELIVERY_SCHEMA, LINE_SCHEMA
 from podium.sources.delivered import parse_data_lines, rejected_lines, well_formed_rows
+from podium.sources.sinks import read_table, replace_table
 
-BATCH_COLUMN = "batch_id"
+MEDAL_TABLE_SCHEMA = StructType([StructField("country", StringType()), StructField("n_medals", LongType())])
 
 
 def delivered_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
@@ -36,24 +37,6 @@ def delivered_lines(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
-def _batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"{BATCH_COLUMN}={batch_id}")
-
-
-# Every parsed data line with its parse outcome: the line's own columns, the
-# typed entry columns and the reason it was set aside (NULL when loaded).
-DELIVERY_SCHEMA = StructType(
-    [
-        LINE_SCHEMA["line_id"],
-        LINE_SCHEMA["file"],
-        LINE_SCHEMA["line_no"],
-        LINE_SCHEMA["landed_at"],
-        *ENTRY_SCHEMA.fields,
-        StructField("reason", StringType()),
-    ]
-)
-
-
 def start_entry_loader(
     spark: SparkSession,
     landing_dir: str,
@@ -64,20 +47,19 @@ def start_entry_loader(
 ) -> StreamingQuery:
     """Parse landed lines into typed staging rows as files land.
 
-    Each micro-batch is parsed once and written, in one job, to a folder of
-    ``deliveries_dir`` named for the batch: loaded rows and quarantined lines
-    side by side, told apart by ``reason`` (see :func:`loaded_entries` and
-    :func:`quarantined_lines`). A batch re-run after a failure replaces its own
-    folder, so across restarts no line is lost or loaded twice.
+    Every landed line is parsed once and appended, with its parse outcome, to
+    ``deliveries_dir`` through Spark's file sink: loaded rows and quarantined
+    lines side by side, told apart by ``reason`` (see :func:`loaded_entries`
+    and :func:`quarantined_lines`). The sink commits each batch's files in its
+    own log and readers see committed files only, so a batch retried after a
+    failure is neither lost nor counted twice.
     """
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_data_lines(batch).select(*DELIVERY_SCHEMA.fieldNames())
-        parsed.write.mode("overwrite").parquet(_batch_path(deliveries_dir, batch_id))
-
+    parsed = parse_data_lines(delivered_lines(spark, landing_dir, files_per_batch))
     writer = (
-        delivered_lines(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(write_batch)
+        parsed.select(*DELIVERY_SCHEMA.fieldNames())
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", deliveries_dir)
         .option("checkpointLocation", checkpoint_dir)
         .queryName("entry_loader")
     )
@@ -86,8 +68,7 @@ def start_entry_loader(
 
 
 def _deliveries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
-    schema = StructType([*DELIVERY_SCHEMA.fields, StructField(BATCH_COLUMN, LongType())])
-    return spark.read.schema(schema).parquet(deliveries_dir)
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(deliveries_dir)
 
 
 def loaded_entries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
@@ -129,8 +110,9 @@ def start_medal_table(
     Landed lines are parsed, purged, and joined to the fixed code lookup (a
     code absent from it counts under a NULL country; a code listed under two
     regions counts under each). The running counts live in the streaming state
-    store; after every batch the whole table, one row per country, replaces
-    ``table_dir``. Each batch is aggregated before it reaches the state, so the
+    store; after every batch the whole table, one row per country, is stored
+    as a new version of the table at ``table_dir`` (a retried batch stores the
+    same table again). Each batch is aggregated before it reaches the state, so the
     state holds one row per country and a few partitions suffice at any input
     size (``state_partitions``).
     """
@@ -140,7 +122,7 @@ def start_medal_table(
     counts = medals.join(codes, "noc", "left").groupBy("country").agg(F.count(F.lit(1)).alias("n_medals"))
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        replace_table(batch, table_dir)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -155,8 +137,5 @@ def start_medal_table(
 
 def medal_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest medal table written by :func:`start_medal_table`."""
-    return (
-        spark.read.schema("country string, n_medals bigint")
-        .parquet(table_dir)
-        .orderBy(F.desc("n_medals"), F.asc_nulls_last("country"))
-    )
+    table = read_table(spark, table_dir, MEDAL_TABLE_SCHEMA)
+    return table.orderBy(F.desc("n_medals"), F.asc_nulls_last("country"))
