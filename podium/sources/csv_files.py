@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podium.plans.lines import file_profile, line_matches, non_ascii_lines
 from podium.plans.model import lookup_with_notes
 from podium.schema import LOOKUP_SCHEMA
 from podium.sources.delivered import load_entry_lines
@@ -71,3 +72,21 @@ def load_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
     )
     return lookup_with_notes(df)
+
+
+def raw_file_profile(spark: SparkSession, path: str) -> DataFrame:
+    """Per CSV file under ``path``: lines, data lines, header and its width,
+    modification time (see :func:`podium.plans.lines.file_profile`)."""
+    return file_profile(read_raw_lines(spark, path))
+
+
+def raw_line_matches(spark: SparkSession, path: str, needle: str) -> DataFrame:
+    """Lines of the CSV files under ``path`` that contain ``needle`` (n_lines)."""
+    return line_matches(spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "text"), needle)
+
+
+def raw_encoding_check(spark: SparkSession, path: str) -> DataFrame:
+    """Per CSV file under ``path``, lines holding a character outside ASCII;
+    0 means the file is ASCII (file, n_non_ascii)."""
+    text = spark.read.option("lineSep", "\n").text(path)
+    return non_ascii_lines(text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")))

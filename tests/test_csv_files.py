@@ -54,3 +54,19 @@ def test_lookup_file_with_crlf_quotes_and_na(spark, scratch):
         f.write('NOC,region,notes\r\nAAA,Alpha,\r\nBBB,"Beta, North",Old name\r\nCCC,NA,Stateless')
     got = sorted(tuple(r) for r in load_lookup_csv(spark, path).collect())
     assert got == [("AAA", "Alpha", ""), ("BBB", "Beta, North", "Old name"), ("CCC", None, "Stateless")]
+
+
+def test_raw_file_profiles(spark, sf0001, scratch):
+    from podium.plans.lines import file_profile, non_ascii_lines
+    from podium.sources.csv_files import raw_encoding_check, raw_file_profile, raw_line_matches
+
+    folder = os.path.join(scratch, "files")
+    rows = _write_files(spark, sf0001, folder)
+    lines = read_entry_lines(spark, sf0001)
+    got = sorted((os.path.basename(r["file"]), r["n_lines"], r["header"], r["n_columns"]) for r in raw_file_profile(spark, folder).collect())
+    want = sorted((os.path.basename(r["file"]), r["n_lines"], r["header"], r["n_columns"]) for r in file_profile(lines).collect())
+    assert got == want
+    assert raw_line_matches(spark, folder, "Jaka").collect()[0]["n_lines"] == sum("Jaka" in r["text"] for r in rows)
+    ascii_got = sorted((os.path.basename(r["file"]), r["n_non_ascii"]) for r in raw_encoding_check(spark, folder).collect())
+    ascii_want = sorted((os.path.basename(r["file"]), r["n_non_ascii"]) for r in non_ascii_lines(lines).collect())
+    assert ascii_got == ascii_want

@@ -66,3 +66,15 @@ def test_discipline_is_cut_to_150_then_trimmed(spark):
     # The token leaves two blanks in front; the cut happens before the trim.
     assert row["discipline"] == ("  " + long)[:150].strip(" ")
     assert len(row["discipline"]) == 148
+
+
+def test_sql_functions_agree_with_the_column_rules(spark):
+    from podium.functions.sql import register_functions
+
+    register_functions(spark)
+    rows = entries(spark, *[{"id": i, "sport": s, "event": e} for i, (s, e, *_rest) in enumerate(LABELS)])
+    rows.createOrReplaceTempView("label_rows")
+    got = {tuple(r) for r in spark.sql("SELECT sport, event, label_token(sport, event) FROM label_rows").collect()}
+    want = {tuple(r) for r in model.classify_gender(rows).collect()}
+    assert got == want
+    assert spark.sql("SELECT gender_token(NULL) AS t").collect()[0]["t"] == "Mixed"
