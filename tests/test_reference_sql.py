@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import os
 
 import pytest
 
@@ -46,14 +47,26 @@ def test_reference_sql_covers_the_exact_jobs():
     assert len(REFERENCE) >= 65
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+# Folders to compare on: the regular sample, and the small copy of the tables
+# with NULLs, repeated rows and repeated keys.
+FOLDERS = ("sf0.01", "odd")
+_connections: dict[str, object] = {}
 
 
+def _folder(data_root: str, name: str) -> str:
+    path = os.path.join(data_root, name)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {name} folder")
+    return path
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, sf001, con, job):
-    got = getattr(jobs, job)(spark, sf001).collect()
-    want = con.execute(REFERENCE[job]).fetchall()
+def test_job_matches_reference_sql(spark, data_root, folder, job):
+    path = _folder(data_root, folder)
+    if path not in _connections:
+        _connections[path] = duck(path)
+    got = getattr(jobs, job)(spark, path).collect()
+    want = _connections[path].execute(REFERENCE[job]).fetchall()
     assert got or job in {"audit_foreign_keys"}, "an empty result proves nothing"
     assert difference(got, want) is None, difference(got, want)
