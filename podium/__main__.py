@@ -20,7 +20,9 @@ def job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if fn.__module__ == jobs.__name__ and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        if not name.startswith("_")
+        and fn.__module__ == jobs.__name__
+        and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
     )
 
 
