@@ -64,7 +64,7 @@ def audit_column_limits(raw: DataFrame, lookup: DataFrame) -> DataFrame:
     return entry.unionByName(codes)
 
 
-# Reference SQL (DuckDB) for the audits above.
+# Equivalent SQL (DuckDB) for the audits above.
 def _json(col: str, text: bool) -> str:
     return f"coalesce(to_json({col}), 'null')" if text else f"coalesce(CAST({col} AS VARCHAR), 'null')"
 

@@ -81,7 +81,7 @@ def table_volumes(m: Model) -> DataFrame:
     return per_table.unionByName(total)
 
 
-# Reference SQL (DuckDB) for the counts above.
+# Equivalent SQL (DuckDB) for the counts above.
 TABLE_SHAPE_SQL = """
 SELECT 'entry_rows' AS "table", count(*) AS n_rows, 15 AS n_columns FROM entry_rows
 UNION ALL

@@ -91,7 +91,7 @@ def import_and_normalize(raw: DataFrame, lookup: DataFrame, path: str) -> DataFr
 
 
 def model_counts_sql(ctes: str) -> str:
-    """Reference SQL (DuckDB): rows of each model table, given the model CTEs."""
+    """Equivalent SQL (DuckDB): rows of each model table, given the model CTEs."""
     return ctes + "\nUNION ALL\n".join(
         f"""SELECT '{name}' AS "table", count(*) AS n_rows FROM {name}""" for name in MODEL_TABLES
     )

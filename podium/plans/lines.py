@@ -40,7 +40,7 @@ def non_ascii_lines(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file").agg(F.count_if(F.col("text").rlike(NON_ASCII)).alias("n_non_ascii")).orderBy("file")
 
 
-# Reference SQL (DuckDB) for the profiles above, over entry_lines.
+# Equivalent SQL (DuckDB) for the profiles above, over entry_lines.
 FILE_PROFILE_SQL = """
 SELECT file, count(*) AS n_lines, count(*) - 1 AS n_data_lines,
     max(CASE WHEN line_no = 1 THEN

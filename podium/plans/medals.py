@@ -195,7 +195,7 @@ def medals_by_year(m: Model, sex: str = "F", season: str = "Summer") -> DataFram
     return counted.orderBy(F.asc_nulls_last("year"))
 
 
-# Reference SQL (DuckDB) for the queries above, over entry_rows and noc_codes.
+# Equivalent SQL (DuckDB) for the queries above, over entry_rows and noc_codes.
 ENTRIES_BY_COUNTRY_SQL = MODEL_CTES_SQL + """
 SELECT country, count(*) AS n_entries FROM entry_country
 GROUP BY country ORDER BY n_entries DESC, country ASC NULLS LAST

@@ -197,8 +197,8 @@ def normalize(raw: DataFrame, lookup: DataFrame) -> Model:
     )
 
 
-# Reference SQL (DuckDB) for the model, written directly from the rules above
-# over the tables ``entry_rows`` and ``noc_codes``. Each query's reference SQL
+# Equivalent SQL (DuckDB) for the model, written directly from the rules above
+# over the tables ``entry_rows`` and ``noc_codes``. Each query's equivalent SQL
 # starts with these common table expressions.
 def model_ctes_sql(source: str = "entry_rows", lead: str = "WITH") -> str:
     """The model's common table expressions over a staging relation ``source``;

@@ -53,7 +53,7 @@ def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path:
     return row_count_table(loaded.sparkSession, [(name, model.rows[name]) for name in MODEL_TABLES])
 
 
-# Reference SQL (DuckDB): staging is entry_rows plus every well-formed line.
+# Equivalent SQL (DuckDB): staging is entry_rows plus every well-formed line.
 INCREMENTAL_MODEL_REFRESH_SQL = model_counts_sql(
     f"WITH staging AS (SELECT * FROM entry_rows UNION ALL ({LOAD_ENTRY_LINES_SQL}))"
     + model_ctes_sql("staging", lead=",")

@@ -252,7 +252,7 @@ def top_countries_by_medals(
     return top_k(counted, k, [F.desc("n_medals"), F.asc_nulls_last("country")])
 
 
-# Reference SQL (DuckDB) for the queries above, edition 1984 Summer, sex M.
+# Equivalent SQL (DuckDB) for the queries above, edition 1984 Summer, sex M.
 def _half_up_2(s: str, n: str) -> str:
     return f"CASE WHEN {n} > 0 THEN (sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n}))) / 100.0::DOUBLE END"
 

@@ -43,7 +43,7 @@ def entry_line_rejects(lines: DataFrame) -> DataFrame:
     return rejected_lines(parse_data_lines(lines))
 
 
-# Reference SQL (DuckDB) for the load and the rejects, over entry_lines.
+# Equivalent SQL (DuckDB) for the load and the rejects, over entry_lines.
 _FIELD_RE = r'"(?:[^"]|"")*"|[^",]*'
 _INT_RE = r"^\s*[+-]?[0-9]+\s*$"
 _DEC_RE = r"^\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"

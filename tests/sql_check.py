@@ -1,4 +1,4 @@
-"""DuckDB runner for reference SQL and an order-insensitive row comparison."""
+"""DuckDB runner for equivalent SQL statements and an order-insensitive row comparison."""
 
 from __future__ import annotations
 

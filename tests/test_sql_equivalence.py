@@ -1,4 +1,5 @@
-"""Every job with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Every job with an equivalent SQL statement returns the same rows as that
+statement run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -27,7 +28,7 @@ SQL_MODULES = [
 ]
 
 
-def reference_sql() -> dict[str, str]:
+def equivalent_sql() -> dict[str, str]:
     found = {}
     for name in SQL_MODULES:
         module = importlib.import_module(name)
@@ -40,11 +41,11 @@ def reference_sql() -> dict[str, str]:
     return found
 
 
-REFERENCE = reference_sql()
+EQUIVALENT = equivalent_sql()
 
 
-def test_reference_sql_covers_the_exact_jobs():
-    assert len(REFERENCE) >= 65
+def test_equivalent_sql_covers_the_exact_jobs():
+    assert len(EQUIVALENT) >= 65
 
 
 # Folders to compare on: the regular sample, and the small copy of the tables
@@ -61,12 +62,12 @@ def _folder(data_root: str, name: str) -> str:
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("job", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, data_root, folder, job):
+@pytest.mark.parametrize("job", sorted(EQUIVALENT))
+def test_job_matches_equivalent_sql(spark, data_root, folder, job):
     path = _folder(data_root, folder)
     if path not in _connections:
         _connections[path] = duck(path)
     got = getattr(jobs, job)(spark, path).collect()
-    want = _connections[path].execute(REFERENCE[job]).fetchall()
+    want = _connections[path].execute(EQUIVALENT[job]).fetchall()
     assert got or job in {"audit_foreign_keys"}, "an empty result proves nothing"
     assert difference(got, want) is None, difference(got, want)
