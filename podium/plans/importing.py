@@ -4,8 +4,10 @@ The job purges the staging rows, stores the code lookup and appends the codes
 it lacks, builds and stores the four dimensions, then builds the fact table
 against the stored contest dimension and stores it partitioned by edition.
 Finally it audits keys and references of the stored tables and stores the
-violations next to them. Every stored table is replaced, never appended to,
-so running the job twice leaves the same tables.
+violations next to them. Each run writes a complete new model version (all
+tables together, row counts last), so a run replaces the model as a whole:
+readers never mix tables of two runs, and running the job twice leaves the
+same tables.
 """
 
 from __future__ import annotations
@@ -28,48 +30,67 @@ from podium.plans.model import (
     purge_entries,
 )
 from podium.schema import LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
-from podium.sources.sinks import append_rows, read_table, replace_table, row_count_table
+from podium.sources.sinks import latest_version, new_version_path, row_count_table, write_parquet
 
 # The fact table is laid out by edition, so edition-level reports and year
 # ranges read only the folders they need.
 FACT_PARTITIONS = ("year", "season")
+# Row counts of a model version, written last: a version is complete, and
+# visible to readers, once this table is committed.
+COUNTS = "_counts"
+COUNTS_SCHEMA = "table string, n_rows bigint"
 
 
-def load_model(spark: SparkSession, path: str, rows: dict[str, int] | None = None) -> Model:
-    """A stored model, read with its declared schemas."""
-    tables = {name: read_table(spark, os.path.join(path, name), MODEL_SCHEMAS[name]) for name in MODEL_TABLES}
-    return Model(**tables, rows=dict(rows or {}))
+def read_version(spark: SparkSession, version: str, rows: dict[str, int]) -> Model:
+    """The tables of one model version folder, read with their declared schemas."""
+    tables = {
+        name: spark.read.schema(MODEL_SCHEMAS[name]).parquet(os.path.join(version, name)).select(
+            *MODEL_SCHEMAS[name].fieldNames()
+        )
+        for name in MODEL_TABLES
+    }
+    return Model(**tables, rows=dict(rows), location=version)
+
+
+def load_model(spark: SparkSession, path: str) -> Model:
+    """The newest complete model stored under ``path``, with its stored row counts."""
+    version = latest_version(spark, path, marker=f"{COUNTS}/_SUCCESS")
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(version, COUNTS)).collect()
+    return read_version(spark, version, {r["table"]: r["n_rows"] for r in counts})
 
 
 def store_lookup(lookup: DataFrame, purged: DataFrame, path: str) -> DataFrame:
-    """Store the lookup, then append one row with NULL region and notes for every
-    code of the purged rows that it lacks."""
+    """Store the lookup at ``path``, then append one row with NULL region and
+    notes for every code of the purged rows that it lacks."""
     spark = lookup.sparkSession
-    replace_table(lookup, path)
-    stored = read_table(spark, path, LOOKUP_SCHEMA)
+    write_parquet(lookup, path)
+    stored = spark.read.schema(LOOKUP_SCHEMA).parquet(path)
     added = missing_codes(purged, stored).select(
         "noc", F.lit(None).cast("string").alias("region"), F.lit(None).cast("string").alias("notes")
     )
-    append_rows(added, path)
-    return read_table(spark, path, LOOKUP_SCHEMA)
+    added.write.mode("append").parquet(path)
+    return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
 
 
 def import_model(raw: DataFrame, lookup: DataFrame, path: str, audit: bool = True) -> Model:
-    """Run the whole import into ``path`` and return the stored model."""
+    """Run the whole import into a new model version under ``path`` and return
+    the stored model. Readers keep seeing the previous version until this one
+    is complete."""
     spark = raw.sparkSession
+    version = new_version_path(path)
     purged = purge_entries(raw)
-    full_lookup = store_lookup(lookup, purged, os.path.join(path, "lookup"))
+    full_lookup = store_lookup(lookup, purged, os.path.join(version, "lookup"))
 
     rows: dict[str, int] = {}
 
     def store(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
         # The row count is observed while the table is written, with no
         # second pass over the stored files.
-        target = os.path.join(path, name)
+        target = os.path.join(version, name)
         written = Observation(name)
-        replace_table(df.observe(written, F.count(F.lit(1)).alias("n")), target, partition_by=partition_by)
+        write_parquet(df.observe(written, F.count(F.lit(1)).alias("n")), target, partition_by)
         rows[name] = int(written.get["n"])
-        return read_table(spark, target, MODEL_SCHEMAS[name])
+        return spark.read.schema(MODEL_SCHEMAS[name]).parquet(target)
 
     store("team", build_team(purged, full_lookup))
     store("edition", build_edition(purged))
@@ -77,15 +98,18 @@ def import_model(raw: DataFrame, lookup: DataFrame, path: str, audit: bool = Tru
     contest = store("contest", build_contest(purged))
     store("participation", build_participation(purged, contest, rows["contest"]), FACT_PARTITIONS)
 
-    model = load_model(spark, path, rows)
     if audit:
-        replace_table(audits.audit_primary_keys(model), os.path.join(path, "_audit", "primary_keys"))
-        replace_table(audits.audit_foreign_keys(model), os.path.join(path, "_audit", "foreign_keys"))
-    return model
+        stored = read_version(spark, version, rows)
+        write_parquet(audits.audit_primary_keys(stored), os.path.join(version, "_audit", "primary_keys"))
+        write_parquet(audits.audit_foreign_keys(stored), os.path.join(version, "_audit", "foreign_keys"))
+    counts = row_count_table(spark, [(name, rows[name]) for name in MODEL_TABLES])
+    write_parquet(counts.coalesce(1), os.path.join(version, COUNTS))
+    return read_version(spark, version, rows)
 
 
 def import_and_normalize(raw: DataFrame, lookup: DataFrame, path: str) -> DataFrame:
-    """Import into ``path``; one row per stored table: table, n_rows."""
+    """Import into a new model version under ``path``; one row per stored
+    table: table, n_rows."""
     model = import_model(raw, lookup, path)
     return row_count_table(raw.sparkSession, [(name, model.rows[name]) for name in MODEL_TABLES])
 

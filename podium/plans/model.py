@@ -34,7 +34,8 @@ class Model:
     """The five tables of the star model, with their row counts when known.
 
     Counts are known once a model is stored; joins use them to decide whether a
-    dimension is small enough to broadcast.
+    dimension is small enough to broadcast. ``location`` is the folder of a
+    stored model.
     """
 
     team: DataFrame
@@ -43,6 +44,7 @@ class Model:
     contest: DataFrame
     participation: DataFrame
     rows: dict[str, int] = field(default_factory=dict)
+    location: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

@@ -43,9 +43,10 @@ def new_version_path(root: str) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def version_paths(spark: SparkSession, root: str) -> list[str]:
-    """Completed versions of a table, oldest first. A version is complete when
-    its write committed (Spark's success marker is present)."""
+def version_paths(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> list[str]:
+    """Completed versions under a root, oldest first. A version is complete when
+    ``marker`` exists inside it: by default Spark's success marker, written
+    when the version's write committed."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -55,19 +56,34 @@ def version_paths(spark: SparkSession, root: str) -> list[str]:
     for status in fs.listStatus(base):
         path = status.getPath()
         if status.isDirectory() and path.getName().startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")):
-                found.append(path.toString())
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(path, marker)):
+                found.append(f"{root.rstrip('/')}/{path.getName()}")
     return sorted(found)
 
 
-def latest_version(spark: SparkSession, root: str) -> str:
-    """The newest completed version of a table."""
-    versions = version_paths(spark, root)
+def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str:
+    """The newest completed version under a root."""
+    versions = version_paths(spark, root, marker)
     if not versions:
         raise FileNotFoundError(f"no completed version of the table at {root}")
     return versions[-1]
 
 
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as a new Parquet folder at ``path`` (which must not exist).
+
+    With ``partition_by`` the rows are rebalanced on those columns first:
+    adaptive execution splits a large partition value across several tasks and
+    merges small ones, so that no task writes a whole hot value and no value
+    becomes thousands of tiny files.
+    """
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = writer_df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def replace_table(
     df: DataFrame,
     path: str,
@@ -75,23 +91,11 @@ def replace_table(
     partition_by: Sequence[str] = (),
 ) -> str:
     """Store ``df`` as the new version of the Parquet table at ``path`` and
-    return the version folder.
-
-    ``columns`` renames the columns by position. With ``partition_by`` the rows
-    are rebalanced on those columns first: adaptive execution splits a large
-    partition value across several tasks and merges small ones, so that no
-    task writes a whole hot value and no value becomes thousands of tiny files.
-    """
+    return the version folder. ``columns`` renames the columns by position."""
     if columns is not None:
         df = df.toDF(*columns)
-    writer_df = df
-    if partition_by:
-        writer_df = df.hint("rebalance", *partition_by)
-    writer = writer_df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     target = new_version_path(path)
-    writer.parquet(target)
+    write_parquet(df, target, partition_by)
     return target
 
 

@@ -38,14 +38,15 @@ def test_import_twice_stores_identical_tables(spark, sf0001, scratch):
         assert _rows(again.table(name)) == stored[name], name
     lazy = model.normalize(raw, codes)
     assert _rows(lazy.participation) == stored["participation"]
-    assert os.path.isdir(os.path.join(scratch, "_audit", "primary_keys"))
+    assert spark.read.parquet(os.path.join(again.location, "_audit", "primary_keys")).count() > 0
+    assert again.rows == {name: len(stored[name]) for name in MODEL_TABLES}
 
 
 def test_import_audits_do_not_remove_rows(spark, scratch):
     rows = entries(spark, {"id": 1}, {"id": 1}, {"id": None})
     m = importing.import_model(rows, lookup(spark, ("AAA", "A", "")), scratch)
     assert m.rows["participation"] == 3
-    audit = spark.read.parquet(os.path.join(scratch, "_audit", "primary_keys")).collect()
+    audit = spark.read.parquet(os.path.join(m.location, "_audit", "primary_keys")).collect()
     assert {r["table"] for r in audit} >= {"participation", "athlete"}
 
 
@@ -82,3 +83,14 @@ def test_export_model_reads_back_every_row(spark, sf0001, scratch):
         assert got[name] == m.table(name).count(), name
     athlete_back = read_csv_export(spark, os.path.join(scratch, "athlete"), m.athlete.schema)
     assert _rows(athlete_back) == _rows(m.athlete)
+
+
+def test_incomplete_model_version_is_not_read(spark, scratch):
+    rows = entries(spark, {"id": 1}, {"id": 2})
+    done = importing.import_model(rows, lookup(spark, ("AAA", "A", "")), scratch, audit=False)
+    # A later version whose write stopped before its row counts were stored.
+    broken = os.path.join(scratch, "v=99999999999999999999-stopped")
+    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(broken, "team"))
+    again = importing.load_model(spark, scratch)
+    assert again.location == done.location
+    assert again.rows == done.rows
