@@ -16,9 +16,11 @@ import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from podium.plans import audits
 from podium.plans.model import (
+    ATHLETE_ORDER,
     MODEL_CTES_SQL,
     Model,
     build_athlete,
@@ -29,7 +31,8 @@ from podium.plans.model import (
     missing_codes,
     purge_entries,
 )
-from podium.schema import LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
+from podium.operators.rows import first_row_per_key
+from podium.schema import ATHLETE_SCHEMA, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
 from podium.sources.sinks import latest_version, new_version_path, row_count_table, write_parquet
 
 # The fact table is laid out by edition, so edition-level reports and year
@@ -72,39 +75,84 @@ def store_lookup(lookup: DataFrame, purged: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
 
 
-def import_model(raw: DataFrame, lookup: DataFrame, path: str, audit: bool = True) -> Model:
+# Side table kept for incremental refreshes: each athlete's chosen source row
+# with all its sort columns, so that a later choice can be merged with it.
+ATHLETE_FIRST = "_athlete_first"
+ATHLETE_FIRST_SCHEMA = StructType(
+    [ATHLETE_SCHEMA["athlete_id"], StructField("year", IntegerType()), *ATHLETE_SCHEMA.fields[1:]]
+)
+
+
+def athlete_first_rows(purged: DataFrame) -> DataFrame:
+    """Each athlete's chosen source row with its sort columns (athlete_id, year,
+    name, sex, age, height, weight)."""
+    first = first_row_per_key(purged, ["id"], ATHLETE_ORDER, ATHLETE_ORDER)
+    return first.select(F.col("id").alias("athlete_id"), *ATHLETE_FIRST_SCHEMA.fieldNames()[1:])
+
+
+class VersionWriter:
+    """Writes the tables of one new model version under a root folder.
+
+    ``store`` writes a model table and records its row count, observed during
+    the write; ``commit`` audits the stored tables and writes the row counts
+    last, which makes the version complete and visible to :func:`load_model`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.version = new_version_path(path)
+        self.rows: dict[str, int] = {}
+
+    def location(self, name: str) -> str:
+        return os.path.join(self.version, name)
+
+    def store(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+        written = Observation(name)
+        write_parquet(df.observe(written, F.count(F.lit(1)).alias("n")), self.location(name), partition_by)
+        self.rows[name] = int(written.get["n"])
+        return self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(self.location(name))
+
+    def store_side(self, name: str, df: DataFrame) -> DataFrame:
+        write_parquet(df, self.location(name))
+        return self.spark.read.schema(df.schema).parquet(self.location(name))
+
+    def commit(self, audit: bool = True) -> Model:
+        stored = read_version(self.spark, self.version, self.rows)
+        if audit:
+            write_parquet(audits.audit_primary_keys(stored), os.path.join(self.version, "_audit", "primary_keys"))
+            write_parquet(audits.audit_foreign_keys(stored), os.path.join(self.version, "_audit", "foreign_keys"))
+        counts = row_count_table(self.spark, [(name, self.rows[name]) for name in MODEL_TABLES])
+        write_parquet(counts.coalesce(1), self.location(COUNTS))
+        return stored
+
+
+def import_model(
+    raw: DataFrame,
+    lookup: DataFrame,
+    path: str,
+    audit: bool = True,
+    side_tables: dict[str, DataFrame] | None = None,
+) -> Model:
     """Run the whole import into a new model version under ``path`` and return
     the stored model. Readers keep seeing the previous version until this one
-    is complete."""
+    is complete. ``side_tables`` are stored in the version as they are; with
+    them the version also keeps what an incremental refresh needs."""
     spark = raw.sparkSession
-    version = new_version_path(path)
+    out = VersionWriter(spark, path)
     purged = purge_entries(raw)
-    full_lookup = store_lookup(lookup, purged, os.path.join(version, "lookup"))
-
-    rows: dict[str, int] = {}
-
-    def store(name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        # The row count is observed while the table is written, with no
-        # second pass over the stored files.
-        target = os.path.join(version, name)
-        written = Observation(name)
-        write_parquet(df.observe(written, F.count(F.lit(1)).alias("n")), target, partition_by)
-        rows[name] = int(written.get["n"])
-        return spark.read.schema(MODEL_SCHEMAS[name]).parquet(target)
-
-    store("team", build_team(purged, full_lookup))
-    store("edition", build_edition(purged))
-    store("athlete", build_athlete(purged))
-    contest = store("contest", build_contest(purged))
-    store("participation", build_participation(purged, contest, rows["contest"]), FACT_PARTITIONS)
-
-    if audit:
-        stored = read_version(spark, version, rows)
-        write_parquet(audits.audit_primary_keys(stored), os.path.join(version, "_audit", "primary_keys"))
-        write_parquet(audits.audit_foreign_keys(stored), os.path.join(version, "_audit", "foreign_keys"))
-    counts = row_count_table(spark, [(name, rows[name]) for name in MODEL_TABLES])
-    write_parquet(counts.coalesce(1), os.path.join(version, COUNTS))
-    return read_version(spark, version, rows)
+    full_lookup = store_lookup(lookup, purged, out.location("lookup"))
+    out.store("team", build_team(purged, full_lookup))
+    out.store("edition", build_edition(purged))
+    if side_tables is None:
+        out.store("athlete", build_athlete(purged))
+    else:
+        first = out.store_side(ATHLETE_FIRST, athlete_first_rows(purged))
+        out.store("athlete", first.select(*ATHLETE_SCHEMA.fieldNames()))
+        for name, df in side_tables.items():
+            out.store_side(name, df)
+    contest = out.store("contest", build_contest(purged))
+    out.store("participation", build_participation(purged, contest, out.rows["contest"]), FACT_PARTITIONS)
+    return out.commit(audit)
 
 
 def import_and_normalize(raw: DataFrame, lookup: DataFrame, path: str) -> DataFrame:

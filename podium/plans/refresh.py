@@ -1,24 +1,70 @@
-"""Incremental refresh: fold newly delivered lines into staging, rebuild the model.
+"""Incremental refresh: fold newly delivered lines into staging and bring the
+model up to date, equal to a full import of everything loaded.
 
-Every delivered data line is parsed once and appended, with its line id and
-parse outcome, to one delivery table. That table is also the ledger: a line
-whose id is already there is skipped, so running the refresh again on the
-same deliveries appends nothing and rebuilds the same model. Well-formed
-lines are staging rows; malformed ones form the quarantine.
+Every delivered data line is parsed once and appended, with its line id, its
+parse outcome and the id of the run that appended it, to one delivery table.
+That table is the ledger: a line whose id is already there is skipped, so a
+repeated run appends nothing. Well-formed lines are staging rows; malformed
+ones form the quarantine.
+
+Each model version records the runs it covers. A refresh merges the rows of
+the runs not yet covered into the newest model instead of rebuilding it:
+
+* the lookup gains the codes it lacks, the team, contest and edition
+  dimensions are merged with the new rows' (the edition keeps the smaller
+  city), and each athlete's chosen source row is the smaller of the stored
+  choice and the new rows' choice, all of them associative merges;
+* the fact table is the stored fact, plus the new rows matched to the stored
+  contests, plus every staging row matched to the contests that are new.
+  Contests only ever get added, so no stored fact row changes.
+
+Only the new rows are aggregated; the stored staging rows are read once, by a
+broadcast join against the labels of new contests, and only when there are
+new contests. The first run, with no model yet, imports everything.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from podium.plans.importing import import_model, model_counts_sql
-from podium.plans.model import model_ctes_sql
-from podium.schema import DELIVERY_SCHEMA, ENTRY_COLUMNS, MODEL_TABLES
+from podium.operators.rows import first_row_per_key
+from podium.plans.importing import (
+    ATHLETE_FIRST,
+    ATHLETE_FIRST_SCHEMA,
+    COUNTS,
+    FACT_PARTITIONS,
+    VersionWriter,
+    import_model,
+    model_counts_sql,
+    read_version,
+)
+from podium.plans.model import (
+    ATHLETE_ORDER,
+    build_contest,
+    build_participation,
+    build_team,
+    missing_codes,
+    model_ctes_sql,
+    purge_entries,
+)
+from podium.schema import ATHLETE_SCHEMA, DELIVERY_SCHEMA, ENTRY_COLUMNS, LOOKUP_SCHEMA, MODEL_TABLES
 from podium.sources.delivered import LOAD_ENTRY_LINES_SQL, parse_data_lines
-from podium.sources.sinks import append_rows, replace_table, row_count_table
+from podium.sources.sinks import path_exists, replace_table, row_count_table, version_paths
+
+RUN = "run"
+LEDGER_SCHEMA = StructType([*DELIVERY_SCHEMA.fields, StructField(RUN, StringType())])
+RUNS = "_runs"
+RUNS_SCHEMA = StructType([StructField(RUN, StringType())])
+# The code lookup as given to the run that wrote a version; a different lookup
+# changes countries of stored teams, so it calls for a full import.
+CODES = "_codes"
+
 
 def _ensure_table(df: DataFrame, path: str) -> None:
     """Create an empty table at ``path`` unless one is there."""
@@ -26,31 +72,115 @@ def _ensure_table(df: DataFrame, path: str) -> None:
 
 
 def fold_deliveries(lines: DataFrame, path: str) -> DataFrame:
-    """Append the parse of every line not yet recorded at ``path``; return the
-    whole delivery table."""
+    """Append the parse of every line not yet recorded at ``path``, tagged with a
+    new run id; return the whole delivery table."""
     spark = lines.sparkSession
-    empty = spark.createDataFrame([], DELIVERY_SCHEMA)
-    _ensure_table(empty, path)
-    recorded = spark.read.schema(DELIVERY_SCHEMA).parquet(path).select("line_id")
+    _ensure_table(spark.createDataFrame([], LEDGER_SCHEMA), path)
+    recorded = spark.read.schema(LEDGER_SCHEMA).parquet(path).select("line_id")
     new_lines = lines.join(recorded, "line_id", "left_anti")
-    parsed = parse_data_lines(new_lines).select(*DELIVERY_SCHEMA.fieldNames())
-    append_rows(parsed, path)
-    return spark.read.schema(DELIVERY_SCHEMA).parquet(path)
+    parsed = parse_data_lines(new_lines).select(*DELIVERY_SCHEMA.fieldNames(), F.lit(uuid.uuid4().hex).alias(RUN))
+    parsed.write.mode("append").parquet(path)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
+def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
+    return left.join(right, cond, "left_anti")
+
+
+def merge_model(
+    prev_version: str,
+    prev_rows: dict[str, int],
+    staging: DataFrame,
+    new_rows: DataFrame,
+    runs: DataFrame,
+    codes: DataFrame,
+    path: str,
+) -> None:
+    """Write a new model version under ``path``: the version at ``prev_version``
+    with the staging rows ``new_rows`` merged in (``staging`` holds every row,
+    old and new)."""
+    spark = staging.sparkSession
+    prev = read_version(spark, prev_version, prev_rows)
+    prev_lookup = spark.read.schema(LOOKUP_SCHEMA).parquet(os.path.join(prev_version, "lookup"))
+    prev_first = spark.read.schema(ATHLETE_FIRST_SCHEMA).parquet(os.path.join(prev_version, ATHLETE_FIRST))
+    new_purged = purge_entries(new_rows)
+    out = VersionWriter(spark, path)
+
+    added_codes = missing_codes(new_purged, prev_lookup).select(
+        "noc", F.lit(None).cast("string").alias("region"), F.lit(None).cast("string").alias("notes")
+    )
+    lookup = out.store_side("lookup", prev_lookup.unionByName(added_codes))
+    out.store("team", prev.team.unionByName(build_team(new_purged, lookup)).distinct())
+    editions = prev.edition.unionByName(new_purged.select("year", "season", "city"))
+    out.store("edition", editions.groupBy("year", "season").agg(F.min("city").alias("city")))
+
+    candidates = prev_first.withColumnRenamed("athlete_id", "id").unionByName(
+        new_purged.select("id", *ATHLETE_FIRST_SCHEMA.fieldNames()[1:])
+    )
+    first = first_row_per_key(candidates, ["id"], ATHLETE_ORDER, ATHLETE_ORDER).select(
+        F.col("id").alias("athlete_id"), *ATHLETE_FIRST_SCHEMA.fieldNames()[1:]
+    )
+    first = out.store_side(ATHLETE_FIRST, first)
+    out.store("athlete", first.select(*ATHLETE_SCHEMA.fieldNames()))
+
+    contest = out.store("contest", prev.contest.unionByName(build_contest(new_purged)).distinct())
+    added = _null_safe_anti(contest, prev.contest, ["discipline", "sport", "gender"])
+    new_facts = build_participation(new_purged, prev.contest, prev.rows.get("contest"))
+    fact = prev.participation.unionByName(new_facts)
+    if not added.isEmpty():
+        fact = fact.unionByName(build_participation(purge_entries(staging), added, out.rows["contest"]))
+    out.store("participation", fact, FACT_PARTITIONS)
+    out.store_side(RUNS, runs)
+    out.store_side(CODES, codes)
+    out.commit()
+
+
+def _newest(spark, path: str) -> str | None:
+    versions = version_paths(spark, path, marker=f"{COUNTS}/_SUCCESS")
+    return versions[-1] if versions else None
+
+
+def _mergeable(version: str, lookup: DataFrame) -> bool:
+    """Whether new rows can be merged into ``version``: it keeps the side tables
+    a merge needs and was built with the same code lookup."""
+    spark = lookup.sparkSession
+    for side in (RUNS, ATHLETE_FIRST, CODES):
+        if not path_exists(spark, os.path.join(version, side, "_SUCCESS")):
+            return False
+    stored = spark.read.schema(LOOKUP_SCHEMA).parquet(os.path.join(version, CODES))
+    return stored.exceptAll(lookup).isEmpty() and lookup.exceptAll(stored).isEmpty()
 
 
 def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path: str) -> DataFrame:
-    """Fold new lines into staging under ``path`` and rebuild the model there;
-    one row per stored table (table, n_rows)."""
+    """Fold new lines into staging under ``path`` and bring the model there up
+    to date; one row per stored table (table, n_rows)."""
+    spark = loaded.sparkSession
     deliveries = fold_deliveries(lines, os.path.join(path, "deliveries"))
     replace_table(
         deliveries.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "reason"),
         os.path.join(path, "quarantine"),
     )
-    staging = loaded.select(*ENTRY_COLUMNS).unionByName(
-        deliveries.where(F.col("reason").isNull()).select(*ENTRY_COLUMNS)
-    )
-    model = import_model(staging, lookup, os.path.join(path, "model"))
-    return row_count_table(loaded.sparkSession, [(name, model.rows[name]) for name in MODEL_TABLES])
+    good = deliveries.where(F.col("reason").isNull())
+    staging = loaded.select(*ENTRY_COLUMNS).unionByName(good.select(*ENTRY_COLUMNS))
+    all_runs = deliveries.select(RUN).distinct()
+    model_path = os.path.join(path, "model")
+    prev = _newest(spark, model_path)
+    if prev is None or not _mergeable(prev, lookup):
+        model = import_model(staging, lookup, model_path, side_tables={RUNS: all_runs, CODES: lookup})
+        return row_count_table(spark, [(name, model.rows[name]) for name in MODEL_TABLES])
+
+    counts = spark.read.schema("table string, n_rows bigint").parquet(os.path.join(prev, COUNTS)).collect()
+    prev_rows = {r["table"]: r["n_rows"] for r in counts}
+    covered = spark.read.schema(RUNS_SCHEMA).parquet(os.path.join(prev, RUNS))
+    pending = good.join(covered, RUN, "left_anti")
+    runs_now = covered.unionByName(deliveries.select(RUN)).distinct()
+    if pending.isEmpty():
+        return row_count_table(spark, [(name, prev_rows[name]) for name in MODEL_TABLES])
+    merge_model(prev, prev_rows, staging, pending.select(*ENTRY_COLUMNS), runs_now, lookup, model_path)
+    newest = _newest(spark, model_path)
+    counts = spark.read.schema("table string, n_rows bigint").parquet(os.path.join(newest, COUNTS))
+    return counts
 
 
 # Equivalent SQL (DuckDB): staging is entry_rows plus every well-formed line.

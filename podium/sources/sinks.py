@@ -61,6 +61,13 @@ def version_paths(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> l
     return sorted(found)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str:
     """The newest completed version under a root."""
     versions = version_paths(spark, root, marker)

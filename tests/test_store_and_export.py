@@ -8,7 +8,8 @@ from decimal import Decimal
 
 from podium.plans import exports, importing, model, refresh
 from podium.schema import LINE_SCHEMA, MODEL_TABLES
-from podium.sources.sinks import export_query_csv, read_csv_export
+from podium.sources.delivered import load_entry_lines
+from podium.sources.sinks import export_query_csv, read_csv_export, version_paths
 from podium.sources.tables import read_entry_lines, read_entry_rows, read_noc_codes
 from tests.frames import entries, lookup
 
@@ -94,3 +95,19 @@ def test_incomplete_model_version_is_not_read(spark, scratch):
     again = importing.load_model(spark, scratch)
     assert again.location == done.location
     assert again.rows == done.rows
+
+
+def test_refresh_merges_to_the_same_model_as_a_full_import(spark, sf001, scratch):
+    raw, codes = read_entry_rows(spark, sf001), read_noc_codes(spark, sf001)
+    lines = read_entry_lines(spark, sf001)
+    files = sorted(r["file"] for r in lines.select("file").distinct().collect())
+    early = lines.where(lines["file"].isin(files[: len(files) // 2]))
+    refresh.refresh_model(raw, early, codes, scratch)
+    merged = dict(refresh.refresh_model(raw, lines, codes, scratch).collect())
+    merged_model = importing.load_model(spark, os.path.join(scratch, "model"))
+    assert len(version_paths(spark, os.path.join(scratch, "model"), "_counts/_SUCCESS")) == 2
+    staging = raw.unionByName(load_entry_lines(lines))
+    full = importing.import_model(staging, codes, os.path.join(scratch, "full"), audit=False)
+    for name in MODEL_TABLES:
+        assert merged[name] == full.rows[name], name
+        assert _rows(merged_model.table(name)) == _rows(full.table(name)), name
