@@ -139,12 +139,10 @@ def load_noc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refresh_model(
-        _raw(spark, data_dir),
-        read_entry_lines(spark, data_dir),
-        _lookup(spark, data_dir),
-        work_path(spark, "refresh", input_tag(data_dir)),
-    )
+    """The refresh keeps its staging and model in a folder of this session:
+    the first call imports, later calls merge only what is new."""
+    folder = work_path(spark, "refresh", input_tag(data_dir), spark.sparkContext.applicationId)
+    return refresh_model(_raw(spark, data_dir), read_entry_lines(spark, data_dir), _lookup(spark, data_dir), folder)
 
 
 # Exports.

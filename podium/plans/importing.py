@@ -33,6 +33,7 @@ from podium.plans.model import (
 )
 from podium.operators.rows import first_row_per_key
 from podium.schema import ATHLETE_SCHEMA, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
+from podium.session import run_together
 from podium.sources.sinks import latest_version, new_version_path, row_count_table, write_parquet
 
 # The fact table is laid out by edition, so edition-level reports and year
@@ -119,8 +120,12 @@ class VersionWriter:
     def commit(self, audit: bool = True) -> Model:
         stored = read_version(self.spark, self.version, self.rows)
         if audit:
-            write_parquet(audits.audit_primary_keys(stored), os.path.join(self.version, "_audit", "primary_keys"))
-            write_parquet(audits.audit_foreign_keys(stored), os.path.join(self.version, "_audit", "foreign_keys"))
+            run_together(
+                [
+                    lambda: write_parquet(audits.audit_primary_keys(stored), self.location("_audit/primary_keys")),
+                    lambda: write_parquet(audits.audit_foreign_keys(stored), self.location("_audit/foreign_keys")),
+                ]
+            )
         counts = row_count_table(self.spark, [(name, self.rows[name]) for name in MODEL_TABLES])
         write_parquet(counts.coalesce(1), self.location(COUNTS))
         return stored
@@ -141,16 +146,24 @@ def import_model(
     out = VersionWriter(spark, path)
     purged = purge_entries(raw)
     full_lookup = store_lookup(lookup, purged, out.location("lookup"))
-    out.store("team", build_team(purged, full_lookup))
-    out.store("edition", build_edition(purged))
-    if side_tables is None:
-        out.store("athlete", build_athlete(purged))
-    else:
+
+    def athlete() -> DataFrame:
+        if side_tables is None:
+            return out.store("athlete", build_athlete(purged))
         first = out.store_side(ATHLETE_FIRST, athlete_first_rows(purged))
-        out.store("athlete", first.select(*ATHLETE_SCHEMA.fieldNames()))
         for name, df in side_tables.items():
             out.store_side(name, df)
-    contest = out.store("contest", build_contest(purged))
+        return out.store("athlete", first.select(*ATHLETE_SCHEMA.fieldNames()))
+
+    # The four dimensions are independent: their jobs are submitted together.
+    _, _, _, contest = run_together(
+        [
+            lambda: out.store("team", build_team(purged, full_lookup)),
+            lambda: out.store("edition", build_edition(purged)),
+            athlete,
+            lambda: out.store("contest", build_contest(purged)),
+        ]
+    )
     out.store("participation", build_participation(purged, contest, out.rows["contest"]), FACT_PARTITIONS)
     return out.commit(audit)
 

@@ -173,7 +173,7 @@ def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path:
     counts = spark.read.schema("table string, n_rows bigint").parquet(os.path.join(prev, COUNTS)).collect()
     prev_rows = {r["table"]: r["n_rows"] for r in counts}
     covered = spark.read.schema(RUNS_SCHEMA).parquet(os.path.join(prev, RUNS))
-    pending = good.join(covered, RUN, "left_anti")
+    pending = good.join(covered, good[RUN].eqNullSafe(covered[RUN]), "left_anti")
     runs_now = covered.unionByName(deliveries.select(RUN)).distinct()
     if pending.isEmpty():
         return row_count_table(spark, [(name, prev_rows[name]) for name in MODEL_TABLES])

@@ -10,9 +10,17 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+# Independent jobs submitted together, so that small jobs share the cluster
+# instead of running one after another.
+PARALLEL_JOBS = 4
+
 # Settings for a local session; on a cluster they come from the deployment.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -64,3 +72,10 @@ def input_tag(data_dir: str) -> str:
     """A short stable name for an input folder, to keep outputs of different
     inputs apart in the shared folder."""
     return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
+def run_together(tasks: list[Callable[[], T]]) -> list[T]:
+    """Run independent Spark actions from a few driver threads; results in
+    task order. Each task still runs distributed; only submission overlaps."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        return list(pool.map(lambda task: task(), tasks))
