@@ -3,9 +3,9 @@
 ``read_raw_lines`` turns a folder of CSV files into the raw-lines shape
 (line id, file, line number, landing time, text) that the line parser and
 the file profiles work on. Line numbers are exact without reading any file
-whole: every file split is numbered locally, the splits' line counts are
-summed in split order, and each line adds the count of the splits before it.
-The only window runs over the lines of one split, which the split size bounds.
+whole and without shuffling lines: every file split is numbered locally, the
+splits' line counts are summed in split order, and each line adds the count
+of the splits before it.
 """
 
 from __future__ import annotations
@@ -14,16 +14,50 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podium.plans.lines import file_profile, line_matches, non_ascii_lines
+from podium.operators.rows import bounded_broadcast
 from podium.plans.model import lookup_with_notes
 from podium.schema import LOOKUP_SCHEMA
 from podium.sources.delivered import load_entry_lines
 
 
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def byte_size(text: str) -> int:
+    """A Spark size setting ("4194304b", "8MB", "64m") in bytes."""
+    value = text.strip().lower()
+    digits = value.rstrip("kmgb")
+    return int(digits) * _UNITS.get(value[len(digits):] or "b", 1)
+
+
+def split_bound(spark: SparkSession, path: str) -> int:
+    """An upper bound on the number of file splits Spark reads under ``path``:
+    no split is smaller than the file open cost, so a file of ``n`` bytes gives
+    at most ``ceil(n / open cost)`` splits. Uses the file listing only."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    smallest = byte_size(spark.conf.get("spark.sql.files.openCostInBytes", "4194304b"))
+    files = fs.listFiles(root, True)
+    bound = 0
+    while files.hasNext():
+        size = files.next().getLen()
+        bound += max(1, -(-size // smallest))
+    return bound
+
+
 def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every physical line of the CSV files under ``path``: line_id, file,
     line_no (1-based), landed_at (the file's modification time) and text
     (without its newline; a carriage return before it is kept).
 
+    A split's lines sit in one task, in order, with consecutive generated ids;
+    so a line's number is its distance from the first id of its split plus the
+    lines of the file's earlier splits. Those come from a small per-split
+    aggregate, joined back by broadcast when its size bound allows, so the
+    lines themselves are never shuffled.
+
     ``line_id`` is a 64-bit hash of file and line number, stable across runs,
     so re-reading a file gives its lines the same ids.
     """
@@ -35,15 +69,15 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("text"),
     )
-    in_block = Window.partitionBy("file", "_block").orderBy("_pos")
-    numbered = lines.withColumn("_n", F.row_number().over(in_block))
-    blocks = numbered.groupBy("file", "_block").agg(F.count(F.lit(1)).alias("_size"))
+    blocks = lines.groupBy("file", "_block").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size")
+    )
     before = F.sum("_size").over(
         Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
-    offsets = blocks.select("file", "_block", F.coalesce(before, F.lit(0)).alias("_offset"))
-    joined = numbered.join(offsets, ["file", "_block"])
-    line_no = (F.col("_offset") + F.col("_n")).cast("int")
+    offsets = blocks.select("file", "_block", "_first", F.coalesce(before, F.lit(0)).alias("_offset"))
+    joined = lines.join(bounded_broadcast(offsets, split_bound(spark, path)), ["file", "_block"])
+    line_no = (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int")
     return joined.select(
         F.xxhash64("file", line_no).alias("line_id"),
         "file",
