@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.schema import ENTRY_COLUMNS, ENTRY_SCHEMA, LOOKUP_SCHEMA
 
+# Made-up values of one staging row; tests override the columns they probe.
 DEFAULTS = {
     "id": 1,
     "name": "Ana Example",

@@ -8,6 +8,7 @@ from decimal import Decimal
 from podium.schema import LINE_SCHEMA
 from podium.sources.delivered import entry_line_rejects, load_entry_lines
 
+# Made-up delivery lines for the tests; some are deliberately malformed below.
 HEADER = "id,name,sex,age,height,weight,team,noc,games,year,season,city,sport,event,medal"
 GOOD = '1,"Al ""Bo"" Cy, II","M",24,180,63.5,"Team A","AAA","2000 Summer",2000,"Summer","City","Judo","Judo Men\'s X","Gold"'
 

@@ -62,6 +62,7 @@ def test_refresh_appends_each_line_once(spark, sf0001, scratch):
 
 
 def test_refresh_takes_new_lines_only(spark, scratch):
+    # Made-up delivery lines for the test.
     header = "id,name,sex,age,height,weight,team,noc,games,year,season,city,sport,event,medal"
     line = '5,"N","M",20,170,60.0,"T","AAA","2000 Summer",2000,"Summer","C","Judo","Judo Men\'s X",NA'
     now = dt.datetime(2020, 1, 1)

@@ -32,6 +32,7 @@ def _land(spark, landing: str, rows: list[tuple], seq: int) -> None:
 
 
 def _files():
+    # Two made-up delivered files; "" and "1,2,3" are deliberately malformed lines.
     t0 = dt.datetime(2020, 1, 1)
     one = _file("a.csv", t0, [_line(1, 2000, '"Gold"'), _line(2, 2000), "", _line(1, 2000, '"Gold"')], 100)
     two = _file("b.csv", t0 + dt.timedelta(days=1), [_line(3, 1996, '"Silver"'), "1,2,3", _line(4, 1900, '"Gold"')], 200)
