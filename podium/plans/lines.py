@@ -47,7 +47,7 @@ SELECT file, count(*) AS n_lines, count(*) - 1 AS n_data_lines,
         CASE WHEN ends_with(text, chr(13)) THEN left(text, length(text) - 1) ELSE text END END) AS header,
     len(string_split(max(CASE WHEN line_no = 1 THEN
         CASE WHEN ends_with(text, chr(13)) THEN left(text, length(text) - 1) ELSE text END END), ','))::INTEGER AS n_columns,
-    min(landed_at) AS landed_at
+    timezone('UTC', min(landed_at)) AS landed_at
 FROM entry_lines GROUP BY file ORDER BY landed_at, file
 """
 LINE_MATCHES_SQL = "SELECT count(*) FILTER (WHERE contains(text, 'Jaka')) AS n_lines FROM entry_lines"
