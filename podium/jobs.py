@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from podium.plans import audits, checks, cohorts, exports, lines, medals, model, report, trends
 from podium.plans.importing import import_and_normalize as run_import
-from podium.plans.importing import import_model
+from podium.plans.importing import import_model, store_lookup
 from podium.plans.model import Model
 from podium.plans.refresh import refresh_model
 from podium.session import input_tag, work_path
+from podium.sources.sinks import new_version_path
 from podium.sources.delivered import entry_line_rejects as parse_rejects
-from podium.sources.delivered import load_entry_lines as parse_lines
+from podium.sources.delivered import store_entry_lines
 from podium.sources.tables import read_entry_lines, read_entry_rows, read_noc_codes
 
 # Parameters used when a job is run without its own.
@@ -91,7 +92,9 @@ def purge_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.backfill_lookup(_lookup(spark, data_dir), _purged(spark, data_dir))
+    """Stores the lookup and appends the codes it lacks; returns the stored rows."""
+    folder = new_version_path(work_path(spark, "lookup", input_tag(data_dir)))
+    return store_lookup(_lookup(spark, data_dir), _purged(spark, data_dir), folder)
 
 
 def build_team(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +130,11 @@ def dropped_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_entry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_lines(read_entry_lines(spark, data_dir))
+    """Writes the typed staging table and the quarantine; returns the stored rows."""
+    root = work_path(spark, "load", input_tag(data_dir))
+    return store_entry_lines(
+        read_entry_lines(spark, data_dir), os.path.join(root, "staging"), os.path.join(root, "quarantine")
+    )
 
 
 def entry_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +212,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_present_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.count_present_codes(backfill_lookup(spark, data_dir))
+    return checks.count_present_codes(model.backfill_lookup(_lookup(spark, data_dir), _purged(spark, data_dir)))
 
 
 def count_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +228,8 @@ def count_name_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.import_checks(_purged(spark, data_dir), backfill_lookup(spark, data_dir), NAME_PREFIX)
+    full_lookup = model.backfill_lookup(_lookup(spark, data_dir), _purged(spark, data_dir))
+    return checks.import_checks(_purged(spark, data_dir), full_lookup, NAME_PREFIX)
 
 
 def table_volumes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.csv_fields import parse_lines
 from podium.schema import ENTRY_COLUMNS, ENTRY_SCHEMA
+from podium.session import run_together
+from podium.sources.sinks import read_table, replace_table
 
 REJECT_COLUMNS = ("line_id", "file", "line_no", "reason")
 
@@ -43,6 +45,23 @@ def entry_line_rejects(lines: DataFrame) -> DataFrame:
     return rejected_lines(parse_data_lines(lines))
 
 
+def store_entry_lines(lines: DataFrame, staging_path: str, quarantine_path: str) -> DataFrame:
+    """Load delivered lines into a new version of the typed staging table at
+    ``staging_path`` and set malformed lines aside, with their line id and
+    reason, in a new version of the quarantine at ``quarantine_path``. The two
+    writes run together; each parses the lines in one narrow pass. Returns the
+    stored staging rows."""
+    spark = lines.sparkSession
+    parsed = parse_data_lines(lines)
+    run_together(
+        [
+            lambda: replace_table(well_formed_rows(parsed), staging_path),
+            lambda: replace_table(rejected_lines(parsed), quarantine_path),
+        ]
+    )
+    return read_table(spark, staging_path, ENTRY_SCHEMA)
+
+
 # Equivalent SQL (DuckDB) for the load and the rejects, over entry_lines.
 _FIELD_RE = r'"(?:[^"]|"")*"|[^",]*'
 _INT_RE = r"^\s*[+-]?[0-9]+\s*$"
