@@ -169,9 +169,28 @@ def weight_series(m: Model, edition: Edition = Edition(), sex: str = "M") -> Dat
     return edition_entries(m, edition).join(athletes, "athlete_id").select("weight")
 
 
+# Largest run of equal weights generated from one histogram row.
+RUN_LENGTH = 10_000
+
+
 def sorted_weights(m: Model, edition: Edition = Edition(), sex: str = "M") -> DataFrame:
-    """The weight series, ascending (weight)."""
-    return weight_series(m, edition, sex).orderBy("weight")
+    """The weight series, ascending (weight), one row per entry.
+
+    The sort runs on the weight histogram, cut into runs of at most
+    ``RUN_LENGTH`` equal weights, and the rows are generated after the sort,
+    inside each sorted partition. Only runs cross the shuffle, and a weight
+    shared by a large share of the entries is spread over many runs, and so
+    over many tasks, instead of landing in one range partition.
+    """
+    counted = weighted_series(m, edition, sex).groupBy("weight").agg(F.sum("_n").alias("_n"))
+    runs = counted.select(
+        "weight",
+        "_n",
+        F.explode(F.sequence(F.lit(0), F.ceil(F.col("_n") / RUN_LENGTH).cast("long") - 1)).alias("_run"),
+    )
+    sized = runs.select("weight", "_run", F.least(F.lit(RUN_LENGTH), F.col("_n") - F.col("_run") * RUN_LENGTH).alias("_k"))
+    ordered = sized.orderBy("weight", "_run")
+    return ordered.select("weight", F.explode(F.sequence(F.lit(1), F.col("_k"))).alias("_i")).select("weight")
 
 
 def weighted_series(m: Model, edition: Edition = Edition(), sex: str = "M") -> DataFrame:

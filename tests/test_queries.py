@@ -135,3 +135,11 @@ def test_volumes_count_equal_tables_each(spark):
     rows = {r["table"]: r for r in checks.table_volumes(m).collect()}
     assert rows["total"]["n_rows"] == sum(rows[t]["n_rows"] for t in ("team", "edition", "athlete", "contest", "participation"))
     assert rows["athlete"]["n_bytes"] == len("1,Ana Example,M,25,180,75.00")
+
+
+def test_sorted_weights_split_long_runs(spark, monkeypatch):
+    monkeypatch.setattr(report, "RUN_LENGTH", 3)
+    weights = ["70"] * 7 + ["60", "80", None]
+    m = _model(spark, *[{"id": i, "year": 1984, "weight": Decimal(w) if w else None} for i, w in enumerate(weights)])
+    got = [r["weight"] for r in report.sorted_weights(m).collect()]
+    assert got == [Decimal("60.00")] + [Decimal("70.00")] * 7 + [Decimal("80.00")]
