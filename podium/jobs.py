@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from podium.plans import audits, checks, cohorts, exports, lines, medals, model, report, trends
 from podium.plans.importing import import_and_normalize as run_import
-from podium.plans.importing import import_model, store_lookup
+from podium.plans.importing import COUNTS, import_model, load_model, store_lookup
 from podium.plans.model import Model
 from podium.plans.refresh import refresh_model
 from podium.session import input_tag, work_path
-from podium.sources.sinks import new_version_path
+from podium.sources.sinks import files_fingerprint, new_version_path, version_paths
 from podium.sources.delivered import entry_line_rejects as parse_rejects
 from podium.sources.delivered import store_entry_lines
-from podium.sources.tables import read_entry_lines, read_entry_rows, read_noc_codes
+from podium.sources.tables import read_entry_lines, read_entry_rows, read_noc_codes, table_path
 
 # Parameters used when a job is run without its own.
 NAME_PREFIX = "Jaka"
@@ -51,12 +51,18 @@ def _purged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> Model:
-    """The imported model of an input folder, imported once per session."""
+    """The imported model of an input folder. It is imported once per session,
+    and reused across sessions while the input files are unchanged: the
+    model's folder is named for a digest of the input file listing."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
     with _lock:
         if key not in _models:
-            path = work_path(spark, "model", input_tag(data_dir))
-            _models[key] = import_model(_raw(spark, data_dir), _lookup(spark, data_dir), path, audit=False)
+            inputs = files_fingerprint(spark, table_path(data_dir, "entry_rows"), table_path(data_dir, "noc_codes"))
+            path = work_path(spark, "model", input_tag(data_dir), inputs[:16])
+            if version_paths(spark, path, marker=f"{COUNTS}/_SUCCESS"):
+                _models[key] = load_model(spark, path)
+            else:
+                _models[key] = import_model(_raw(spark, data_dir), _lookup(spark, data_dir), path, audit=False)
         return _models[key]
 
 

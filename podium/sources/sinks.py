@@ -10,6 +10,7 @@ and keep NULL apart from empty text, so that every value survives a round trip.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 from collections.abc import Sequence
@@ -68,6 +69,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of every file under ``paths`` (name, size, modification time),
+    from the file listing only: equal digests mean unchanged inputs."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for path in paths:
+        root = jvm.org.apache.hadoop.fs.Path(path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            entries.append(f"{path}:missing")
+            continue
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            status = files.next()
+            entries.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+
+
 def latest_version(spark: SparkSession, root: str, marker: str = "_SUCCESS") -> str:
     """The newest completed version under a root."""
     versions = version_paths(spark, root, marker)
