@@ -13,6 +13,7 @@ same tables.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from podium.plans.model import (
 from podium.operators.rows import first_row_per_key
 from podium.schema import ATHLETE_SCHEMA, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
 from podium.session import run_together
-from podium.sources.sinks import latest_version, new_version_path, row_count_table, write_parquet
+from podium.sources.sinks import latest_version, new_version_path, path_exists, row_count_table, write_parquet
 
 # The fact table is laid out by edition, so edition-level reports and year
 # ranges read only the folders they need.
@@ -45,6 +46,25 @@ COUNTS = "_counts"
 COUNTS_SCHEMA = "table string, n_rows bigint"
 
 
+# In a version built by merging, the fact table is not copied: this side
+# table lists the Parquet folders (partitioned by edition) whose union is the
+# fact: the fact of the import it started from and one folder per merge.
+FACT_PARTS = "_fact_parts"
+FACT_PARTS_SCHEMA = "path string"
+
+
+def read_fact(spark: SparkSession, version: str) -> DataFrame:
+    """The fact table of a model version, stored whole or in parts."""
+    schema = MODEL_SCHEMAS["participation"]
+    parts_path = os.path.join(version, FACT_PARTS)
+    if path_exists(spark, os.path.join(parts_path, "_SUCCESS")):
+        parts = [r["path"] for r in spark.read.schema(FACT_PARTS_SCHEMA).parquet(parts_path).collect()]
+    else:
+        parts = [os.path.join(version, "participation")]
+    frames = [spark.read.schema(schema).parquet(part).select(*schema.fieldNames()) for part in parts]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def read_version(spark: SparkSession, version: str, rows: dict[str, int]) -> Model:
     """The tables of one model version folder, read with their declared schemas."""
     tables = {
@@ -52,8 +72,9 @@ def read_version(spark: SparkSession, version: str, rows: dict[str, int]) -> Mod
             *MODEL_SCHEMAS[name].fieldNames()
         )
         for name in MODEL_TABLES
+        if name != "participation"
     }
-    return Model(**tables, rows=dict(rows), location=version)
+    return Model(**tables, participation=read_fact(spark, version), rows=dict(rows), location=version)
 
 
 def load_model(spark: SparkSession, path: str) -> Model:

@@ -16,7 +16,10 @@ the runs not yet covered into the newest model instead of rebuilding it:
   choice and the new rows' choice, all of them associative merges;
 * the fact table is the stored fact, plus the new rows matched to the stored
   contests, plus every staging row matched to the contests that are new.
-  Contests only ever get added, so no stored fact row changes.
+  Contests only ever get added, so no stored fact row changes: only the new
+  fact rows are written, as one more part of the fact, and the version lists
+  its parts. A part written by a run that failed before its version was
+  complete is listed by no version, so it is never read.
 
 Only the new rows are aggregated; the stored staging rows are read once, by a
 broadcast join against the labels of new contests, and only when there are
@@ -29,7 +32,7 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -39,6 +42,8 @@ from podium.plans.importing import (
     ATHLETE_FIRST_SCHEMA,
     COUNTS,
     FACT_PARTITIONS,
+    FACT_PARTS,
+    FACT_PARTS_SCHEMA,
     VersionWriter,
     import_model,
     model_counts_sql,
@@ -55,7 +60,7 @@ from podium.plans.model import (
 )
 from podium.schema import ATHLETE_SCHEMA, DELIVERY_SCHEMA, ENTRY_COLUMNS, LOOKUP_SCHEMA, MODEL_TABLES
 from podium.sources.delivered import LOAD_ENTRY_LINES_SQL, parse_data_lines
-from podium.sources.sinks import path_exists, replace_table, row_count_table, version_paths
+from podium.sources.sinks import new_version_path, path_exists, replace_table, row_count_table, version_paths, write_parquet
 
 RUN = "run"
 LEDGER_SCHEMA = StructType([*DELIVERY_SCHEMA.fields, StructField(RUN, StringType())])
@@ -126,16 +131,29 @@ def merge_model(
 
     contest = out.store("contest", prev.contest.unionByName(build_contest(new_purged)).distinct())
     added = _null_safe_anti(contest, prev.contest, ["discipline", "sport", "gender"])
-    new_facts = build_participation(new_purged, prev.contest, prev.rows.get("contest"))
-    fact = prev.participation.unionByName(new_facts)
+    delta = build_participation(new_purged, prev.contest, prev.rows.get("contest"))
     if not added.isEmpty():
-        fact = fact.unionByName(build_participation(purge_entries(staging), added, out.rows["contest"]))
-    out.store("participation", fact, FACT_PARTITIONS)
+        delta = delta.unionByName(build_participation(purge_entries(staging), added, out.rows["contest"]))
+    # Only the new fact rows are written, into a folder of their own; the
+    # version lists it with the stored parts, so no stored row is copied.
+    part = new_version_path(os.path.join(path, "fact_parts"))
+    written = Observation("delta")
+    write_parquet(delta.observe(written, F.count(F.lit(1)).alias("n")), part, FACT_PARTITIONS)
+    out.rows["participation"] = prev.rows["participation"] + int(written.get["n"])
+    out.store_side(FACT_PARTS, _fact_parts(spark, prev_version).unionByName(spark.createDataFrame([(part,)], FACT_PARTS_SCHEMA)))
     out.store_side(RUNS, runs)
     out.store_side(CODES, codes)
     out.commit()
 
 
+def _fact_parts(spark, version: str) -> DataFrame:
+    """The folders whose union is the fact table of ``version``."""
+    parts = os.path.join(version, FACT_PARTS)
+    if path_exists(spark, os.path.join(parts, "_SUCCESS")):
+        return spark.read.schema(FACT_PARTS_SCHEMA).parquet(parts)
+    return spark.createDataFrame([(os.path.join(version, "participation"),)], FACT_PARTS_SCHEMA)
+
+
 def _newest(spark, path: str) -> str | None:
     versions = version_paths(spark, path, marker=f"{COUNTS}/_SUCCESS")
     return versions[-1] if versions else None

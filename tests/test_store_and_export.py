@@ -107,6 +107,9 @@ def test_refresh_merges_to_the_same_model_as_a_full_import(spark, sf001, scratch
     merged = dict(refresh.refresh_model(raw, lines, codes, scratch).collect())
     merged_model = importing.load_model(spark, os.path.join(scratch, "model"))
     assert len(version_paths(spark, os.path.join(scratch, "model"), "_counts/_SUCCESS")) == 2
+    # The merged version lists the imported fact and one new part; nothing is copied.
+    parts = spark.read.parquet(os.path.join(merged_model.location, importing.FACT_PARTS)).collect()
+    assert len(parts) == 2
     staging = raw.unionByName(load_entry_lines(lines))
     full = importing.import_model(staging, codes, os.path.join(scratch, "full"), audit=False)
     for name in MODEL_TABLES:
