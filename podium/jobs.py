@@ -22,7 +22,7 @@ from podium.plans.importing import import_and_normalize as run_import
 from podium.plans.importing import COUNTS, import_model, load_model, store_lookup
 from podium.plans.model import Model
 from podium.plans.refresh import refresh_model
-from podium.session import input_tag, work_path
+from podium.session import canonical_path, input_tag, work_path
 from podium.sources.sinks import files_fingerprint, new_version_path, version_paths
 from podium.sources.delivered import entry_line_rejects as parse_rejects
 from podium.sources.delivered import store_entry_lines
@@ -54,7 +54,7 @@ def stored_model(spark: SparkSession, data_dir: str) -> Model:
     """The imported model of an input folder. It is imported once per session,
     and reused across sessions while the input files are unchanged: the
     model's folder is named for a digest of the input file listing."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    key = (spark.sparkContext.applicationId, canonical_path(data_dir))
     with _lock:
         if key not in _models:
             inputs = files_fingerprint(spark, table_path(data_dir, "entry_rows"), table_path(data_dir, "noc_codes"))

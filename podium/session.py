@@ -68,10 +68,15 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return os.path.join(ensure_shared_dir(spark), "podium", *parts)
 
 
+def canonical_path(path: str) -> str:
+    """A local path made absolute; a URI (``scheme://...``) as given."""
+    return path if "://" in path else os.path.abspath(path)
+
+
 def input_tag(data_dir: str) -> str:
     """A short stable name for an input folder, to keep outputs of different
     inputs apart in the shared folder."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return hashlib.sha1(canonical_path(data_dir).encode()).hexdigest()[:12]
 
 
 def run_together(tasks: list[Callable[[], T]]) -> list[T]:
