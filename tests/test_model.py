@@ -91,3 +91,26 @@ def test_normalize_invariants_on_sample(spark, sf0001):
     dropped = model.dropped_entries(model.purge_entries(raw), m.contest).count()
     assert fact > 0 and dropped > 0
     assert fact + dropped >= model.purge_entries(raw).count()
+
+
+def test_repartitioned_input_gives_the_same_model(spark, sf0001):
+    from podium.schema import MODEL_TABLES
+    from podium.sources.tables import read_entry_rows, read_noc_codes
+
+    raw, codes = read_entry_rows(spark, sf0001), read_noc_codes(spark, sf0001)
+    one = model.normalize(raw, codes)
+    other = model.normalize(raw.repartition(7, "name"), codes.repartition(3))
+    for name in MODEL_TABLES:
+        assert sorted(map(repr, one.table(name).collect())) == sorted(map(repr, other.table(name).collect())), name
+
+
+def test_entries_by_country_covers_every_matched_entry(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from podium.plans import medals
+    from podium.sources.tables import read_entry_rows, read_noc_codes
+
+    m = model.normalize(read_entry_rows(spark, sf0001), read_noc_codes(spark, sf0001))
+    total = medals.entries_by_country(m).agg(F.sum("n_entries")).collect()[0][0]
+    assert total == medals.with_country(m).count()
+    assert total >= m.participation.where(F.col("noc").isNotNull() & F.col("team").isNotNull()).count()
