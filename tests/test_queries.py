@@ -143,3 +143,19 @@ def test_sorted_weights_split_long_runs(spark, monkeypatch):
     m = _model(spark, *[{"id": i, "year": 1984, "weight": Decimal(w) if w else None} for i, w in enumerate(weights)])
     got = [r["weight"] for r in report.sorted_weights(m).collect()]
     assert got == [Decimal("60.00")] + [Decimal("70.00")] * 7 + [Decimal("80.00")]
+
+
+def test_country_summary_agrees_with_the_medal_tables(spark, sf001):
+    from podium.sources.tables import read_entry_rows, read_noc_codes
+
+    m = model.normalize(read_entry_rows(spark, sf001), read_noc_codes(spark, sf001))
+    summary = {r["country"]: r for r in medals.country_summary(m).collect()}
+    entries_ = dict(tuple(r) for r in medals.entries_by_country(m).collect())
+    golds = dict(tuple(r) for r in medals.golds_by_country(m).collect())
+    medal_counts = dict(tuple(r) for r in medals.medals_by_country(m).collect())
+    assert set(summary) == set(entries_)
+    for country, r in summary.items():
+        assert r["n_golds"] <= r["n_medals"] <= r["n_entries"]
+        assert r["n_entries"] == entries_[country]
+        assert r["n_golds"] == golds.get(country, 0)
+        assert r["n_medals"] == medal_counts.get(country, 0)

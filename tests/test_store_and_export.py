@@ -47,6 +47,8 @@ def test_import_audits_do_not_remove_rows(spark, scratch):
     rows = entries(spark, {"id": 1}, {"id": 1}, {"id": None})
     m = importing.import_model(rows, lookup(spark, ("AAA", "A", "")), scratch)
     assert m.rows["participation"] == 3
+    # One athlete row per distinct id, plus one for the NULL id.
+    assert m.rows["athlete"] == 2
     audit = spark.read.parquet(os.path.join(m.location, "_audit", "primary_keys")).collect()
     assert {r["table"] for r in audit} >= {"participation", "athlete"}
 
