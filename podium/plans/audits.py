@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators import audits as ops
+from podium.operators.rows import bounded_broadcast
 from podium.plans.model import MODEL_CTES_SQL, Model, missing_codes
 from podium.schema import ENTRY_TEXT_LIMITS, FOREIGN_KEYS, LOOKUP_TEXT_LIMITS, PRIMARY_KEYS, SEASONS, SEXES
 
@@ -21,16 +22,49 @@ def audit_lookup_codes(purged: DataFrame, lookup: DataFrame) -> DataFrame:
     return missing_codes(purged, lookup)
 
 
-def audit_primary_keys(model: Model) -> DataFrame:
-    """Repeated or NULL-holding key values of the five model tables:
-    table, key_value, n_rows, has_null."""
+def audit_primary_keys(model: Model, tables: tuple[str, ...] | None = None) -> DataFrame:
+    """Repeated or NULL-holding key values of the model tables (all five unless
+    ``tables`` names some): table, key_value, n_rows, has_null."""
     frames = [
         ops.audit_primary_key(model.table(name), keys).select(F.lit(name).alias("table"), "*")
         for name, keys in PRIMARY_KEYS.items()
+        if tables is None or name in tables
     ]
     return _union(frames)
 
 
+def merged_fact_key_audit(
+    previous: DataFrame, stored_fact: DataFrame, added: DataFrame, added_bound: int | None = None
+) -> DataFrame:
+    """Primary-key violations of the fact after ``added`` rows join the stored
+    fact, from the stored fact's violations (``previous``, rows of table
+    ``participation``) without aggregating the whole fact again.
+
+    Only keys of the added rows can change: their counts are the added rows
+    plus the stored rows with the same key, found by a broadcast semi-join of
+    the stored fact against the added keys. Every other violation stays as it
+    was.
+    """
+    keys = list(PRIMARY_KEYS["participation"])
+    added_counts = added.groupBy(*keys).agg(F.count(F.lit(1)).alias("_a"))
+    touched = bounded_broadcast(added_counts.select(*keys), added_bound)
+    match = reduce(lambda a, b: a & b, [stored_fact[k].eqNullSafe(touched[k]) for k in keys])
+    stored_counts = (
+        stored_fact.join(touched, match, "left_semi").groupBy(*keys).agg(F.count(F.lit(1)).alias("_s"))
+    )
+    both = reduce(lambda a, b: a & b, [added_counts[k].eqNullSafe(stored_counts[k]) for k in keys])
+    combined = added_counts.join(stored_counts, both, "left").select(
+        *[added_counts[k] for k in keys], (F.col("_a") + F.coalesce(F.col("_s"), F.lit(0))).alias("n_rows")
+    )
+    flagged = combined.withColumn("has_null", ops.any_null(keys))
+    changed = flagged.where((F.col("n_rows") > 1) | F.col("has_null")).select(
+        F.lit("participation").alias("table"), ops.key_json(keys).alias("key_value"), "n_rows", "has_null"
+    )
+    touched_values = added_counts.select(ops.key_json(keys).alias("key_value"))
+    kept = previous.where(F.col("table") == "participation").join(touched_values, "key_value", "left_anti")
+    return kept.select("table", "key_value", "n_rows", "has_null").unionByName(changed)
+
+
 def audit_foreign_keys(model: Model) -> DataFrame:
     """Entries whose athlete, contest, edition or team is missing from its
     dimension: link, key_value, n_rows."""

@@ -13,6 +13,7 @@ same tables.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -46,6 +47,10 @@ COUNTS = "_counts"
 COUNTS_SCHEMA = "table string, n_rows bigint"
 
 
+# Where a version keeps the violations its audits found.
+PRIMARY_KEY_AUDIT = "_audit/primary_keys"
+FOREIGN_KEY_AUDIT = "_audit/foreign_keys"
+
 # In a version built by merging, the fact table is not copied: this side
 # table lists the Parquet folders (partitioned by edition) whose union is the
 # fact: the fact of the import it started from and one folder per merge.
@@ -138,13 +143,16 @@ class VersionWriter:
         write_parquet(df, self.location(name))
         return self.spark.read.schema(df.schema).parquet(self.location(name))
 
-    def commit(self, audit: bool = True) -> Model:
+    def commit(self, audit: bool = True, primary_keys: Callable[[Model], DataFrame] | None = None) -> Model:
+        """Audit the stored tables (``primary_keys`` may supply the key audit)
+        and write the row counts, which completes the version."""
         stored = read_version(self.spark, self.version, self.rows)
         if audit:
+            key_audit = (primary_keys or audits.audit_primary_keys)(stored)
             run_together(
                 [
-                    lambda: write_parquet(audits.audit_primary_keys(stored), self.location("_audit/primary_keys")),
-                    lambda: write_parquet(audits.audit_foreign_keys(stored), self.location("_audit/foreign_keys")),
+                    lambda: write_parquet(key_audit, self.location(PRIMARY_KEY_AUDIT)),
+                    lambda: write_parquet(audits.audit_foreign_keys(stored), self.location(FOREIGN_KEY_AUDIT)),
                 ]
             )
         counts = row_count_table(self.spark, [(name, self.rows[name]) for name in MODEL_TABLES])

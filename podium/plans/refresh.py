@@ -23,7 +23,9 @@ the runs not yet covered into the newest model instead of rebuilding it:
 
 Only the new rows are aggregated; the stored staging rows are read once, by a
 broadcast join against the labels of new contests, and only when there are
-new contests. The first run, with no model yet, imports everything.
+new contests. The fact's key audit is merged from the stored audit: only keys
+of added rows are recounted. The first run, with no model yet, imports
+everything.
 """
 
 from __future__ import annotations
@@ -37,6 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from podium.operators.rows import first_row_per_key
+from podium.plans.audits import audit_primary_keys, merged_fact_key_audit
 from podium.plans.importing import (
     ATHLETE_FIRST,
     ATHLETE_FIRST_SCHEMA,
@@ -44,6 +47,7 @@ from podium.plans.importing import (
     FACT_PARTITIONS,
     FACT_PARTS,
     FACT_PARTS_SCHEMA,
+    PRIMARY_KEY_AUDIT,
     VersionWriter,
     import_model,
     model_counts_sql,
@@ -51,6 +55,7 @@ from podium.plans.importing import (
 )
 from podium.plans.model import (
     ATHLETE_ORDER,
+    Model,
     build_contest,
     build_participation,
     build_team,
@@ -58,7 +63,7 @@ from podium.plans.model import (
     model_ctes_sql,
     purge_entries,
 )
-from podium.schema import ATHLETE_SCHEMA, DELIVERY_SCHEMA, ENTRY_COLUMNS, LOOKUP_SCHEMA, MODEL_TABLES
+from podium.schema import ATHLETE_SCHEMA, DELIVERY_SCHEMA, ENTRY_COLUMNS, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
 from podium.sources.delivered import LOAD_ENTRY_LINES_SQL, parse_data_lines
 from podium.sources.sinks import new_version_path, path_exists, replace_table, row_count_table, version_paths, write_parquet
 
@@ -143,7 +148,16 @@ def merge_model(
     out.store_side(FACT_PARTS, _fact_parts(spark, prev_version).unionByName(spark.createDataFrame([(part,)], FACT_PARTS_SCHEMA)))
     out.store_side(RUNS, runs)
     out.store_side(CODES, codes)
-    out.commit()
+    previous_keys = spark.read.parquet(os.path.join(prev_version, PRIMARY_KEY_AUDIT))
+    added_rows = int(written.get["n"])
+
+    def key_audit(merged: Model) -> DataFrame:
+        dims = audit_primary_keys(merged, tables=("team", "edition", "athlete", "contest"))
+        added = spark.read.schema(MODEL_SCHEMAS["participation"]).parquet(part)
+        fact = merged_fact_key_audit(previous_keys, prev.participation, added, added_rows)
+        return dims.unionByName(fact)
+
+    out.commit(primary_keys=key_audit)
 
 
 def _fact_parts(spark, version: str) -> DataFrame:

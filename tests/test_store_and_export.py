@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+
+import pytest
 from decimal import Decimal
 
-from podium.plans import exports, importing, model, refresh
+from podium.plans import audits, exports, importing, model, refresh
 from podium.schema import LINE_SCHEMA, MODEL_TABLES
 from podium.sources.delivered import load_entry_lines
 from podium.sources.sinks import export_query_csv, read_csv_export, version_paths
@@ -100,9 +102,13 @@ def test_incomplete_model_version_is_not_read(spark, scratch):
     assert again.rows == done.rows
 
 
-def test_refresh_merges_to_the_same_model_as_a_full_import(spark, sf001, scratch):
-    raw, codes = read_entry_rows(spark, sf001), read_noc_codes(spark, sf001)
-    lines = read_entry_lines(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refresh_merges_to_the_same_model_as_a_full_import(spark, data_root, folder, scratch):
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    raw, codes = read_entry_rows(spark, path), read_noc_codes(spark, path)
+    lines = read_entry_lines(spark, path)
     files = sorted(r["file"] for r in lines.select("file").distinct().collect())
     early = lines.where(lines["file"].isin(files[: len(files) // 2]))
     refresh.refresh_model(raw, early, codes, scratch)
@@ -117,3 +123,7 @@ def test_refresh_merges_to_the_same_model_as_a_full_import(spark, sf001, scratch
     for name in MODEL_TABLES:
         assert merged[name] == full.rows[name], name
         assert _rows(merged_model.table(name)) == _rows(full.table(name)), name
+    # The key audit merged from the stored one equals a full audit.
+    merged_keys = spark.read.parquet(os.path.join(merged_model.location, "_audit", "primary_keys"))
+    assert _rows(merged_keys) == _rows(audits.audit_primary_keys(full))
+    assert merged_keys.where("table = 'participation'").count() > 0
