@@ -77,6 +77,27 @@ def audit_foreign_keys(model: Model) -> DataFrame:
     return _union(frames)
 
 
+def merged_foreign_key_audit(previous: DataFrame, model: Model, added: DataFrame) -> DataFrame:
+    """Orphan keys of the fact after ``added`` rows join it, from the stored
+    fact's orphans (``previous``) without reading the whole fact again.
+
+    Dimensions only gain rows, so a stored orphan stays one unless its key now
+    has a parent row, and new orphans can only come from the added rows; the
+    two are summed per key.
+    """
+    frames = []
+    for link, parent, keys in FOREIGN_KEYS:
+        parent_keys = model.table(parent).select(ops.key_json(keys).alias("key_value")).distinct()
+        still = previous.where(F.col("link") == link).join(
+            bounded_broadcast(parent_keys, model.rows.get(parent)), "key_value", "left_anti"
+        )
+        fresh = ops.audit_foreign_key(added, model.table(parent), keys, model.rows.get(parent))
+        both = still.select("key_value", "n_rows").unionByName(fresh)
+        summed = both.groupBy("key_value").agg(F.sum("n_rows").cast("bigint").alias("n_rows"))
+        frames.append(summed.select(F.lit(link).alias("link"), "key_value", "n_rows"))
+    return _union(frames)
+
+
 def audit_domains(model: Model) -> DataFrame:
     """Seasons outside Summer/Winter and sexes outside M/F:
     table, column, value, n_rows."""

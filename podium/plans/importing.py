@@ -143,16 +143,23 @@ class VersionWriter:
         write_parquet(df, self.location(name))
         return self.spark.read.schema(df.schema).parquet(self.location(name))
 
-    def commit(self, audit: bool = True, primary_keys: Callable[[Model], DataFrame] | None = None) -> Model:
-        """Audit the stored tables (``primary_keys`` may supply the key audit)
-        and write the row counts, which completes the version."""
+    def commit(
+        self,
+        audit: bool = True,
+        primary_keys: Callable[[Model], DataFrame] | None = None,
+        foreign_keys: Callable[[Model], DataFrame] | None = None,
+    ) -> Model:
+        """Audit the stored tables (``primary_keys`` and ``foreign_keys`` may
+        supply the audits) and write the row counts, which completes the
+        version."""
         stored = read_version(self.spark, self.version, self.rows)
         if audit:
             key_audit = (primary_keys or audits.audit_primary_keys)(stored)
+            link_audit = (foreign_keys or audits.audit_foreign_keys)(stored)
             run_together(
                 [
                     lambda: write_parquet(key_audit, self.location(PRIMARY_KEY_AUDIT)),
-                    lambda: write_parquet(audits.audit_foreign_keys(stored), self.location(FOREIGN_KEY_AUDIT)),
+                    lambda: write_parquet(link_audit, self.location(FOREIGN_KEY_AUDIT)),
                 ]
             )
         counts = row_count_table(self.spark, [(name, self.rows[name]) for name in MODEL_TABLES])

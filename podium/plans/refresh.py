@@ -23,8 +23,9 @@ the runs not yet covered into the newest model instead of rebuilding it:
 
 Only the new rows are aggregated; the stored staging rows are read once, by a
 broadcast join against the labels of new contests, and only when there are
-new contests. The fact's key audit is merged from the stored audit: only keys
-of added rows are recounted. The first run, with no model yet, imports
+new contests. The fact's audits are merged from the stored ones: only keys of
+added rows are recounted, and stored orphans are checked against the merged
+dimensions. The first run, with no model yet, imports
 everything.
 """
 
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from podium.operators.rows import first_row_per_key
-from podium.plans.audits import audit_primary_keys, merged_fact_key_audit
+from podium.plans.audits import audit_primary_keys, merged_fact_key_audit, merged_foreign_key_audit
 from podium.plans.importing import (
     ATHLETE_FIRST,
     ATHLETE_FIRST_SCHEMA,
@@ -47,6 +48,7 @@ from podium.plans.importing import (
     FACT_PARTITIONS,
     FACT_PARTS,
     FACT_PARTS_SCHEMA,
+    FOREIGN_KEY_AUDIT,
     PRIMARY_KEY_AUDIT,
     VersionWriter,
     import_model,
@@ -149,15 +151,19 @@ def merge_model(
     out.store_side(RUNS, runs)
     out.store_side(CODES, codes)
     previous_keys = spark.read.parquet(os.path.join(prev_version, PRIMARY_KEY_AUDIT))
+    previous_links = spark.read.parquet(os.path.join(prev_version, FOREIGN_KEY_AUDIT))
     added_rows = int(written.get["n"])
+    added_fact = spark.read.schema(MODEL_SCHEMAS["participation"]).parquet(part)
 
     def key_audit(merged: Model) -> DataFrame:
         dims = audit_primary_keys(merged, tables=("team", "edition", "athlete", "contest"))
-        added = spark.read.schema(MODEL_SCHEMAS["participation"]).parquet(part)
-        fact = merged_fact_key_audit(previous_keys, prev.participation, added, added_rows)
+        fact = merged_fact_key_audit(previous_keys, prev.participation, added_fact, added_rows)
         return dims.unionByName(fact)
 
-    out.commit(primary_keys=key_audit)
+    def link_audit(merged: Model) -> DataFrame:
+        return merged_foreign_key_audit(previous_links, merged, added_fact)
+
+    out.commit(primary_keys=key_audit, foreign_keys=link_audit)
 
 
 def _fact_parts(spark, version: str) -> DataFrame:

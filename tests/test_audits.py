@@ -53,3 +53,29 @@ def test_model_audits_on_planted_rows(spark):
     lengths = {r["column"]: r["n_over"] for r in audits.audit_column_limits(rows, lookup(spark, ("AAAA", None, ""))).collect()}
     assert lengths["noc"] == 1 and lengths["name"] == 0
     assert audits.audit_lookup_codes(rows.where(F.col("id") == 2), lookup(spark, ("BBB", "B", ""))).collect()[0]["noc"] == "AAA"
+
+
+def test_merged_foreign_key_audit_updates_stored_orphans(spark):
+    rows = entries(spark, {"id": 1}, {"id": 2})
+    m = model.normalize(rows, lookup(spark, ("AAA", "A", "")))
+    # Stored orphans: athlete 2 (now has a row) and athlete 5 (still missing).
+    previous = spark.createDataFrame(
+        [("athlete", "[2]", 3), ("athlete", "[5]", 1)], "link string, key_value string, n_rows bigint"
+    )
+    base = m.participation.where(F.col("athlete_id") == 1)
+    added = base.withColumn("athlete_id", F.lit(5).cast("bigint")).unionByName(
+        base.withColumn("athlete_id", F.lit(7).cast("bigint"))
+    ).unionByName(base.withColumn("athlete_id", F.lit(7).cast("bigint")))
+    got = sorted(tuple(r) for r in audits.merged_foreign_key_audit(previous, m, added).collect())
+    assert got == [("athlete", "[5]", 2), ("athlete", "[7]", 2)]
+
+
+def test_merged_key_audit_recounts_touched_keys(spark):
+    rows = entries(spark, {"id": 1}, {"id": 2}, {"id": 2})
+    m = model.normalize(rows, lookup(spark, ("AAA", "A", "")))
+    previous = audits.audit_primary_keys(m)
+    added = m.participation.where(F.col("athlete_id") == 1)
+    got = sorted(map(tuple, audits.merged_fact_key_audit(previous, m.participation, added).collect()))
+    grown = model.Model(**{**m.tables(), "participation": m.participation.unionByName(added)})
+    want = sorted(map(tuple, audits.audit_primary_keys(grown, ("participation",)).collect()))
+    assert got == want and len(got) == 2

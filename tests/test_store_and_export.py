@@ -127,3 +127,5 @@ def test_refresh_merges_to_the_same_model_as_a_full_import(spark, data_root, fol
     merged_keys = spark.read.parquet(os.path.join(merged_model.location, "_audit", "primary_keys"))
     assert _rows(merged_keys) == _rows(audits.audit_primary_keys(full))
     assert merged_keys.where("table = 'participation'").count() > 0
+    merged_links = spark.read.parquet(os.path.join(merged_model.location, "_audit", "foreign_keys"))
+    assert _rows(merged_links) == _rows(audits.audit_foreign_keys(full))
