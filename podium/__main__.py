@@ -10,19 +10,23 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from podium import jobs
 from podium.session import local_session
 from podium.sources.sinks import export_query_csv
 
 
 def job_names() -> list[str]:
-    """Every runnable job: functions of ``podium.jobs`` taking (spark, data_dir)."""
+    """Every runnable job: functions of ``podium.jobs`` taking (spark, data_dir)
+    and returning a DataFrame."""
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_")
         and fn.__module__ == jobs.__name__
         and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        and inspect.signature(fn).return_annotation in ("DataFrame", DataFrame)
     )
 
 
