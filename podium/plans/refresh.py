@@ -66,6 +66,7 @@ from podium.plans.model import (
     purge_entries,
 )
 from podium.schema import ATHLETE_SCHEMA, DELIVERY_SCHEMA, ENTRY_COLUMNS, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
+from podium.session import run_together
 from podium.sources.delivered import LOAD_ENTRY_LINES_SQL, parse_data_lines
 from podium.sources.sinks import new_version_path, path_exists, replace_table, row_count_table, version_paths, write_parquet
 
@@ -123,20 +124,27 @@ def merge_model(
         "noc", F.lit(None).cast("string").alias("region"), F.lit(None).cast("string").alias("notes")
     )
     lookup = out.store_side("lookup", prev_lookup.unionByName(added_codes))
-    out.store("team", prev.team.unionByName(build_team(new_purged, lookup)).distinct())
     editions = prev.edition.unionByName(new_purged.select("year", "season", "city"))
-    out.store("edition", editions.groupBy("year", "season").agg(F.min("city").alias("city")))
-
     candidates = prev_first.withColumnRenamed("athlete_id", "id").unionByName(
         new_purged.select("id", *ATHLETE_FIRST_SCHEMA.fieldNames()[1:])
     )
-    first = first_row_per_key(candidates, ["id"], ATHLETE_ORDER, ATHLETE_ORDER).select(
-        F.col("id").alias("athlete_id"), *ATHLETE_FIRST_SCHEMA.fieldNames()[1:]
-    )
-    first = out.store_side(ATHLETE_FIRST, first)
-    out.store("athlete", first.select(*ATHLETE_SCHEMA.fieldNames()))
 
-    contest = out.store("contest", prev.contest.unionByName(build_contest(new_purged)).distinct())
+    def athlete() -> DataFrame:
+        first = first_row_per_key(candidates, ["id"], ATHLETE_ORDER, ATHLETE_ORDER).select(
+            F.col("id").alias("athlete_id"), *ATHLETE_FIRST_SCHEMA.fieldNames()[1:]
+        )
+        stored_first = out.store_side(ATHLETE_FIRST, first)
+        return out.store("athlete", stored_first.select(*ATHLETE_SCHEMA.fieldNames()))
+
+    # The four dimension merges are independent: their jobs are submitted together.
+    _, _, _, contest = run_together(
+        [
+            lambda: out.store("team", prev.team.unionByName(build_team(new_purged, lookup)).distinct()),
+            lambda: out.store("edition", editions.groupBy("year", "season").agg(F.min("city").alias("city"))),
+            athlete,
+            lambda: out.store("contest", prev.contest.unionByName(build_contest(new_purged)).distinct()),
+        ]
+    )
     added = _null_safe_anti(contest, prev.contest, ["discipline", "sport", "gender"])
     delta = build_participation(new_purged, prev.contest, prev.rows.get("contest"))
     if not added.isEmpty():
@@ -183,7 +191,7 @@ def _mergeable(version: str, lookup: DataFrame) -> bool:
     """Whether new rows can be merged into ``version``: it keeps the side tables
     a merge needs and was built with the same code lookup."""
     spark = lookup.sparkSession
-    for side in (RUNS, ATHLETE_FIRST, CODES):
+    for side in (RUNS, ATHLETE_FIRST, CODES, PRIMARY_KEY_AUDIT, FOREIGN_KEY_AUDIT):
         if not path_exists(spark, os.path.join(version, side, "_SUCCESS")):
             return False
     stored = spark.read.schema(LOOKUP_SCHEMA).parquet(os.path.join(version, CODES))
