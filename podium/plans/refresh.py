@@ -61,6 +61,7 @@ from podium.plans.model import (
     build_contest,
     build_participation,
     build_team,
+    contest_labels,
     missing_codes,
     model_ctes_sql,
     purge_entries,
@@ -77,6 +78,8 @@ RUNS_SCHEMA = StructType([StructField(RUN, StringType())])
 # The code lookup as given to the run that wrote a version; a different lookup
 # changes countries of stored teams, so it calls for a full import.
 CODES = "_codes"
+# Up to this many new contests, their labels filter the scan of stored rows.
+LABEL_FILTER_LIMIT = 10_000
 
 
 def _ensure_table(df: DataFrame, path: str) -> None:
@@ -147,8 +150,15 @@ def merge_model(
     )
     added = _null_safe_anti(contest, prev.contest, ["discipline", "sport", "gender"])
     delta = build_participation(new_purged, prev.contest, prev.rows.get("contest"))
-    if not added.isEmpty():
-        delta = delta.unionByName(build_participation(purge_entries(staging), added, out.rows["contest"]))
+    n_added = added.count()
+    if n_added:
+        stored_rows = purge_entries(staging)
+        if n_added <= LABEL_FILTER_LIMIT:
+            # A short list of new labels goes into the scan as a filter, so
+            # Parquet skips row groups whose events cannot match.
+            labels = [r["label"] for r in contest_labels(added).select("label").distinct().collect()]
+            stored_rows = stored_rows.where(F.col("event").isin(labels))
+        delta = delta.unionByName(build_participation(stored_rows, added, n_added))
     # Only the new fact rows are written, into a folder of their own; the
     # version lists it with the stored parts, so no stored row is copied.
     part = new_version_path(os.path.join(path, "fact_parts"))

@@ -129,3 +129,20 @@ def test_refresh_merges_to_the_same_model_as_a_full_import(spark, data_root, fol
     assert merged_keys.where("table = 'participation'").count() > 0
     merged_links = spark.read.parquet(os.path.join(merged_model.location, "_audit", "foreign_keys"))
     assert _rows(merged_links) == _rows(audits.audit_foreign_keys(full))
+
+
+def test_refresh_matches_stored_rows_to_new_contests(spark, scratch):
+    # Made-up rows: the stored row's label also fits the contest a new line brings.
+    header = "id,name,sex,age,height,weight,team,noc,games,year,season,city,sport,event,medal"
+    line = '2,"N","M",20,170,60.0,"T","AAA","2000 Summer",2000,"Summer","C","Polo","Polo Men\'s",NA'
+    now = dt.datetime(2020, 1, 1)
+    base = entries(spark, {"id": 1, "sport": "Polo", "event": "Polo Men's Polo"})
+    codes = lookup(spark, ("AAA", "A", ""))
+    nothing = spark.createDataFrame([(1, "a.csv", 1, now, header)], LINE_SCHEMA)
+    first = dict(refresh.refresh_model(base, nothing, codes, scratch).collect())
+    assert first["participation"] == 1
+    lines = spark.createDataFrame([(1, "a.csv", 1, now, header), (2, "a.csv", 2, now, line)], LINE_SCHEMA)
+    merged = dict(refresh.refresh_model(base, lines, codes, scratch).collect())
+    assert (merged["contest"], merged["participation"]) == (2, 2)
+    fact = importing.load_model(spark, os.path.join(scratch, "model")).participation
+    assert sorted((r["athlete_id"], r["discipline"]) for r in fact.collect()) == [(1, ""), (1, "Polo")]
