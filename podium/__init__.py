@@ -1,0 +1,4 @@
+"""Analytics over multi-sport competition records on PySpark.
+
+See ``podium.jobs`` for runnable jobs and ``podium.plans`` for the plan functions.
+"""

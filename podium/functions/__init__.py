@@ -1,0 +1 @@
+"""Column expressions and SQL functions: label rules, CSV field decoding, exact arithmetic."""

@@ -1,0 +1 @@
+"""Generic DataFrame operators: row selection, bounded broadcast, audits, profiling."""

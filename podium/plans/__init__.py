@@ -1,0 +1 @@
+"""Domain plans: import, refresh, audits, medals, cohorts, reports, trends, exports."""

@@ -1,0 +1 @@
+"""Readers and writers: stored tables, delivered CSV lines and files, versioned sinks."""

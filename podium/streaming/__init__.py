@@ -1,0 +1 @@
+"""Structured Streaming loaders for landed delivery files."""
