@@ -49,3 +49,16 @@ def test_small_dimensions_are_broadcast(spark, sf0001):
     m = jobs.stored_model(spark, sf0001)
     assert "BroadcastHashJoin" in _plan(jobs.entries_by_country(spark, sf0001))
     assert m.rows["team"] > 0
+
+
+def test_fact_build_broadcasts_contest_labels(spark, sf0001):
+    from podium.plans.model import build_participation, purge_entries
+
+    m = jobs.stored_model(spark, sf0001)
+    plan = _plan(build_participation(purge_entries(read_entry_rows(spark, sf0001)), m.contest, m.rows["contest"]))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_athlete_choice_aggregates_before_the_shuffle(spark, sf0001):
+    plan = _plan(model.build_athlete(read_entry_rows(spark, sf0001)))
+    assert "partial_min" in plan and "Window" not in plan
