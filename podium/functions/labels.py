@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 MEN_TOKEN = "Men's"
 WOMEN_TOKEN = "Women's"
 MIXED_TOKEN = "Mixed"
-GENDER_OF_TOKEN = {MEN_TOKEN: "Men", WOMEN_TOKEN: "Women", MIXED_TOKEN: "Mixed"}
-TOKEN_OF_GENDER = {v: k for k, v in GENDER_OF_TOKEN.items()}
 
 # Longest discipline kept, in characters.
 DISCIPLINE_WIDTH = 150

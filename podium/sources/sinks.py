@@ -16,7 +16,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # CSV layout of exports: header row, comma separator, double quotes doubled
@@ -148,23 +147,23 @@ def export_query_csv(df: DataFrame, path: str) -> str:
     return target
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back the newest CSV export written by :func:`export_query_csv`."""
+def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read one CSV export folder (a version written by :func:`export_query_csv`)."""
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("nullValue", _READ_NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")
-        .csv(latest_version(spark, path))
+        .csv(folder)
     )
 
 
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back the newest CSV export written by :func:`export_query_csv`."""
+    return read_csv_folder(spark, latest_version(spark, path), schema)
+
+
 def row_count_table(spark: SparkSession, counts: Sequence[tuple[str, int]], name: str = "table") -> DataFrame:
     """A small (name, n_rows) result from counts already known to the caller."""
     return spark.createDataFrame(list(counts), f"{name} string, n_rows bigint")
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    """One-row count of a DataFrame, as a DataFrame."""
-    return df.agg(F.count(F.lit(1)).alias("n_rows"))
