@@ -166,7 +166,10 @@ class PieceEncoder:
             )
 
 
-encoder = lru_cache(maxsize=2)(PieceEncoder)
+@lru_cache(maxsize=2)
+def encoder(model_path: str) -> PieceEncoder:
+    """The encoder of a model file, kept for the tasks that follow in this process."""
+    return PieceEncoder(model_path)
 
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:

@@ -133,4 +133,6 @@ def judge(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, rules: tuple[Rul
 def keep_good(docs: DataFrame, base: tuple[Rule, ...] = BASE_RULES, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with their own columns only."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
-    return measured(docs.select("text", row)).filter(verdict(base) & verdict(rules)).select("_row.*")
+    judged = measured(docs.select("text", row)).select("_row", (verdict(base) & verdict(rules)).alias("_kept"))
+    # Row numbers keep the optimizer from writing out every measure again inside the filter.
+    return judged.withColumn("_at", F.monotonically_increasing_id()).filter("_kept and _at >= 0").select("_row.*")
