@@ -13,9 +13,9 @@ earlier: in a document with a smaller ``doc_id``, or before it in the same one.
    they fill several shards, binary search in the strings of the earlier
    shards finds the repeats.
 
-An anchor with many different surroundings is split into its single strings,
-and repeats are settled within a task before anything is sent, so no frequent
-passage gathers in one task.
+An anchor with very many different surroundings is split into its single
+strings, which meet by 128-bit hashes instead, and repeats are settled within a
+task before anything is sent. So no frequent passage gathers in one task.
 
 Defined results: null texts count as empty. Repeated rows are one document
 and each of them gets its result; different texts under one ``doc_id`` all
@@ -31,13 +31,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.batches import slices
-from podium.llm.suffixes import MIX, anchors, hashes, shares_prefix, suffix_array
+from podium.llm.suffixes import MIX, anchored, hashes, shares_prefix, suffix_array
 from podium.llm.tables import stored
 
 LENGTH = 100
@@ -49,7 +48,7 @@ HELD_STRINGS = 400_000
 # Starts in a run: its first and last string must cover it.
 RUN_STARTS = 64
 # Different surroundings of one anchor beyond which its strings travel one by one.
-MANY = 64
+MANY = 10_000
 REPEATED, UNSURE, CROWDED = 0, 1, 2
 
 
@@ -155,7 +154,7 @@ def named_runs(shard: Shard, repeated: np.ndarray, length: int) -> Runs:
     """The runs that hold a start not yet known to be a repeat, with anchor and content."""
     if len(shard.text) < length:
         return Runs.joined([])
-    anchor, whole = anchors(shard.text, length), hashes(shard.text, length)
+    anchor, whole = anchored(shard.text, length)
     a, b = shard.runs(shard.full, np.append(anchor, np.zeros(length - 1, np.uint64)), RUN_STARTS)
     new = np.append(0, np.cumsum(~repeated))
     kept = new[b + 1] > new[a]
@@ -284,19 +283,23 @@ def packed(docs: DataFrame) -> DataFrame:
 
 
 def fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """The bytes of open runs by ``route``: the anchor, or for crowded anchors the string itself."""
+    """The bytes of open runs by ``route``, their anchor.
+
+    Strings at crowded anchors have no bytes: ``route`` and ``mark`` are two
+    hashes of the string. Rows without ``route`` are repeats already.
+    """
     wanted = runs.filter(f"kind <> {REPEATED}").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "kind")).alias("runs"))
     texts = packed(docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text"))
 
     def send(out: list[tuple]) -> Iterator[pa.RecordBatch]:
-        types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
         for at in range(0, len(out), 10_000):
             columns = [pa.array(c, t) for c, t in zip(zip(*out[at : at + 10_000]), types)]
-            yield pa.RecordBatch.from_arrays(columns, ["route", "doc_id", "start", "n", "raw"])
+            yield pa.RecordBatch.from_arrays(columns, ["route", "mark", "doc_id", "start", "n", "raw"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
-        seen: dict[int, tuple[int, int]] = {}
+        seen: dict[tuple[int, int], tuple[int, int]] = {}
         for batch in batches:
             out = []
             for doc, text, runs in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")]):
@@ -305,21 +308,23 @@ def fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                     a, n = r["start"], r["n"]
                     piece = raw[a : a + n + length - 1]
                     if r["kind"] == UNSURE:
-                        out.append((r["anchor"], doc, a, n, piece))
+                        out.append((r["anchor"], None, doc, a, n, piece))
                         continue
-                    for k, h in enumerate(hashes(np.frombuffer(piece, np.uint8), length).view(np.int64).tolist()):
+                    half, whole = hashes(np.frombuffer(piece, np.uint8), length // 2, length)
+                    marks = half[: len(whole)] * MIX[0] ^ half[length - length // 2 :]
+                    for k, h in enumerate(zip(whole.view(np.int64).tolist(), marks.view(np.int64).tolist())):
                         # The first string of a kind in this task speaks for all; a later, smaller one takes its place.
                         first = seen.get(h)
                         if first is None or (doc, a + k) < first:
                             seen[h] = doc, a + k
-                            out.append((h, doc, a + k, 1, piece[k : k + length]))
+                            out.append((*h, doc, a + k, 1, None))
                         elif first != (doc, a + k):
-                            out.append((h, doc, a + k, 1, None))
+                            out.append((None, None, doc, a + k, 1, None))
             if len(seen) > HELD_STRINGS:
                 seen.clear()
             yield from send(out)
 
-    return texts.join(wanted, "doc_id").mapInArrow(run, "route bigint, doc_id bigint, start bigint, n int, raw binary")
+    return texts.join(wanted, "doc_id").mapInArrow(run, "route bigint, mark bigint, doc_id bigint, start bigint, n int, raw binary")
 
 
 def resolved(pieces: DataFrame, length: int) -> DataFrame:
@@ -336,7 +341,7 @@ def resolved(pieces: DataFrame, length: int) -> DataFrame:
             nonlocal before, route
             shard = Shard.of([p[1:] for p in parts])
             marks = shard.repeated(length)
-            keys = np.append(hashes(shard.text, length), np.zeros(length - 1, np.uint64))
+            keys = np.append(*hashes(shard.text, length), np.zeros(length - 1, np.uint64))
             if parts[0][0] == route and len(before):
                 # Pieces arrive in corpus order within a route, so what was seen before is earlier.
                 found = np.minimum(np.searchsorted(before, keys), len(before) - 1)
@@ -349,9 +354,6 @@ def resolved(pieces: DataFrame, length: int) -> DataFrame:
 
         held, size = [], 0
         for batch in batches:
-            known = batch.filter(pc.is_null(batch.column("raw")))
-            yield known.select(["doc_id", "start", "n"])
-            batch = batch.filter(pc.is_valid(batch.column("raw")))
             for piece in zip(*[batch.column(c).to_pylist() for c in ("route", "doc_id", "start", "n", "raw")]):
                 if held and piece[:3] == held[-1][:3]:
                     continue
@@ -363,14 +365,22 @@ def resolved(pieces: DataFrame, length: int) -> DataFrame:
         if held:
             yield from finish(held, held[-1][0])
 
-    return pieces.repartition("route").sortWithinPartitions("route", "doc_id", "start").mapInArrow(run, "doc_id bigint, start bigint, n int")
+    whole = pieces.filter("raw is not null").repartition("route").sortWithinPartitions("route", "doc_id", "start")
+    single = pieces.filter("raw is null and route is not null")
+    first = single.groupBy("route", "mark").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count(F.lit(1)).alias("strings")).filter("strings > 1")
+    later = single.join(first, ["route", "mark"]).filter(F.struct("doc_id", "start") > F.col("first"))
+    columns = ["doc_id", "start", "n"]
+    return (
+        whole.mapInArrow(run, "doc_id bigint, start bigint, n int")
+        .unionByName(later.select(columns)).unionByName(pieces.filter("raw is null and route is null").select(columns))
+    )
 
 
 def repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id``, ``start`` and ``n``: every start of a string that also starts earlier, in runs."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = stored(compared(scan(docs, length, buckets)), "runs")
-    found = resolved(fetched(docs, runs, length), length)
+    found = resolved(stored(fetched(docs, runs, length), "pieces"), length)
     return runs.filter(f"kind = {REPEATED}").select("doc_id", "start", "n").unionByName(found)
 
 

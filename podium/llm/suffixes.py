@@ -17,10 +17,10 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """
     n = len(text)
     bits = max(1, n.bit_length())
-    different, codes = np.unique(text, return_inverse=True)
-    width = int(len(different)).bit_length()
-    known = max(1, min(depth, (64 - bits) // width))
-    codes = np.append(codes.astype(np.uint64) + np.uint64(1), np.zeros(known, np.uint64))
+    codes = np.cumsum(np.bincount(text, minlength=256) > 0)
+    width = int(codes[-1]).bit_length()
+    known = max(1, min(depth, (64 - bits) // max(1, width)))
+    codes = np.append(codes.astype(np.uint64)[text], np.zeros(known, np.uint64))
     key = np.zeros(n, np.uint64)
     for k in range(known):
         key = key << np.uint64(width) | codes[k : k + n]
@@ -29,7 +29,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     order = (key & low).astype(np.int64)
     fresh = np.append(True, np.diff(key >> np.uint64(bits)) != 0)[:n]
     starts = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    rank = np.zeros(n + 1, np.int64)
+    rank = np.zeros(n + 1, np.int32 if n < 1 << 31 else np.int64)
     rank[order] = starts + 1
     left = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
     while known < depth and len(left):
@@ -40,7 +40,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
             at, pair = (key & low).astype(np.int64), key >> np.uint64(bits)
         else:
             by = np.lexsort((after, group))
-            at, pair = at[by], group[by] * (n + 2) + after[by]
+            at, pair = at[by], group[by].astype(np.int64) * (n + 2) + after[by]
         order[left] = at
         fresh = np.append(True, pair[1:] != pair[:-1])
         rank[at] = np.maximum.accumulate(np.where(fresh, left, 0)) + 1
@@ -58,47 +58,47 @@ def shares_prefix(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     before it, and only the others are compared in full.
     """
     n = len(text)
-    before, after = np.full((2, n), -1)
-    before[order[1:]], after[order[:-1]] = order[:-1], order[1:]
     padded = np.append(text, np.zeros(8, np.uint8))
     words = np.ndarray((n + 1,), "<u8", padded.tobytes(), strides=(1,))
 
-    def common(at: np.ndarray, other: np.ndarray, most: int) -> np.ndarray:
-        """Length of the common prefix with the ``other`` suffixes, up to ``most`` or a little more."""
+    def common(at: np.ndarray, most: int) -> np.ndarray:
+        """Prefix that the suffixes ``at`` and just before these in the order share, up to ``most`` or a little more."""
+        one, other = order[at], order[at - 1]
         found = np.zeros(len(at), np.int64)
-        live = np.flatnonzero(other >= 0)
+        live = np.flatnonzero(at > 0)
         while len(live):
-            a, b = at[live] + found[live], other[live] + found[live]
-            inside = np.maximum(a, b) <= n
-            unlike = np.where(inside, words[np.minimum(a, n)] ^ words[np.minimum(b, n)], 1)
+            a, b = one[live] + found[live], other[live] + found[live]
+            room = n - np.maximum(a, b)
+            unlike = words[np.minimum(a, n)] ^ words[np.minimum(b, n)]
             same = np.where(unlike == 0, 8, np.bitwise_count((unlike & -unlike) - np.uint64(1)) // 8).astype(np.int64)
-            found[live] += np.minimum(same, np.maximum(0, n - np.maximum(a, b)))
-            live = live[(same == 8) & (found[live] < most)]
+            found[live] += np.minimum(same, np.maximum(0, room))
+            live = live[(same == 8) & (room >= 8) & (found[live] < most)]
         return found
 
-    step = length // 2
-    posts = np.arange(step - 1, n, step)
+    bits = max(0, (length // 2).bit_length() - 1)
+    step = 1 << bits
+    posts = np.flatnonzero(order & (step - 1) == step - 1)
+    after = np.minimum(posts + 1, n - 1)
     need = length - step
-    long = np.maximum(common(posts, before[posts], need), common(posts, after[posts], need)) >= need
-    checked = np.append(np.repeat(long, step), np.ones(n - len(posts) * step, bool))
-    at = np.flatnonzero(checked)
+    long = np.ones(n // step + 1, bool)
+    long[order[posts] >> bits] = (common(posts, need) >= need) | ((common(after, need) >= need) & (after > posts))
+    checked = np.flatnonzero(long[order >> bits])
     shared = np.zeros(n, bool)
-    shared[at] = common(at, before[at], length) >= length
-    return shared[order]
-
-
-def hashes(text: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes from each place on, built by doubling."""
-    n = len(text) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
-    h, known = (text.astype(np.uint64) + np.uint64(1)) * MIX[0], 1
-    while known < length:
-        step = min(known, length - known)
-        a, b = h[: len(h) - step], h[step:]
-        h = (a ^ a >> np.uint64(29)) * MIX[1] + (b ^ b >> np.uint64(32)) * MIX[2]
-        known += step
-    return h ^ h >> np.uint64(31)
+    shared[checked] = common(checked, length) >= length
+    return shared
+
+
+def hashes(text: np.ndarray, *lengths: int) -> list[np.ndarray]:
+    """For each of the rising ``lengths``, a 64-bit hash of that many bytes from each place on, built by doubling."""
+    h, known, done = (text.astype(np.uint64) + np.uint64(1)) * MIX[0], 1, []
+    for length in lengths:
+        while known < length:
+            step = min(known, length - known)
+            a, b = h[: max(0, len(h) - step)], h[step:]
+            h = (a ^ a >> np.uint64(29)) * MIX[1] + (b ^ b >> np.uint64(32)) * MIX[2]
+            known += step
+        done.append(h ^ h >> np.uint64(31))
+    return done
 
 
 def window_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -111,9 +111,11 @@ def window_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def anchors(text: np.ndarray, length: int, anchor: int = ANCHOR_BYTES) -> np.ndarray:
-    """For each stretch of ``length`` bytes, the least hash of the ``anchor`` bytes anywhere inside it.
+def anchored(text: np.ndarray, length: int, anchor: int = ANCHOR_BYTES) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch of ``length`` bytes its anchor and its own hash.
 
-    Equal stretches have equal anchors, and neighbours mostly share theirs.
+    The anchor is the least hash of ``anchor`` bytes anywhere inside. Equal
+    stretches have equal anchors, and neighbours mostly share theirs.
     """
-    return window_least(hashes(text, anchor), length - anchor + 1)
+    short, whole = hashes(text, min(anchor, length), length)
+    return window_least(short, length - min(anchor, length) + 1), whole
