@@ -49,7 +49,7 @@ class WordCache(dict):
     The cache is emptied when it would outgrow ``limit`` words.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable], limit: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[list], Iterable], limit: int = 600_000) -> None:
         super().__init__()
         self.encode, self.limit = encode, limit
 

@@ -16,12 +16,15 @@ empty result.
 
 from __future__ import annotations
 
+import json
 import os
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +35,8 @@ from podium.llm.tables import gapless_rank, numbered
 CAPACITY = 4096
 END_ID = 1
 # Python counts these four as white space, tokenizers don't.
+# Runs of letters, single digits and runs of signs.
+PARTS = regex.compile(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 # A filling: how many pieces of each length share a sequence.
 Filling = tuple[tuple[int, int], ...]
@@ -39,12 +44,31 @@ Filling = tuple[tuple[int, int], ...]
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_path: str) -> WordCache:
-    """The ids of single words, as bytes. The tokenizer must drop white space, so that words stand alone."""
+    """The ids of single words, as bytes. The tokenizer must drop white space, so that words stand alone.
+
+    Where it also folds case and cuts between letters and signs, the parts of
+    a word are remembered as well: there are far fewer of them than words.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tool = tokenizers.Tokenizer.from_file(tokenizer_path)
-    if tool.encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in tool.encode(w, add_special_tokens=False).ids]:
+    ids = lambda text: tool.encode(text, add_special_tokens=False).ids
+    if ids("a b") != ids("a") + ids("b"):
         raise ValueError("the tokenizer gives white space a meaning")
-    return WordCache(lambda words: (np.array(e.ids, "<u4").tobytes() for e in tool.encode_batch_fast(words, add_special_tokens=False)))
+    known = WordCache(lambda parts: (np.array(e.ids, "<u4").tobytes() for e in tool.encode_batch_fast(parts, add_special_tokens=False)))
+    special = [t.content for t in tool.get_added_tokens_decoder().values()]
+    splits = ids("A") == ids("a") and json.dumps(PARTS.pattern)[1:-1] in tool.to_str()
+
+    def parts(word: str) -> list[str]:
+        # Below this letter, lower case is the same everywhere and nothing is composed.
+        plain = splits and max(word, default="") < "\u0130" and "'" not in word and not any(t in word for t in special)
+        return PARTS.findall(word.lower()) if plain else [word]
+
+    def encode(new: list[str]) -> Iterator[bytes]:
+        cut = [parts(w) for w in new]
+        known.learn(cut)
+        return (b"".join([known[p] for p in c]) for c in cut)
+
+    return WordCache(encode)
 
 
 def words(text: str) -> list[str]:
@@ -110,36 +134,51 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, width: int = 60, most
     """
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
-    best, best_size = None, None
-    levels = [(dict(counts), sorted((k for k, n in counts.items() if n), reverse=True), 0, 0, None)]
+    left = dict(counts)
+    best: list[tuple[Filling, int]] = []
+    best_size = None
+    # One level for each filling chosen, with the fillings still to try in its place.
+    levels: list[list[Filling]] = []
     chosen: list[tuple[Filling, int]] = []
-    steps = 0
-    while levels:
-        left, lengths, waste, size, options = levels[-1]
-        steps += 1
-        beaten = best_size is not None and (waste > (best_size - 1) * capacity - total or steps > most_steps)
-        if not lengths and not beaten:
+    waste = size = steps = 0
+    forward = True
+    while True:
+        lengths = sorted((k for k, n in left.items() if n), reverse=True) if forward else []
+        if forward and not lengths:
             best, best_size = list(chosen), size
-            if best_size == least:
-                break
-        if options is None and lengths and not beaten:
-            largest = lengths[0]
-            rest = left | {largest: left[largest] - 1}
-            options = fillings(capacity - largest, rest, [k for k in lengths if rest[k]], width)[:3][::-1]
-            levels[-1] = left, lengths, waste, size, options
-        if beaten or not options:
+            if size == least:
+                return best
+            forward = False
+        steps += 1
+        if forward and best_size is not None and (waste > (best_size - 1) * capacity - total or steps > most_steps):
+            forward = False
+        if forward:
+            left[lengths[0]] -= 1
+            rest = fillings(capacity - lengths[0], left, [k for k in lengths if left[k]], width)[:3][::-1]
+            left[lengths[0]] += 1
+            levels.append([tuple(sorted((Counter(dict(f)) + Counter({lengths[0]: 1})).items(), reverse=True)) for f in rest])
+        elif chosen:
+            filling, times = chosen.pop()
+            for k, n in filling:
+                left[k] += n * times
+            waste -= times * (capacity - sum(k * n for k, n in filling))
+            size -= times
+        else:
+            return best
+        if not levels[-1] or steps > most_steps and best_size is not None:
             levels.pop()
-            if levels:
-                chosen.pop()
+            forward = False
+            if not levels:
+                return best
             continue
-        filling = dict(options.pop())
-        filling[lengths[0]] = filling.get(lengths[0], 0) + 1
-        times = min(left[k] // n for k, n in filling.items())
-        after = left | {k: left[k] - n * times for k, n in filling.items()}
-        spare = capacity - sum(k * n for k, n in filling.items())
-        chosen.append((tuple(sorted(filling.items(), reverse=True)), times))
-        levels.append((after, [k for k in lengths if after[k]], waste + spare * times, size + times, None))
-    return best or []
+        filling = levels[-1].pop()
+        times = min(left[k] // n for k, n in filling)
+        for k, n in filling:
+            left[k] -= n * times
+        chosen.append((filling, times))
+        waste += times * (capacity - sum(k * n for k, n in filling))
+        size += times
+        forward = True
 
 
 def places(used: list[tuple[Filling, int]]) -> list[tuple[int, int, int, int, int, int]]:

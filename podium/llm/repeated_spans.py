@@ -45,8 +45,6 @@ SHARD_BYTES = 1 << 20
 HELD_RUNS = 2_000_000
 # Single strings remembered in a task to settle their repeats there.
 HELD_STRINGS = 400_000
-# Starts in a run: its first and last string must cover it.
-RUN_STARTS = 64
 # Different surroundings of one anchor beyond which its strings travel one by one.
 MANY = 10_000
 REPEATED, UNSURE, CROWDED = 0, 1, 2
@@ -151,11 +149,14 @@ class Shard:
 
 
 def named_runs(shard: Shard, repeated: np.ndarray, length: int) -> Runs:
-    """The runs that hold a start not yet known to be a repeat, with anchor and content."""
+    """The runs that hold a start not yet known to be a repeat, with anchor and content.
+
+    A run has ``length`` starts at most, so its first and last string cover it.
+    """
     if len(shard.text) < length:
         return Runs.joined([])
     anchor, whole = anchored(shard.text, length)
-    a, b = shard.runs(shard.full, np.append(anchor, np.zeros(length - 1, np.uint64)), RUN_STARTS)
+    a, b = shard.runs(shard.full, np.append(anchor, np.zeros(length - 1, np.uint64)), length)
     new = np.append(0, np.cumsum(~repeated))
     kept = new[b + 1] > new[a]
     a, b = a[kept], b[kept]
