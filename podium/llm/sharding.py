@@ -2,9 +2,9 @@
 
 Documents with equal texts are linked. All start in evenly filled shards. In
 each round a linked document asks to move to the shard where most of its group
-is, and every move is a swap with a document without links, so the number of
-documents in a shard never changes. A shard takes as many as it has such
-documents. Rounds go on until nobody moves.
+is. A shard's quota never changes: it takes as many as it has places that no
+linked document holds. Rounds go on until nobody moves, and the documents
+without links, which cut no edge anywhere, fill the places left.
 
 Shard sizes differ by one document at most. A group larger than a shard is
 treated as several groups of that size.
@@ -32,26 +32,26 @@ def preference(votes: str | Column, shard: str) -> Column:
     return F.struct(F.coalesce(F.col(votes), F.lit(0)).alias("votes"), F.xxhash64("group", "part", shard).alias("tie"), F.col(shard).alias("shard"))
 
 
-def propagate(linked: DataFrame, free: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """One round. ``linked`` has row, group, part and shard, ``free`` has row and shard. Returns both and the number moved."""
+def propagate(linked: DataFrame, quotas: DataFrame) -> tuple[DataFrame, int]:
+    """One round. ``linked`` has row, group, part and shard, ``quotas`` has shard and quota. Returns the new state and the number moved."""
     votes = linked.groupBy("group", "part", "shard").agg(F.count(F.lit(1)).alias("votes"))
     # One row per shard with room: no more rows than there are shards.
-    room = free.groupBy("shard").agg(F.count(F.lit(1)).alias("room"))
-    goals = votes.join(F.broadcast(room), "shard").groupBy("group", "part").agg(F.max(preference("votes", "shard")).alias("goal"))
+    room = F.broadcast(vacancies(linked, quotas).filter("room > 0"))
+    goals = votes.join(room, "shard").groupBy("group", "part").agg(F.max(preference("votes", "shard")).alias("goal"))
     movers = (
         linked.join(votes, ["group", "part", "shard"]).join(goals, ["group", "part"])
-        .filter(F.col("goal") > preference("votes", "shard"))
-        .select("row", F.col("shard").alias("origin"), F.col("goal.shard").alias("shard"))
-    )
-    asked = gapless_rank(movers, ["shard"], "row", "rank").withColumnRenamed("row", "mover")
-    offered = gapless_rank(free, ["shard"], "row", "rank")
-    swaps = stored(asked.join(offered, ["shard", "rank"]).select("mover", "row", "shard", "origin"), "swaps")
-    moved = lambda rows, to: rows.join(to, "row", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to")
-    return (
-        stored(moved(linked, swaps.select(F.col("mover").alias("row"), F.col("shard").alias("to"))), "linked"),
-        stored(moved(free, swaps.select("row", F.col("origin").alias("to"))), "free"),
-        swaps.count(),
+        .filter(F.col("goal") > preference("votes", "shard")).select("row", F.col("goal.shard").alias("shard"))
     )
+    taken = gapless_rank(movers, ["shard"], "row", "rank").join(room, "shard").filter("rank < room")
+    taken = stored(taken.select("row", F.col("shard").alias("to")), "moves")
+    moved = linked.join(taken, "row", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to")
+    return stored(moved, "linked"), taken.count()
+
+
+def vacancies(linked: DataFrame, quotas: DataFrame) -> DataFrame:
+    """``shard`` and ``room``, its places that no linked document holds."""
+    held = linked.groupBy("shard").agg(F.count(F.lit(1)).alias("held"))
+    return quotas.join(held, "shard", "left").select("shard", (F.col("quota") - F.coalesce("held", F.lit(0))).alias("room"))
 
 
 def assigned(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -61,16 +61,22 @@ def assigned(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         docs.select("doc_id", (F.length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("group")),
         "documents",
     )
-    share = max(1, base.count() // shards)
+    n = base.count()
+    share = max(1, n // shards)
+    quotas = docs.sparkSession.createDataFrame([(k, n // shards + (k < n % shards)) for k in range(shards)], "shard int, quota bigint")
+    groups = base.groupBy("group").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("group")
     started = gapless_rank(base.select("row", "group"), [], "row", "rank").select("row", "group", (F.col("rank") % shards).cast("int").alias("shard"))
-    groups = base.groupBy("group").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    started = stored(started.join(groups, "group", "left"), "started")
-    free = started.filter("members is null").select("row", "shard")
-    members = gapless_rank(started.filter("members is not null").select("row", "group", "shard"), ["group"], "row", "rank")
+    members = gapless_rank(started.join(groups, "group", "left_semi"), ["group"], "row", "rank")
     linked = stored(members.select("row", "group", F.floor(F.col("rank") / share).alias("part"), "shard"), "linked")
     for _ in range(MOST_ROUNDS):
-        linked, free, moved = propagate(linked, free)
+        linked, moved = propagate(linked, quotas)
         if not moved:
             break
-    placed = linked.select("row", "shard").unionByName(free.select("row", "shard"))
+    ends, total = [], 0
+    for r in vacancies(linked, quotas).orderBy("shard").collect():
+        total += r.room
+        ends.append(total)
+    free = gapless_rank(base.select("row", "group").join(groups, "group", "left_anti"), [], "row", "rank")
+    shard = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("rank")))
+    placed = linked.select("row", "shard").unionByName(free.select("row", shard.alias("shard")))
     return gapless_rank(base.drop("group").join(placed, "row"), ["shard"], "row", "slot").drop("row")
