@@ -11,13 +11,19 @@ country, code or city of its own data, to the leading one of the input.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import os
 import threading
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.plans import audits, checks, cohorts, exports, lines, medals, model, report, trends
+from podium import schema
+from podium.functions import labels
+from podium.operators import rows
+from podium.plans import audits, checks, cohorts, exports, importing, lines, medals, model, report, trends
 from podium.plans.importing import import_and_normalize as run_import
 from podium.plans.importing import COUNTS, import_model, load_model, store_lookup
 from podium.plans.model import Model
@@ -34,10 +40,17 @@ WEIGHT_SLICE_OFFSET = 100
 TREND_CODES = 5
 HOST_EDITION = (1992, "Winter")
 
-_models: dict[tuple[str, str], Model] = {}
+_models: dict[tuple[str, str, str], Model] = {}
 _lock = threading.Lock()
 
 
+@lru_cache
+def builder_tag() -> str:
+    """A short digest of the code that decides what a stored model holds."""
+    code = "".join(map(inspect.getsource, (model, importing, labels, rows, schema)))
+    return hashlib.sha1(code.encode()).hexdigest()[:8]
+
+
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_entry_rows(spark, data_dir)
 
@@ -51,14 +64,15 @@ def _purged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> Model:
-    """The imported model of an input folder. It is imported once per session,
-    and reused across sessions while the input files are unchanged: the
-    model's folder is named for a digest of the input file listing."""
-    key = (spark.sparkContext.applicationId, canonical_path(data_dir))
+    """The imported model of an input folder. It is imported once and reused,
+    in later sessions too, while the input files and the code that builds it
+    are unchanged: the files are listed on every call, and the model's folder
+    is named for a digest of that listing and of the code."""
+    inputs = files_fingerprint(spark, table_path(data_dir, "entry_rows"), table_path(data_dir, "noc_codes"))
+    key = (spark.sparkContext.applicationId, canonical_path(data_dir), inputs)
     with _lock:
         if key not in _models:
-            inputs = files_fingerprint(spark, table_path(data_dir, "entry_rows"), table_path(data_dir, "noc_codes"))
-            path = work_path(spark, "model", input_tag(data_dir), inputs[:16])
+            path = work_path(spark, "model", input_tag(data_dir), f"{inputs[:16]}-{builder_tag()}")
             if version_paths(spark, path, marker=f"{COUNTS}/_SUCCESS"):
                 _models[key] = load_model(spark, path)
             else:
@@ -104,15 +118,16 @@ def backfill_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_model(spark, data_dir).team
+    purged = _purged(spark, data_dir)
+    return model.build_team(purged, model.backfill_lookup(_lookup(spark, data_dir), purged))
 
 
 def build_edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_model(spark, data_dir).edition
+    return model.build_edition(_purged(spark, data_dir))
 
 
 def build_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_model(spark, data_dir).athlete
+    return model.build_athlete(_purged(spark, data_dir))
 
 
 def classify_gender(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +135,12 @@ def classify_gender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_contest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_model(spark, data_dir).contest
+    return model.build_contest(_purged(spark, data_dir))
 
 
 def build_participation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_model(spark, data_dir).participation
+    purged = _purged(spark, data_dir)
+    return model.build_participation(purged, model.build_contest(purged))
 
 
 def dropped_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,10 @@ from podium.schema import ATHLETE_SCHEMA, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TA
 from podium.session import run_together
 from podium.sources.sinks import latest_version, new_version_path, path_exists, row_count_table, write_parquet
 
-# The fact table is laid out by edition, so edition-level reports and year
-# ranges read only the folders they need.
-FACT_PARTITIONS = ("year", "season")
+# The fact table is laid out by year, so edition-level reports and year ranges
+# read only the folders they need. Text stays out of folder names, which can't
+# tell an empty value from NULL.
+FACT_PARTITIONS = ("year",)
 # Row counts of a model version, written last: a version is complete, and
 # visible to readers, once this table is committed.
 COUNTS = "_counts"

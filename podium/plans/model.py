@@ -108,7 +108,9 @@ def build_team(purged: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def build_edition(purged: DataFrame) -> DataFrame:
     """Edition dimension: one row per (year, season), with the smallest host city."""
-    return purged.groupBy("year", "season").agg(F.min("city").alias("city"))
+    # The minimum of a text needs sorted input, so repeated rows go first.
+    cities = purged.select("year", "season", "city").distinct()
+    return cities.groupBy("year", "season").agg(F.min("city").alias("city"))
 
 
 # Sort order that picks an athlete's source row, and the attributes copied from it.

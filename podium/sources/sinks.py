@@ -35,6 +35,8 @@ CSV_OPTIONS = {
 _READ_NULL_MARKER = "\u0000"
 
 
+# Text may hold line ends, so a CSV file is read by one task; this bounds its size.
+CSV_FILE_ROWS = 1_000_000
 VERSION_PREFIX = "v="
 
 
@@ -143,7 +145,7 @@ def export_query_csv(df: DataFrame, path: str) -> str:
     """Write any query result as a new CSV version under ``path``, with a
     header; returns the version folder."""
     target = new_version_path(path)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(target)
     return target
 
 
@@ -152,6 +154,7 @@ def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("nullValue", _READ_NULL_MARKER)
         .option("emptyValue", "")
         .option("mode", "FAILFAST")

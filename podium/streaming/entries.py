@@ -26,12 +26,17 @@ from podium.schema import DELIVERY_SCHEMA, LINE_SCHEMA
 from podium.sources.delivered import parse_data_lines, rejected_lines, well_formed_rows
 from podium.sources.sinks import read_table, replace_table
 
+# Longer than any delivery: Spark skips files older than this without a message.
+MAX_FILE_AGE = "36500d"
 MEDAL_TABLE_SCHEMA = StructType([StructField("country", StringType()), StructField("n_medals", LongType())])
 
 
 def delivered_lines(spark: SparkSession, landing_dir: str, files_per_batch: int | None = 1) -> DataFrame:
-    """A stream of raw delivered lines, oldest landed file first."""
-    reader = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false")
+    """A stream of raw delivered lines, oldest landed file first.
+
+    A file counts as new however old it is: one that lands late is never skipped.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA).option("latestFirst", "false").option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
     return reader.parquet(landing_dir)
