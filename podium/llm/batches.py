@@ -56,7 +56,7 @@ class WordCache(dict):
     def learn(self, texts: list[list]) -> None:
         """Make sure that every word of ``texts`` is present."""
         words = set().union(*texts)
-        new = list(words.difference(self))
+        new = [word for word in words if word not in self]
         if len(self) + len(new) > self.limit:
             self.clear()
             new = list(words)

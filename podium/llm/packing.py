@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -54,14 +55,26 @@ def word_ids(tokenizer_path: str) -> WordCache:
     ids = lambda text: tool.encode(text, add_special_tokens=False).ids
     if ids("a b") != ids("a") + ids("b"):
         raise ValueError("the tokenizer gives white space a meaning")
-    known = WordCache(lambda parts: (np.array(e.ids, "<u4").tobytes() for e in tool.encode_batch_fast(parts, add_special_tokens=False)))
-    special = [t.content for t in tool.get_added_tokens_decoder().values()]
     splits = ids("A") == ids("a") and json.dumps(PARTS.pattern)[1:-1] in tool.to_str()
+    # Up to this letter, lower case is the same everywhere and nothing is composed.
+    special = [re.escape(t.content) for t in tool.get_added_tokens_decoder().values()]
+    unusual = re.compile("|".join(["[^\\x00-\u012f]", "'", *special])).search
+    model = tool.model
+
+    def encode_parts(parts: list[str]) -> Iterator[bytes]:
+        # A run of plain letters goes straight to the merges, past normalising and splitting.
+        plain = [splits and p.isascii() and p.isalpha() and p.islower() for p in parts]
+        others = iter(tool.encode_batch_fast([p for p, easy in zip(parts, plain) if not easy], add_special_tokens=False))
+        for p, easy in zip(parts, plain):
+            yield np.array([t.id for t in model.tokenize(p)] if easy else next(others).ids, "<u4").tobytes()
+
+    known = WordCache(encode_parts)
 
     def parts(word: str) -> list[str]:
-        # Below this letter, lower case is the same everywhere and nothing is composed.
-        plain = splits and max(word, default="") < "\u0130" and "'" not in word and not any(t in word for t in special)
-        return PARTS.findall(word.lower()) if plain else [word]
+        if not splits or unusual(word):
+            return [word]
+        low = word.lower()
+        return [low] if low.isalpha() else PARTS.findall(low)
 
     def encode(new: list[str]) -> Iterator[bytes]:
         cut = [parts(w) for w in new]
