@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from podium import schema
 from podium.functions import labels
 from podium.operators import rows
-from podium.plans import audits, checks, cohorts, exports, importing, lines, medals, model, report, trends
+from podium.plans import audits, checks, cohorts, exports, importing, lines, medals, model, report, standings, trends
 from podium.plans.importing import import_and_normalize as run_import
 from podium.plans.importing import COUNTS, import_model, load_model, store_lookup
 from podium.plans.model import Model
@@ -32,7 +32,7 @@ from podium.session import canonical_path, input_tag, work_path
 from podium.sources.sinks import files_fingerprint, new_version_path, version_paths
 from podium.sources.delivered import entry_line_rejects as parse_rejects
 from podium.sources.delivered import store_entry_lines
-from podium.sources.tables import read_entry_lines, read_entry_rows, read_noc_codes, table_path
+from podium.sources.tables import read_entry_lines, read_entry_rows, read_host_cities, read_noc_codes, table_path
 
 # Parameters used when a job is run without its own.
 NAME_PREFIX = "Jaka"
@@ -285,6 +285,18 @@ def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals.athlete_careers(stored_model(spark, data_dir))
 
 
+def medal_standings_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.medal_standings_history(stored_model(spark, data_dir))
+
+
+def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.host_advantage(stored_model(spark, data_dir), read_host_cities(spark, data_dir))
+
+
+def parameter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return standings.parameter_choices(stored_model(spark, data_dir))
+
+
 def golds_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals.golds_by_athlete(stored_model(spark, data_dir))
 

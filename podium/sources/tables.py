@@ -43,6 +43,11 @@ def read_noc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_typed(spark, table_path(data_dir, "noc_codes"), LOOKUP_SCHEMA)
 
 
+def read_host_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host cities and the country of each."""
+    return spark.read.parquet(table_path(data_dir, "host_cities")).select("city", "country")
+
+
 def read_entry_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered CSV lines, one row per physical line."""
     return read_typed(spark, table_path(data_dir, "entry_lines"), LINE_SCHEMA)

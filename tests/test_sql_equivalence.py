@@ -15,6 +15,7 @@ from tests.sql_check import difference, duck
 SQL_MODULES = [
     "podium.plans.model",
     "podium.plans.medals",
+    "podium.plans.standings",
     "podium.plans.cohorts",
     "podium.plans.report",
     "podium.plans.trends",
