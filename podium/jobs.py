@@ -15,6 +15,7 @@ import hashlib
 import inspect
 import os
 import threading
+from collections.abc import Sequence
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,12 @@ def host_city(m: Model, year: int, season: str) -> str | None:
     return row["city"] if row else None
 
 
-def _cohort(m: Model) -> cohorts.Cohort:
-    return cohorts.Cohort(country=leading_country(m))
+def _cohort(m: Model, country: str | None, sport: str) -> cohorts.Cohort:
+    return cohorts.Cohort(leading_country(m) if country is None else country, sport)
 
 
-def _scope(m: Model) -> trends.Scope:
-    return trends.Scope(nocs=tuple(trends.leading_codes(m, TREND_CODES)))
+def _scope(m: Model, codes: Sequence[str] | None, seasons: Sequence[str], years: Sequence[int]) -> trends.Scope:
+    return trends.Scope(tuple(trends.leading_codes(m, TREND_CODES) if codes is None else codes), tuple(seasons), tuple(years))
 
 
 # Import and normalisation.
@@ -301,14 +302,14 @@ def golds_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
     return medals.golds_by_athlete(stored_model(spark, data_dir))
 
 
-def medals_at_host_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def medals_at_host_city(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return medals.medals_at_host_city(m, host_city(m, *HOST_EDITION))
+    return medals.medals_at_host_city(m, host_city(m, *HOST_EDITION) if city is None else city)
 
 
-def country_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_switchers(spark: SparkSession, data_dir: str, country: str | None = None) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return medals.country_switchers(m, leading_country(m))
+    return medals.country_switchers(m, leading_country(m) if country is None else country)
 
 
 def golds_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,29 +331,29 @@ def medals_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 # Cohorts.
 
 
-def cohort_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_mean_age(spark: SparkSession, data_dir: str, country: str | None = None, sport: str = cohorts.Cohort.sport) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return cohorts.cohort_mean_age(m, _cohort(m))
+    return cohorts.cohort_mean_age(m, _cohort(m, country, sport))
 
 
-def cohort_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_regulars(spark: SparkSession, data_dir: str, country: str | None = None, sport: str = cohorts.Cohort.sport) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return cohorts.cohort_regulars(m, _cohort(m))
+    return cohorts.cohort_regulars(m, _cohort(m, country, sport))
 
 
-def cohort_edition_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_edition_chains(spark: SparkSession, data_dir: str, country: str | None = None, sport: str = cohorts.Cohort.sport) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return cohorts.cohort_edition_chains(m, _cohort(m))
+    return cohorts.cohort_edition_chains(m, _cohort(m, country, sport))
 
 
-def cohort_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_streaks(spark: SparkSession, data_dir: str, country: str | None = None, sport: str = cohorts.Cohort.sport) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return cohorts.cohort_streaks(m, _cohort(m))
+    return cohorts.cohort_streaks(m, _cohort(m, country, sport))
 
 
-def cohort_by_height(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_height(spark: SparkSession, data_dir: str, country: str | None = None, sport: str = cohorts.Cohort.sport) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return cohorts.cohort_by_height(m, _cohort(m))
+    return cohorts.cohort_by_height(m, _cohort(m, country, sport))
 
 
 # Descriptive statistics.
@@ -413,49 +414,76 @@ def top_countries_by_medals(spark: SparkSession, data_dir: str) -> DataFrame:
 # Trends.
 
 
-def trend_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_athletes(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_athletes(m, _scope(m))
+    return trends.trend_athletes(m, _scope(m, codes, seasons, years))
 
 
-def trend_medalists(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_medalists(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_medalists(m, _scope(m))
+    return trends.trend_medalists(m, _scope(m, codes, seasons, years))
 
 
-def trend_women(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_women(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_women(m, _scope(m))
+    return trends.trend_women(m, _scope(m, codes, seasons, years))
 
 
-def trend_women_medalists(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_women_medalists(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_women_medalists(m, _scope(m))
+    return trends.trend_women_medalists(m, _scope(m, codes, seasons, years))
 
 
-def trend_women_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_women_share(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_women_share(m, _scope(m))
+    return trends.trend_women_share(m, _scope(m, codes, seasons, years))
 
 
-def trend_women_medal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_women_medal_rate(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_women_medal_rate(m, _scope(m))
+    return trends.trend_women_medal_rate(m, _scope(m, codes, seasons, years))
 
 
-def trend_medalist_women_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_medalist_women_share(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_medalist_women_share(m, _scope(m))
+    return trends.trend_medalist_women_share(m, _scope(m, codes, seasons, years))
 
 
-def trend_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_matrix(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_matrix(m, _scope(m))
+    return trends.trend_matrix(m, _scope(m, codes, seasons, years))
 
 
-def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_report(
+    spark: SparkSession, data_dir: str, codes: Sequence[str] | None = None,
+    seasons: Sequence[str] = trends.Scope.seasons, years: Sequence[int] = trends.Scope.years,
+) -> DataFrame:
     m = stored_model(spark, data_dir)
-    return trends.trend_report(m, _scope(m))
+    return trends.trend_report(m, _scope(m, codes, seasons, years))
 
 
 def approx_distinct_athletes(spark: SparkSession, data_dir: str) -> DataFrame:

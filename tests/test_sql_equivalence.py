@@ -37,7 +37,7 @@ def equivalent_sql() -> dict[str, str]:
             if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
                 job = attr[: -len("_SQL")].lower()
                 fn = getattr(jobs, job, None)
-                if fn is not None and list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+                if fn is not None and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]:
                     found[job] = value
     return found
 
