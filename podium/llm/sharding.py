@@ -1,13 +1,13 @@
-"""Assignment of documents to shards by balanced label propagation.
+"""Assignment of documents to shards that keeps equal texts together.
 
-Documents with equal texts are linked. All start in evenly filled shards. In
-each round a linked document asks to move to the shard where most of its group
-is. A shard's quota never changes: it takes as many as it has places that no
-linked document holds. Rounds go on until nobody moves, and the documents
-without links, which cut no edge anywhere, fill the places left.
+Documents with equal texts form a group; a text without a copy is a group of
+one. Groups are placed whole, the largest first, where most places are free,
+so that they spread. Only a group larger than the room left in every shard is
+cut: it fills the roomiest shard, and its rest is placed like a group of that
+size. Each cut fills a shard, so fewer cuts are made than there are shards,
+however many copies a table holds.
 
-Shard sizes differ by one document at most. A group larger than a shard is
-treated as several groups of that size.
+Shard sizes differ by one document at most.
 
 Defined results: a null text has no bytes and groups with empty texts;
 repeated rows and rows without ``doc_id`` are placed like any other; an empty
@@ -16,42 +16,68 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import heapq
+
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.tables import gapless_rank, numbered, stored
+from podium.llm.tables import PARTITION_SHIFT, gapless_rank, numbered, stored
 
 SHARDS = 40
 # Bytes that a document takes besides its text.
 OVERHEAD = 16
-MOST_ROUNDS = 30
 
 
-def preference(votes: str | Column, shard: str) -> Column:
-    """Shards by votes; ties fall differently for each group, so that groups spread."""
-    return F.struct(F.coalesce(F.col(votes), F.lit(0)).alias("votes"), F.xxhash64("group", "part", shard).alias("tie"), F.col(shard).alias("shard"))
+def evenly(room: np.ndarray, size: int, count: int) -> np.ndarray:
+    """How many of ``count`` groups of one size each shard takes so that the rooms left are level; fewer than one per shard remain."""
+    low, high = 0, int(room.max())
+    while low < high:
+        level = (low + high) // 2
+        if (np.maximum(room - level, 0) // size).sum() <= count:
+            high = level
+        else:
+            low = level + 1
+    return np.maximum(room - low, 0) // size
 
 
-def propagate(linked: DataFrame, quotas: DataFrame) -> tuple[DataFrame, int]:
-    """One round. ``linked`` has row, group, part and shard, ``quotas`` has shard and quota. Returns the new state and the number moved."""
-    votes = linked.groupBy("group", "part", "shard").agg(F.count(F.lit(1)).alias("votes"))
-    # One row per shard with room: no more rows than there are shards.
-    room = F.broadcast(vacancies(linked, quotas).filter("room > 0"))
-    goals = votes.join(room, "shard").groupBy("group", "part").agg(F.max(preference("votes", "shard")).alias("goal"))
-    movers = (
-        linked.join(votes, ["group", "part", "shard"]).join(goals, ["group", "part"])
-        .filter(F.col("goal") > preference("votes", "shard")).select("row", F.col("goal.shard").alias("shard"))
-    )
-    taken = gapless_rank(movers, ["shard"], "row", "rank").join(room, "shard").filter("rank < room")
-    taken = stored(taken.select("row", F.col("shard").alias("to")), "moves")
-    moved = linked.join(taken, "row", "left").withColumn("shard", F.coalesce("to", "shard")).drop("to")
-    return stored(moved, "linked"), taken.count()
+def plan(sizes: dict[int, int], quotas: list[int]) -> dict[int, list[tuple[int, int]]]:
+    """Places for groups, given how many there are of each size.
 
+    The documents of all groups of one size stand in a row, group after group.
+    The result cuts each such row into runs (end, shard).
+    """
+    room, runs = np.array(quotas, dtype=np.int64), {size: [] for size in sizes}
+    waiting = [(-size, size, 0, count) for size, count in sizes.items()]
+    heapq.heapify(waiting)
+    while waiting:
+        size, members, start, count = heapq.heappop(waiting)
+        size, takes = -size, evenly(room, -size, count)
+        room -= takes * size
+        for shard in np.flatnonzero(takes).tolist():
+            runs[members].append((start := start + int(takes[shard]) * size, shard))
+        for _ in range(count - int(takes.sum())):
+            shard = int(room.argmax())
+            taken = min(size, int(room[shard]))
+            room[shard] -= taken
+            runs[members].append((start + taken, shard))
+            if taken < size:
+                heapq.heappush(waiting, (taken - size, members, start + taken, 1))
+            start += size
+    return {members: sorted(ends) for members, ends in runs.items()}
 
-def vacancies(linked: DataFrame, quotas: DataFrame) -> DataFrame:
-    """``shard`` and ``room``, its places that no linked document holds."""
-    held = linked.groupBy("shard").agg(F.count(F.lit(1)).alias("held"))
-    return quotas.join(held, "shard", "left").select("shard", (F.col("quota") - F.coalesce("held", F.lit(0))).alias("room"))
+
+def grouped(base: DataFrame) -> DataFrame:
+    """``group``, ``part``, ``members`` and ``start``: where the group's rows of one stored partition begin among all groups of its size."""
+    whole = Window.partitionBy("group")
+    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored(
+        base.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"))
+        .select("group", "part", "row", F.sum("n").over(whole).alias("members"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")),
+        "groups",
+    )
+    order = gapless_rank(counts.filter("before = 0").select("group", "members", "row"), ["members"], "row", "place")
+    return counts.join(order.select("group", "place"), "group").select("group", "part", "members", (F.col("place") * F.col("members") + F.col("before")).alias("start"))
 
 
 def assigned(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -61,22 +87,15 @@ def assigned(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         docs.select("doc_id", (F.length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("group")),
         "documents",
     )
-    n = base.count()
-    share = max(1, n // shards)
-    quotas = docs.sparkSession.createDataFrame([(k, n // shards + (k < n % shards)) for k in range(shards)], "shard int, quota bigint")
-    groups = base.groupBy("group").agg(F.count(F.lit(1)).alias("members")).filter("members > 1").select("group")
-    started = gapless_rank(base.select("row", "group"), [], "row", "rank").select("row", "group", (F.col("rank") % shards).cast("int").alias("shard"))
-    members = gapless_rank(started.join(groups, "group", "left_semi"), ["group"], "row", "rank")
-    linked = stored(members.select("row", "group", F.floor(F.col("rank") / share).alias("part"), "shard"), "linked")
-    for _ in range(MOST_ROUNDS):
-        linked, moved = propagate(linked, quotas)
-        if not moved:
-            break
-    ends, total = [], 0
-    for r in vacancies(linked, quotas).orderBy("shard").collect():
-        total += r.room
-        ends.append(total)
-    free = gapless_rank(base.select("row", "group").join(groups, "group", "left_anti"), [], "row", "rank")
-    shard = F.size(F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("rank")))
-    placed = linked.select("row", "shard").unionByName(free.select("row", shard.alias("shard")))
+    keys = base.select("row", "group", F.shiftrightunsigned("row", PARTITION_SHIFT).alias("part"))
+    groups = stored(grouped(keys), "places")
+    # A row for each size of group: with n documents there are fewer than the root of 2n.
+    sizes = dict(groups.filter("start % members = 0").groupBy("members").agg(F.count(F.lit(1))).collect())
+    n = sum(size * count for size, count in sizes.items())
+    runs = plan(sizes, [n // shards + (k < n % shards) for k in range(shards)])
+    rows = [(members, [end for end, _ in ends], [shard for _, shard in ends]) for members, ends in runs.items()]
+    goals = F.broadcast(docs.sparkSession.createDataFrame(rows, "members bigint, ends array<bigint>, shards array<int>"))
+    within = F.row_number().over(Window.partitionBy("group", "part").orderBy("row")) - 1
+    run = F.size(F.filter("ends", lambda end: end <= F.col("start") + F.col("within")))
+    placed = keys.withColumn("within", within).join(groups, ["group", "part"]).join(goals, "members").select("row", F.get("shards", run).alias("shard"))
     return gapless_rank(base.drop("group").join(placed, "row"), ["shard"], "row", "slot").drop("row")

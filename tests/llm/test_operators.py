@@ -178,6 +178,28 @@ def test_shards(odd_docs):
     assert all(len(g) == 1 for g in groups.values())
 
 
+def test_shards_when_every_text_has_copies(spark):
+    texts = [f"text {k}" for k in range(90) for _ in range(2 + k % 4)] + ["common"] * 150
+    rows = sharding.assigned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5), shards=4).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
+    sizes = Counter(r.shard for r in rows)
+    assert max(sizes.values()) - min(sizes.values()) <= 1 and len(sizes) == 4
+    places = defaultdict(set)
+    for r in rows:
+        places[texts[r.doc_id]].add(r.shard)
+    assert sum(len(p) - 1 for p in places.values()) < 4
+
+
+def test_shard_plan_cuts_only_groups_without_room():
+    runs = sharding.plan({7: 1, 3: 2, 2: 1}, [5, 5, 5])
+    assert [end for end, _ in runs[7]][-1] == 7 and len({shard for _, shard in runs[7]}) == 2
+    used = Counter()
+    for ends in runs.values():
+        for (start, _), (end, shard) in zip([(0, 0), *ends], ends):
+            used[shard] += end - start
+    assert used == {0: 5, 1: 5, 2: 5}
+
+
 @pytest.mark.parametrize("rule", ["identity", "nmt_nfkc", "nmt_nfkc_cf"])
 def test_pieces_equal_the_library(tmp_path, tokenizer_dir, rule):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
