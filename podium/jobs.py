@@ -170,9 +170,11 @@ def load_noc_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refresh keeps its staging and model in a folder of this session:
-    the first call imports, later calls merge only what is new."""
+    the first call imports, later calls merge only what is new, and import
+    again when the loaded entries or the lookup changed."""
+    loaded = files_fingerprint(spark, table_path(data_dir, "entry_rows"))
     folder = work_path(spark, "refresh", input_tag(data_dir), spark.sparkContext.applicationId)
-    return refresh_model(_raw(spark, data_dir), read_entry_lines(spark, data_dir), _lookup(spark, data_dir), folder)
+    return refresh_model(_raw(spark, data_dir), read_entry_lines(spark, data_dir), _lookup(spark, data_dir), folder, loaded)
 
 
 # Exports.

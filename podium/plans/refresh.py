@@ -25,8 +25,8 @@ Only the new rows are aggregated; the stored staging rows are read once, by a
 broadcast join against the labels of new contests, and only when there are
 new contests. The fact's audits are merged from the stored ones: only keys of
 added rows are recounted, and stored orphans are checked against the merged
-dimensions. The first run, with no model yet, imports
-everything.
+dimensions. The first run, with no model yet, imports everything, and so does a
+run whose loaded entries or code lookup differ from those of the newest model.
 """
 
 from __future__ import annotations
@@ -78,6 +78,10 @@ RUNS_SCHEMA = StructType([StructField(RUN, StringType())])
 # The code lookup as given to the run that wrote a version; a different lookup
 # changes countries of stored teams, so it calls for a full import.
 CODES = "_codes"
+# What tells the loaded entries given to that run from others; changed ones can
+# lack rows that the model counts, so they too call for a full import.
+LOADED = "_loaded"
+LOADED_SCHEMA = StructType([StructField("fingerprint", StringType())])
 # Up to this many new contests, their labels filter the scan of stored rows.
 LABEL_FILTER_LIMIT = 10_000
 
@@ -104,6 +108,13 @@ def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(right, cond, "left_anti")
 
 
+def rows_fingerprint(df: DataFrame) -> str:
+    """A digest of the rows of ``df`` in any order, repeats counted."""
+    columns = [c for name in df.columns for c in (F.col(name), F.col(name).isNull())]
+    total = lambda *seed: F.sum(F.xxhash64(*seed, *columns).cast("decimal(20,0)"))
+    return ":".join(map(str, df.agg(F.count(F.lit(1)), total(), total(F.lit(1))).first()))
+
+
 def merge_model(
     prev_version: str,
     prev_rows: dict[str, int],
@@ -111,6 +122,7 @@ def merge_model(
     new_rows: DataFrame,
     runs: DataFrame,
     codes: DataFrame,
+    loaded: DataFrame,
     path: str,
 ) -> None:
     """Write a new model version under ``path``: the version at ``prev_version``
@@ -168,6 +180,7 @@ def merge_model(
     out.store_side(FACT_PARTS, _fact_parts(spark, prev_version).unionByName(spark.createDataFrame([(part,)], FACT_PARTS_SCHEMA)))
     out.store_side(RUNS, runs)
     out.store_side(CODES, codes)
+    out.store_side(LOADED, loaded)
     previous_keys = spark.read.parquet(os.path.join(prev_version, PRIMARY_KEY_AUDIT))
     previous_links = spark.read.parquet(os.path.join(prev_version, FOREIGN_KEY_AUDIT))
     added_rows = int(written.get["n"])
@@ -197,21 +210,27 @@ def _newest(spark, path: str) -> str | None:
     return versions[-1] if versions else None
 
 
-def _mergeable(version: str, lookup: DataFrame) -> bool:
+def _mergeable(version: str, lookup: DataFrame, fingerprint: str) -> bool:
     """Whether new rows can be merged into ``version``: it keeps the side tables
-    a merge needs and was built with the same code lookup."""
+    a merge needs and was built with the same loaded entries and code lookup."""
     spark = lookup.sparkSession
-    for side in (RUNS, ATHLETE_FIRST, CODES, PRIMARY_KEY_AUDIT, FOREIGN_KEY_AUDIT):
+    for side in (RUNS, ATHLETE_FIRST, CODES, LOADED, PRIMARY_KEY_AUDIT, FOREIGN_KEY_AUDIT):
         if not path_exists(spark, os.path.join(version, side, "_SUCCESS")):
             return False
+    if spark.read.schema(LOADED_SCHEMA).parquet(os.path.join(version, LOADED)).first()["fingerprint"] != fingerprint:
+        return False
     stored = spark.read.schema(LOOKUP_SCHEMA).parquet(os.path.join(version, CODES))
     return stored.exceptAll(lookup).isEmpty() and lookup.exceptAll(stored).isEmpty()
 
 
-def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path: str) -> DataFrame:
+def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path: str, fingerprint: str | None = None) -> DataFrame:
     """Fold new lines into staging under ``path`` and bring the model there up
-    to date; one row per stored table (table, n_rows)."""
+    to date; one row per stored table (table, n_rows). ``fingerprint`` changes
+    whenever ``loaded`` does; without one, the rows are read to make it."""
     spark = loaded.sparkSession
+    if fingerprint is None:
+        fingerprint = rows_fingerprint(loaded.select(*ENTRY_COLUMNS))
+    source = spark.createDataFrame([(fingerprint,)], LOADED_SCHEMA)
     deliveries = fold_deliveries(lines, os.path.join(path, "deliveries"))
     replace_table(
         deliveries.where(F.col("reason").isNotNull()).select("line_id", "file", "line_no", "reason"),
@@ -222,8 +241,8 @@ def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path:
     all_runs = deliveries.select(RUN).distinct()
     model_path = os.path.join(path, "model")
     prev = _newest(spark, model_path)
-    if prev is None or not _mergeable(prev, lookup):
-        model = import_model(staging, lookup, model_path, side_tables={RUNS: all_runs, CODES: lookup})
+    if prev is None or not _mergeable(prev, lookup, fingerprint):
+        model = import_model(staging, lookup, model_path, side_tables={RUNS: all_runs, CODES: lookup, LOADED: source})
         return row_count_table(spark, [(name, model.rows[name]) for name in MODEL_TABLES])
 
     counts = spark.read.schema("table string, n_rows bigint").parquet(os.path.join(prev, COUNTS)).collect()
@@ -233,7 +252,7 @@ def refresh_model(loaded: DataFrame, lines: DataFrame, lookup: DataFrame, path:
     runs_now = covered.unionByName(deliveries.select(RUN)).distinct()
     if pending.isEmpty():
         return row_count_table(spark, [(name, prev_rows[name]) for name in MODEL_TABLES])
-    merge_model(prev, prev_rows, staging, pending.select(*ENTRY_COLUMNS), runs_now, lookup, model_path)
+    merge_model(prev, prev_rows, staging, pending.select(*ENTRY_COLUMNS), runs_now, lookup, source, model_path)
     newest = _newest(spark, model_path)
     counts = spark.read.schema("table string, n_rows bigint").parquet(os.path.join(newest, COUNTS))
     return counts

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from podium import jobs
 from podium.plans.importing import load_model, import_model
+from podium.plans.refresh import refresh_model
 from podium.schema import LINE_SCHEMA
 from podium.streaming.entries import delivered_lines
+from tests.frames import entries, lookup
 
 
 def test_an_appended_row_is_counted_in_the_same_session(spark, sf0001, scratch):
@@ -26,6 +28,24 @@ def test_an_appended_row_is_counted_in_the_same_session(spark, sf0001, scratch):
     assert total() > before
 
 
+def test_a_refresh_counts_rows_added_to_the_loaded_entries(spark, sf0001, scratch):
+    for table in ("entry_rows", "entry_lines", "noc_codes"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{scratch}/{table}.parquet")
+    before = dict(jobs.incremental_model_refresh(spark, scratch).collect())
+    source = spark.read.parquet(f"{scratch}/entry_rows.parquet")
+    row = source.filter("year >= 1920 and event like '% Men''s %'").limit(1).collect()
+    spark.createDataFrame(row, source.schema).withColumn("id", F.lit(-1).cast("long")).write.mode("append").parquet(f"{scratch}/entry_rows.parquet")
+    after = dict(jobs.incremental_model_refresh(spark, scratch).collect())
+    assert after["athlete"] == before["athlete"] + 1 and after["participation"] > before["participation"]
+
+
+def test_a_refresh_compares_loaded_rows_that_have_no_files(spark, scratch):
+    lines, codes = spark.createDataFrame([], LINE_SCHEMA), lookup(spark, ("AAA", "A", ""))
+    refresh_model(entries(spark, {"id": 1}), lines, codes, scratch)
+    counts = dict(refresh_model(entries(spark, {"id": 1}, {"id": 2}), lines, codes, scratch).collect())
+    assert counts["athlete"] == 2
+
+
 def test_an_empty_season_survives_storing(spark, sf0001, scratch):
     rows = spark.read.parquet(f"{sf0001}/entry_rows.parquet").withColumn("season", F.lit(""))
     import_model(rows, spark.read.parquet(f"{sf0001}/noc_codes.parquet"), scratch, audit=False)
