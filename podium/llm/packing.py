@@ -19,9 +19,12 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -111,65 +114,128 @@ def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> Da
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
 
 
-def fillings(room: int, counts: dict[int, int], lengths: list[int], width: int) -> list[Filling]:
-    """Up to about ``width`` fillings of ``room`` that aren't dominated, the fullest first.
+def with_copies(sums: int, length: int, n: int) -> int:
+    """``sums`` (bit k: the sum k can be made) after up to ``n`` pieces of one length were added."""
+    step = 1
+    while n:
+        taken = min(step, n)
+        sums |= sums << taken * length
+        n, step = n - taken, 2 * step
+    return sums
 
-    A filling is dominated when a longer piece could stand in for one of its
-    pieces. Taking the largest piece that fits at each turn never gives such a
-    filling; the turns may pass over some of the largest to find a closer fit.
+
+def dominated(filling: Filling, slack: int, spare: int) -> bool:
+    """Whether a piece left over could stand in for shorter pieces of ``filling``, or join it.
+
+    ``spare`` has a bit for each length left over, ``slack`` is the room that the filling leaves.
     """
-    found: dict[Filling, int] = {}
-    open_ = [(room, 0, ())]
-    while open_ and len(found) < width:
-        left, at, chosen = open_.pop()
-        low, high = at, len(lengths)
-        while low < high:
-            middle = (low + high) // 2
-            low, high = (low, middle) if lengths[middle] <= left else (middle + 1, high)
-        if low == len(lengths):
-            found[chosen] = left
-            if not left:
-                break
-            continue
-        # The last pushed is tried first: the largest that fits.
-        for k in range(min(len(lengths), low + (3 if len(chosen) < 3 else 1)) - 1, low - 1, -1):
-            n = min(counts[lengths[k]], left // lengths[k])
-            open_.append((left - n * lengths[k], k + 1, (*chosen, (lengths[k], n))))
-    return sorted(found, key=found.get)
+    sums, shorter = 1, sorted(filling)
+    for k in range(len(shorter) + 1):
+        near, reach = sums, 0
+        while reach < slack:
+            step = min(reach + 1, slack - reach)
+            near, reach = near | near << step, reach + step
+        fits = near & spare
+        if k < len(shorter):
+            fits &= (2 << shorter[k][0]) - 1
+            sums = with_copies(sums, *shorter[k])
+        if k and fits >> shorter[k - 1][0] + 1 or not k and fits:
+            return True
+    return False
+
+
+def fillings(room: int, counts: dict[int, int], width: int) -> Iterator[Filling]:
+    """The fillings of ``room`` that no other dominates, the fullest first and of equal ones that with the longest pieces.
+
+    A table of all sums that the pieces can make leads to each filling without
+    a dead end. After ``width`` fillings, dominated ones included, it stops.
+    """
+    lengths = array("q", sorted(k for k, n in counts.items() if n and k <= room))
+    copies = array("q", [counts[k] for k in lengths])
+    del counts
+    # For each sum, how many of the shortest lengths it takes to make it.
+    needs = array("i", [0] + [len(lengths) + 1] * room)
+    sums, every = 1, (2 << room) - 1
+    for k, (length, n) in enumerate(zip(lengths, copies), 1):
+        new = with_copies(sums, length, min(n, room // length)) & every
+        fresh, sums = new & ~sums, new
+        while fresh:
+            needs[fresh.bit_length() - 1] = k
+            fresh ^= 1 << fresh.bit_length() - 1
+        if sums == every:
+            break
+
+    def made(total: int, among: int) -> Iterator[Filling]:
+        if not total:
+            yield ()
+            return
+        for k in range(min(among, bisect_right(lengths, total)), needs[total] - 1, -1):
+            length = lengths[k - 1]
+            for n in range(min(copies[k - 1], total // length), 0, -1):
+                if needs[total - n * length] < k:
+                    for rest in made(total - n * length, k - 1):
+                        yield ((length, n), *rest)
+
+    spare = sum(1 << k for k in lengths)
+    full = (f for total in range(room, -1, -1) if needs[total] <= len(lengths) for f in made(total, len(lengths)))
+    for filling in islice(full, width):
+        used = sum(1 << k for k, n in filling if n == copies[bisect_right(lengths, k) - 1])
+        if not dominated(filling, room - sum(k * n for k, n in filling), spare ^ used):
+            yield filling
+
+
+def longest_first(counts: dict[int, int], capacity: int) -> list[tuple[Filling, int]]:
+    """The plan that takes the longest piece that fits at each turn."""
+    left, used = dict(sorted(counts.items(), reverse=True)), []
+    while left:
+        room, filling = capacity, []
+        for length, n in left.items():
+            if length <= room:
+                filling.append((length, min(n, room // length)))
+                room -= length * filling[-1][1]
+                if not room:
+                    break
+        times = min(left[k] // n for k, n in filling)
+        for k, n in filling:
+            left[k] -= n * times
+            if not left[k]:
+                del left[k]
+        used.append((tuple(filling), times))
+    return used
 
 
 def plan(counts: dict[int, int], capacity: int = CAPACITY, width: int = 60, most_steps: int = 20_000) -> list[tuple[Filling, int]]:
     """Fillings and how often each is used, for ``counts`` pieces of each length.
 
-    The first descent takes the best fit throughout and becomes the plan to
-    beat. The search ends when a plan meets the lower bound, all fillings are
-    tried or after ``most_steps``.
+    Taking the longest piece that fits throughout gives the plan to beat. The
+    search ends when a plan meets the lower bound, all fillings are tried or
+    after ``most_steps``.
     """
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
     left = dict(counts)
-    best: list[tuple[Filling, int]] = []
-    best_size = None
-    # One level for each filling chosen, with the fillings still to try in its place.
-    levels: list[list[Filling]] = []
+    best = longest_first(counts, capacity)
+    best_size = sum(times for _, times in best)
+    if best_size == least:
+        return best
+    # One level for each filling chosen: its longest piece and what is still to try beside it.
+    levels: list[tuple[int, Iterator[Filling]]] = []
     chosen: list[tuple[Filling, int]] = []
     waste = size = steps = 0
     forward = True
     while True:
         lengths = sorted((k for k, n in left.items() if n), reverse=True) if forward else []
         if forward and not lengths:
-            best, best_size = list(chosen), size
+            if size < best_size:
+                best, best_size = list(chosen), size
             if size == least:
                 return best
             forward = False
         steps += 1
-        if forward and best_size is not None and (waste > (best_size - 1) * capacity - total or steps > most_steps):
+        if forward and (waste > (best_size - 1) * capacity - total or steps > most_steps):
             forward = False
         if forward:
-            left[lengths[0]] -= 1
-            rest = fillings(capacity - lengths[0], left, [k for k in lengths if left[k]], width)[:3][::-1]
-            left[lengths[0]] += 1
-            levels.append([tuple(sorted((Counter(dict(f)) + Counter({lengths[0]: 1})).items(), reverse=True)) for f in rest])
+            levels.append((lengths[0], fillings(capacity - lengths[0], left | {lengths[0]: left[lengths[0]] - 1}, width)))
         elif chosen:
             filling, times = chosen.pop()
             for k, n in filling:
@@ -178,13 +244,15 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, width: int = 60, most
             size -= times
         else:
             return best
-        if not levels[-1] or steps > most_steps and best_size is not None:
+        longest, rest = levels[-1]
+        filling = None if steps > most_steps else next(rest, None)
+        if filling is None:
             levels.pop()
             forward = False
             if not levels:
                 return best
             continue
-        filling = levels[-1].pop()
+        filling = tuple(sorted((Counter(dict(filling)) + Counter({longest: 1})).items(), reverse=True))
         times = min(left[k] // n for k, n in filling)
         for k, n in filling:
             left[k] -= n * times

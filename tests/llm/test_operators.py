@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
 from collections import Counter, defaultdict
@@ -21,6 +22,8 @@ from podium.llm.components import components
 from podium.llm.suffixes import shares_prefix, suffix_array
 from podium.llm.tables import fold
 
+# Lengths that fill three sequences to the last place.
+EXACT_FIT = (2500, 1500, 1450, 1400, 1396, 1300, 1146, 1000, 596)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -156,7 +159,7 @@ def test_packing(odd_docs, tokenizer_dir):
     assert len(sequences) == -(-sum(r.length for r in rows) // 4096)
 
 
-@pytest.mark.parametrize("counts, best", [({}, 0), ({5: 3}, 1), ({4096: 7, 1: 1}, 8), ({2049: 5, 2047: 3, 1: 2}, 5), ({1: 5000}, 2)])
+@pytest.mark.parametrize("counts, best", [({}, 0), ({5: 3}, 1), ({4096: 7, 1: 1}, 8), ({2049: 5, 2047: 3, 1: 2}, 5), ({1: 5000}, 2), (dict.fromkeys(EXACT_FIT, 1), 3), (dict.fromkeys(EXACT_FIT, 50), 150)])
 def test_packing_plan(counts, best):
     used = Counter()
     plan = packing.plan(counts)
@@ -166,6 +169,20 @@ def test_packing_plan(counts, best):
     assert used == Counter(counts) and sum(times for _, times in plan) == best
 
 
+def test_fillings_are_all_that_none_dominates():
+    counts, room = {9: 1, 7: 2, 5: 1, 4: 2, 3: 1, 2: 1}, 14
+    every = [tuple((k, n) for k, n in zip(counts, ns) if n) for ns in itertools.product(*(range(n + 1) for n in counts.values()))]
+    fits = [f for f in every if sum(k * n for k, n in f) <= room]
+
+    def stands_in(f):
+        pieces, slack = [k for k, n in f for _ in range(n)], room - sum(k * n for k, n in f)
+        spare = [k for k, n in counts.items() if n > dict(f).get(k, 0)]
+        sums = {(sum(c), max(c, default=0)) for size in range(len(pieces) + 1) for c in itertools.combinations(pieces, size)}
+        return any(total <= x <= total + slack and longest < x for x in spare for total, longest in sums)
+
+    assert sorted(packing.fillings(room, counts, 10_000)) == sorted(f for f in fits if not stands_in(f))
+
+
 def test_shards(odd_docs):
     rows = sharding.assigned(odd_docs, shards=4).collect()
     assert len(rows) == odd_docs.count()
