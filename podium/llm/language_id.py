@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.batches import slices, sums, text_bytes
-from podium.llm.tables import bounded_sample
+from podium.llm.tables import even_sample
 
 UNDETERMINED = "und"
 SUBWORD_BYTES = (2, 3, 4)
@@ -135,9 +135,9 @@ def train(
 
 
 def fit(docs: DataFrame, learnable: Column, sample_rows: int = 4000, longest: int = 50_000) -> LanguageModel:
-    """Train on at most ``sample_rows`` labelled documents of up to ``longest`` characters each."""
+    """Train on at most ``sample_rows`` labelled documents of up to ``longest`` characters each, with every language among them."""
     known = docs.filter(learnable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.length("text") <= longest))
-    rows = bounded_sample(known.select("doc_id", "text", "lang"), "doc_id", sample_rows).orderBy("doc_id").collect()
+    rows = even_sample(known.select("doc_id", "text", "lang"), "lang", sample_rows).orderBy("doc_id", "lang", "text").collect()
     return train([r.text for r in rows], [r.lang for r in rows])
 
 

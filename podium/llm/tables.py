@@ -75,6 +75,19 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.filter(h <= F.lit(cut)).limit(rows) if cut is not None else df.limit(0)
 
 
+def even_sample(df: DataFrame, by: str, rows: int) -> DataFrame:
+    """At most ``rows`` different rows, taken from each value of ``by`` in turn, so that rare values are in it too.
+
+    Only hashes are ranked, and those of a frequent value are first thinned out
+    in several tasks.
+    """
+    marked = df.withColumn("_h", F.xxhash64(*df.columns))
+    place = lambda *keys: F.row_number().over(Window.partitionBy(by, *keys).orderBy("_h"))
+    smallest = marked.select(by, "_h").distinct().withColumn("_deal", F.pmod("_h", F.lit(64))).withColumn("_place", place("_deal")).filter(F.col("_place") <= rows)
+    chosen = smallest.withColumn("_place", place()).orderBy("_place", "_h").limit(rows).select(by, "_h")
+    return marked.join(F.broadcast(chosen), [by, "_h"]).dropDuplicates([by, "_h"]).select(df.columns)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of an input folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

@@ -260,6 +260,12 @@ def test_languages_of_held_out_documents(spark, sf001, odd_docs):
         assert (r.lang_pred == "und") == (not t or t.isspace()) and 0 <= r.score <= 1
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(k, f"common words {k}", "en") for k in range(6000)] + [(6000 + k, f"λόγια σπάνια {k}", "el") for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.fit(docs, F.lit(True), sample_rows=100).languages == ["el", "en"]
+
+
 def test_quality_of_held_out_documents(spark, sf001, odd_docs):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     model = quality_model.fit(docs, labels, fold("doc_id", 4) != 2)
