@@ -31,14 +31,24 @@ KIND = np.full(256, 7, np.uint8)
 KIND[97:123], KIND[65:91], KIND[48:58], KIND[128:] = 0, 1, 2, 8
 KIND[[9, 11, 12, 13, 32]], KIND[10] = 3, 4
 KIND[np.frombuffer(b"#*$%&|<>", np.uint8)], KIND[np.frombuffer(b"!?", np.uint8)] = 5, 6
-WORD_PREFIX = 6
+
+
+def word_hashes(raw: np.ndarray, gap: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """A polynomial hash over all bytes of each word; ``gap`` marks the bytes between words."""
+    spans = np.diff(np.append(begins, len(raw)))
+    if not len(spans):
+        return np.zeros(0, np.uint64)
+    powers = np.cumprod(np.full(spans.max(), 0x100000001B3, np.uint64))
+    terms = powers[np.arange(begins[0], len(raw)) - np.repeat(begins, spans)]
+    terms *= np.where(gap, 0, raw.astype(np.uint16) + 1)[begins[0] :].astype(np.uint64)
+    return np.add.reduceat(terms, begins - begins[0])
 
 
 def passages(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row of features per passage, and the first passage of each document (plus the end).
 
     The features are the shares of each kind of byte, the words per byte and
-    the share of different words, told apart by their first bytes.
+    the share of different words, told apart by all their bytes.
     """
     sizes = np.diff(starts)
     n = np.maximum(1, -(-sizes // PASSAGE_BYTES))
@@ -50,11 +60,7 @@ def passages(raw: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     length = np.maximum(1, shares.sum(axis=1))
     gap = (kind == 3) | (kind == 4)
     begins = np.flatnonzero(~gap & (np.append(True, gap[:-1]) | (place == 0)))
-    padded = np.append(raw, np.zeros(WORD_PREFIX, np.uint8)).astype(np.uint64)
-    prefix = np.zeros(len(begins), np.uint64)
-    for k in range(WORD_PREFIX):
-        prefix = prefix * np.uint64(257) + padded[begins + k]
-    mixed = (prefix * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+    mixed = (word_hashes(raw, gap, begins) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
     words = np.bincount(owner[begins], minlength=first[-1])
     different = np.bincount((np.unique(owner[begins].astype(np.uint64) << np.uint64(32) | mixed) >> np.uint64(32)).astype(int), minlength=first[-1])
     return np.column_stack([shares / length[:, None], words / length, different / np.maximum(1, words)]), first

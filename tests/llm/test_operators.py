@@ -274,6 +274,13 @@ def test_quality_of_held_out_documents(spark, sf001, odd_docs):
     assert quality_model.score(odd_docs, model).filter("score between 0 and 1").count() == odd_docs.count()
 
 
+def test_different_words_are_told_apart_by_all_bytes():
+    samples = ["international internet internal", "the cat the dog the end", "привет приветы приз", " ", "", "a\nb a"]
+    joined = [t.encode() for t in samples]
+    features, _ = quality_model.passages(np.frombuffer(b"".join(joined), np.uint8), np.cumsum([0, *map(len, joined)]))
+    assert features[:, -1].tolist() == [len(set(t.split())) / max(1, len(t.split())) for t in samples]
+
+
 def test_attention_slopes_match_differences():
     rng = np.random.default_rng(1)
     model = quality_model.train(["one two", "### $$$ %%%", "more words here " * 60], [1, 0, 1], hidden=3, steps=5)
