@@ -1,14 +1,14 @@
 """Streaming loads of delivered CSV files, with Structured Streaming.
 
 Delivered files land in a folder as Parquet files of raw lines (the schema of
-:data:`podium.schema.LINE_SCHEMA`), one landed file per delivered CSV file, so
-a file's lines always arrive together. The file source picks new files up in
+:data:`podium.schema.LINE_SCHEMA`). The file source picks new files up in
 order of modification time, which is their landing order.
 
-Both jobs are restartable: progress lives in the checkpoint folder, the loader
-writes through Spark's exactly-once file sink, and the medal table stores each
-batch's full result as a new table version, so a batch that is run again after
-a failure leaves the same result. Nothing is deleted.
+All jobs are restartable: progress lives in the checkpoint folder, the loader
+writes through Spark's exactly-once file sink, the medal table stores each
+batch's full result as a new table version, and the athlete table keeps every
+choice made so far, of which readers take the first. So a batch that is run
+again after a failure leaves the same result. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from podium.operators.rows import bounded_broadcast
-from podium.plans.model import purge_entries
-from podium.schema import DELIVERY_SCHEMA, LINE_SCHEMA
+from podium.operators.rows import bounded_broadcast, first_row_per_key
+from podium.plans.importing import ATHLETE_FIRST_SCHEMA, athlete_first_rows
+from podium.plans.model import ATHLETE_ORDER, purge_entries
+from podium.schema import ATHLETE_SCHEMA, DELIVERY_SCHEMA, LINE_SCHEMA
 from podium.sources.delivered import parse_data_lines, rejected_lines, well_formed_rows
-from podium.sources.sinks import read_table, replace_table
+from podium.sources.sinks import append_rows, read_table, replace_table
 
 # Longer than any delivery: Spark skips files older than this without a message.
 MAX_FILE_AGE = "36500d"
@@ -123,7 +124,8 @@ def start_medal_table(
     """
     rows = purge_entries(well_formed_rows(parse_data_lines(delivered_lines(spark, landing_dir, files_per_batch))))
     medals = rows.where(F.col("medal").isNotNull()).select("noc")
-    codes = bounded_broadcast(lookup.select("noc", F.col("region").alias("country")), lookup_rows)
+    # A lookup row that stands twice must not count a medal twice.
+    codes = bounded_broadcast(lookup.select("noc", F.col("region").alias("country")).distinct(), lookup_rows)
     counts = medals.join(codes, "noc", "left").groupBy("country").agg(F.count(F.lit(1)).alias("n_medals"))
 
     def write_table(batch: DataFrame, batch_id: int) -> None:
@@ -144,3 +146,49 @@ def medal_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The latest medal table written by :func:`start_medal_table`."""
     table = read_table(spark, table_dir, MEDAL_TABLE_SCHEMA)
     return table.orderBy(F.desc("n_medals"), F.asc_nulls_last("country"))
+
+
+def start_athlete_table(
+    spark: SparkSession,
+    landing_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int | None = 1,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keep every athlete's chosen source row up to date as files land.
+
+    The state store holds one row per athlete: the first of all rows seen, in
+    the order that :func:`podium.plans.model.build_athlete` uses, so a late line
+    of an earlier edition replaces what was chosen before. Each batch appends
+    the athletes it touched to ``table_dir``; :func:`athlete_table` reads it.
+    ``state_partitions`` spreads the state over that many tasks for good; the
+    session's number of shuffle partitions is taken unless it is given.
+    """
+    rows = purge_entries(well_formed_rows(parse_data_lines(delivered_lines(spark, landing_dir, files_per_batch))))
+    first = athlete_first_rows(rows)
+
+    def append_choices(batch: DataFrame, batch_id: int) -> None:
+        append_rows(batch, table_dir)
+
+    writer = (
+        first.writeStream.outputMode("update")
+        .foreachBatch(append_choices)
+        .option("checkpointLocation", checkpoint_dir)
+        .queryName("athlete_table")
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    with _state_partitions(spark, state_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return writer.start()
+
+
+def athlete_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The athlete dimension as of the last batch of :func:`start_athlete_table`.
+
+    An athlete's choice only ever moves forward in the order, so the first of
+    all appended choices is the latest, also where a batch was appended twice.
+    """
+    choices = spark.read.schema(ATHLETE_FIRST_SCHEMA).parquet(table_dir)
+    first = first_row_per_key(choices, ["athlete_id"], ATHLETE_ORDER, ATHLETE_ORDER)
+    return first.select(*ATHLETE_SCHEMA.fieldNames())

@@ -64,7 +64,7 @@ def test_loader_survives_a_restart(spark, scratch):
 def test_medal_table_counts_each_line_once(spark, scratch):
     landing, table, checkpoint = (os.path.join(scratch, p) for p in ("landing", "t", "c"))
     one, two = _files()
-    codes = spark.createDataFrame([("AAA", "Alpha"), ("AAA", "Alfa")], "noc string, region string").withColumn(
+    codes = spark.createDataFrame([("AAA", "Alpha"), ("AAA", "Alfa"), ("AAA", "Alfa")], "noc string, region string").withColumn(
         "notes", F.lit("")
     )
     _land(spark, landing, one, 1)
@@ -73,5 +73,18 @@ def test_medal_table_counts_each_line_once(spark, scratch):
     _await(entries.start_medal_table(spark, landing, codes, table, checkpoint))
     got = sorted(tuple(r) for r in entries.medal_table(spark, table).collect())
     # Two golds of the repeated line and one silver; the 1900 row is purged;
-    # the code is listed under two regions and counts under each.
+    # the code is listed under two regions and counts under each, once.
     assert got == [("Alfa", 3), ("Alpha", 3)]
+
+
+def test_athletes_follow_their_earliest_row(spark, scratch):
+    landing, table, checkpoint = (os.path.join(scratch, p) for p in ("landing", "t", "c"))
+    t0 = dt.datetime(2020, 1, 1)
+    early = _line(1, 1996).replace("170", "165")
+    # Made-up deliveries: the earlier edition of athlete 1 lands last, after a repeat.
+    files = [[_line(1, 2000), _line(2, 2000)], [_line(1, 2000), _line(3, 1900)], [early, "1,2,3"]]
+    for k, texts in enumerate(files):
+        _land(spark, landing, _file(f"{k}.csv", t0 + dt.timedelta(days=k), texts, 100 * k), k)
+        _await(entries.start_athlete_table(spark, landing, table, checkpoint))
+    got = {r["athlete_id"]: r["height"] for r in entries.athlete_table(spark, table).collect()}
+    assert got == {1: 165, 2: 170}
