@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from podium.functions.csv_fields import REASON_EMPTY, parse_lines
 from podium.plans.lines import file_profile, line_matches, non_ascii_lines
 from podium.operators.rows import bounded_broadcast
 from podium.plans.model import lookup_with_notes
@@ -94,18 +95,16 @@ def load_entries_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_lookup_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The code lookup from CSV with a header (``NOC,region,notes``), quoted
-    fields, ``NA`` for a missing region; an empty note reads as empty text."""
-    df = (
-        spark.read.schema(LOOKUP_SCHEMA)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", "NA")
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
-    return lookup_with_notes(df)
+    """The code lookup from CSV with a header (``NOC,region,notes``), read by the
+    same rules as the entries: an unquoted ``NA`` or empty field is missing, a
+    quoted field is text as written, and a missing note reads as empty text.
+    Empty lines are skipped; any other malformed line is an error, since codes
+    would silently lose their country."""
+    lines = read_raw_lines(spark, path).where(F.col("line_no") > 1).select("file", "line_no", "text")
+    parsed = parse_lines(lines, "text", LOOKUP_SCHEMA).where(F.coalesce("reason", F.lit("")) != REASON_EMPTY)
+    fault = F.concat(F.lit("malformed lookup line "), F.col("line_no"), F.lit(" of "), F.col("file"))
+    sound = F.when(F.col("reason").isNull(), F.col("noc")).otherwise(F.raise_error(fault).cast("string"))
+    return lookup_with_notes(parsed.select(sound.alias("noc"), "region", "notes"))
 
 
 def raw_file_profile(spark: SparkSession, path: str) -> DataFrame:

@@ -145,7 +145,11 @@ def export_query_csv(df: DataFrame, path: str) -> str:
     """Write any query result as a new CSV version under ``path``, with a
     header; returns the version folder."""
     target = new_version_path(path)
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS).csv(target)
+    writer = df.write.mode("errorifexists").options(**CSV_OPTIONS).option("maxRecordsPerFile", CSV_FILE_ROWS)
+    if len(df.columns) == 1:
+        # An empty field alone would leave an empty line, which readers skip.
+        writer = writer.option("nullValue", _READ_NULL_MARKER)
+    writer.csv(target)
     return target
 
 

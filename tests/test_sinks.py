@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import os
 
-from podium.sources.sinks import append_rows, read_table, replace_table, version_paths
+from podium.sources.sinks import append_rows, export_query_csv, read_csv_export, read_table, replace_table, version_paths
 
 SCHEMA = "k int, v string"
 
@@ -36,3 +36,12 @@ def test_append_goes_into_the_newest_version(spark, scratch):
     append_rows(spark.createDataFrame([(2, "b")], SCHEMA), path)
     schema = spark.createDataFrame([], SCHEMA).schema
     assert sorted(r["k"] for r in read_table(spark, path, schema).collect()) == [1, 2]
+
+
+def test_a_single_column_keeps_its_nulls_in_csv(spark, scratch):
+    for k, kind in enumerate(("string", "double")):
+        values = [None, "", "NA", None] if kind == "string" else [None, 1.5]
+        df = spark.createDataFrame([(v,) for v in values], f"v {kind}")
+        export_query_csv(df, os.path.join(scratch, str(k)))
+        got = [r["v"] for r in read_csv_export(spark, os.path.join(scratch, str(k)), df.schema).collect()]
+        assert sorted(map(repr, got)) == sorted(map(repr, values))
