@@ -16,7 +16,7 @@ import os
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -36,7 +36,7 @@ from podium.plans.model import (
 from podium.operators.rows import first_row_per_key
 from podium.schema import ATHLETE_SCHEMA, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
 from podium.session import run_together
-from podium.sources.sinks import latest_version, new_version_path, path_exists, row_count_table, write_parquet
+from podium.sources.sinks import append_rows, latest_version, new_version_path, path_exists, row_count_table, write_parquet
 
 # The fact table is laid out by year, so edition-level reports and year ranges
 # read only the folders they need. Text stays out of folder names, which can't
@@ -99,7 +99,7 @@ def store_lookup(lookup: DataFrame, purged: DataFrame, path: str) -> DataFrame:
     added = missing_codes(purged, stored).select(
         "noc", F.lit(None).cast("string").alias("region"), F.lit(None).cast("string").alias("notes")
     )
-    added.write.mode("append").parquet(path)
+    append_rows(added, path)
     return spark.read.schema(LOOKUP_SCHEMA).parquet(path)
 
 
@@ -121,8 +121,8 @@ def athlete_first_rows(purged: DataFrame) -> DataFrame:
 class VersionWriter:
     """Writes the tables of one new model version under a root folder.
 
-    ``store`` writes a model table and records its row count, observed during
-    the write; ``commit`` audits the stored tables and writes the row counts
+    ``store`` writes a model table and records its row count, which the files'
+    footers tell; ``commit`` audits the stored tables and writes the row counts
     last, which makes the version complete and visible to :func:`load_model`.
     """
 
@@ -135,10 +135,10 @@ class VersionWriter:
         return os.path.join(self.version, name)
 
     def store(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        written = Observation(name)
-        write_parquet(df.observe(written, F.count(F.lit(1)).alias("n")), self.location(name), partition_by)
-        self.rows[name] = int(written.get["n"])
-        return self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(self.location(name))
+        write_parquet(df, self.location(name), partition_by)
+        stored = self.spark.read.schema(MODEL_SCHEMAS[name]).parquet(self.location(name))
+        self.rows[name] = stored.count()
+        return stored
 
     def store_side(self, name: str, df: DataFrame) -> DataFrame:
         write_parquet(df, self.location(name))

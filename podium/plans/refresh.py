@@ -35,7 +35,7 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -115,6 +115,34 @@ def rows_fingerprint(df: DataFrame) -> str:
     return ":".join(map(str, df.agg(F.count(F.lit(1)), total(), total(F.lit(1))).first()))
 
 
+def added_fact_rows(
+    new_purged: DataFrame, staging: DataFrame, known: DataFrame, known_rows: int | None, contest: DataFrame
+) -> DataFrame:
+    """Fact rows that a model gains with the purged rows ``new_purged``: those
+    matched to the contests ``known`` before, and every row of ``staging``, old
+    and new, matched to the contests that ``contest`` has besides."""
+    added = _null_safe_anti(contest, known, ["discipline", "sport", "gender"])
+    delta = build_participation(new_purged, known, known_rows)
+    n_added = added.count()
+    if n_added:
+        stored_rows = purge_entries(staging)
+        if n_added <= LABEL_FILTER_LIMIT:
+            # A short list of new labels goes into the scan as a filter, so
+            # Parquet skips row groups whose events cannot match.
+            labels = [r["label"] for r in contest_labels(added).select("label").distinct().collect()]
+            stored_rows = stored_rows.where(F.col("event").isin(labels))
+        delta = delta.unionByName(build_participation(stored_rows, added, n_added))
+    return delta
+
+
+def of_same_years(fact: DataFrame, rows: DataFrame) -> DataFrame:
+    """The part of a stored fact whose keys can equal those of ``rows``: the fact
+    lies in folders by year, and only the folders of their years are read."""
+    years = [r["year"] for r in rows.select("year").distinct().collect()]
+    known = F.col("year").isin([y for y in years if y is not None])
+    return fact.where(known | F.col("year").isNull() if None in years else known)
+
+
 def merge_model(
     prev_version: str,
     prev_rows: dict[str, int],
@@ -160,35 +188,24 @@ def merge_model(
             lambda: out.store("contest", prev.contest.unionByName(build_contest(new_purged)).distinct()),
         ]
     )
-    added = _null_safe_anti(contest, prev.contest, ["discipline", "sport", "gender"])
-    delta = build_participation(new_purged, prev.contest, prev.rows.get("contest"))
-    n_added = added.count()
-    if n_added:
-        stored_rows = purge_entries(staging)
-        if n_added <= LABEL_FILTER_LIMIT:
-            # A short list of new labels goes into the scan as a filter, so
-            # Parquet skips row groups whose events cannot match.
-            labels = [r["label"] for r in contest_labels(added).select("label").distinct().collect()]
-            stored_rows = stored_rows.where(F.col("event").isin(labels))
-        delta = delta.unionByName(build_participation(stored_rows, added, n_added))
+    delta = added_fact_rows(new_purged, staging, prev.contest, prev.rows.get("contest"), contest)
     # Only the new fact rows are written, into a folder of their own; the
     # version lists it with the stored parts, so no stored row is copied.
     part = new_version_path(os.path.join(path, "fact_parts"))
-    written = Observation("delta")
-    write_parquet(delta.observe(written, F.count(F.lit(1)).alias("n")), part, FACT_PARTITIONS)
-    out.rows["participation"] = prev.rows["participation"] + int(written.get["n"])
+    write_parquet(delta, part, FACT_PARTITIONS)
+    added_fact = spark.read.schema(MODEL_SCHEMAS["participation"]).parquet(part)
+    added_rows = added_fact.count()
+    out.rows["participation"] = prev.rows["participation"] + added_rows
     out.store_side(FACT_PARTS, _fact_parts(spark, prev_version).unionByName(spark.createDataFrame([(part,)], FACT_PARTS_SCHEMA)))
     out.store_side(RUNS, runs)
     out.store_side(CODES, codes)
     out.store_side(LOADED, loaded)
     previous_keys = spark.read.parquet(os.path.join(prev_version, PRIMARY_KEY_AUDIT))
     previous_links = spark.read.parquet(os.path.join(prev_version, FOREIGN_KEY_AUDIT))
-    added_rows = int(written.get["n"])
-    added_fact = spark.read.schema(MODEL_SCHEMAS["participation"]).parquet(part)
 
     def key_audit(merged: Model) -> DataFrame:
         dims = audit_primary_keys(merged, tables=("team", "edition", "athlete", "contest"))
-        fact = merged_fact_key_audit(previous_keys, prev.participation, added_fact, added_rows)
+        fact = merged_fact_key_audit(previous_keys, of_same_years(prev.participation, added_fact), added_fact, added_rows)
         return dims.unionByName(fact)
 
     def link_audit(merged: Model) -> DataFrame:
