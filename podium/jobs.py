@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from podium import schema
 from podium.functions import labels
 from podium.operators import rows
-from podium.plans import audits, checks, cohorts, exports, importing, lines, medals, model, report, standings, trends
+from podium.plans import audits, changes, checks, cohorts, constraints, dispersion, exports, importing, lines, medals, model, people, periods, report, standings, suggestions, trends
 from podium.plans.importing import import_and_normalize as run_import
 from podium.plans.importing import COUNTS, import_model, load_model, store_lookup
 from podium.plans.model import Model
@@ -177,6 +177,21 @@ def incremental_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_model(_raw(spark, data_dir), read_entry_lines(spark, data_dir), _lookup(spark, data_dir), folder, loaded)
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the delivered lines and writes the rows that they add to and remove
+    from each table of the stored model."""
+    root = work_path(spark, "changes", input_tag(data_dir))
+    new_rows = store_entry_lines(read_entry_lines(spark, data_dir), os.path.join(root, "staging"), os.path.join(root, "quarantine"))
+    before = stored_model(spark, data_dir)
+    return changes.refresh_changes(before, _raw(spark, data_dir), new_rows, _lookup(spark, data_dir), os.path.join(root, "changes"))
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the model without the rows that break a key, link or value rule,
+    and those rows beside it."""
+    return constraints.enforce_constraints(stored_model(spark, data_dir), work_path(spark, "constrained", input_tag(data_dir)))
+
+
 # Exports.
 
 
@@ -197,6 +212,14 @@ def edition_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Audits.
 
 
+def suggest_code_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggestions.suggest_code_matches(_purged(spark, data_dir), _lookup(spark, data_dir))
+
+
+def likely_double_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return people.likely_double_athletes(stored_model(spark, data_dir).athlete, _purged(spark, data_dir))
+
+
 def audit_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_lookup_codes(_purged(spark, data_dir), _lookup(spark, data_dir))
 
@@ -494,3 +517,13 @@ def approx_distinct_athletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.approx_median_weight(stored_model(spark, data_dir))
+
+
+def measure_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dispersion.measure_dispersion(stored_model(spark, data_dir))
+
+
+def approx_athletes_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores yearly athlete sketches and estimates every period from them."""
+    sketches = periods.store_yearly_sketches(stored_model(spark, data_dir), work_path(spark, "sketches", input_tag(data_dir)))
+    return periods.athletes_by_period(sketches)

@@ -9,10 +9,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-# Largest number of rows that a side of a join may hold to be broadcast to
-# every executor. A dimension above it is joined with a shuffle instead.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest size of a join side that is broadcast to every executor, from its row
+# count and the width of its columns. A side above it is joined with a shuffle.
+BROADCAST_BYTE_LIMIT = 256 << 20
+# Bytes that a text column is taken to need in a broadcast row, and any other.
+TEXT_BYTES, VALUE_BYTES = 128, 16
 
 
 def nulls_last_key(columns: Sequence[str]) -> list[Column]:
@@ -55,13 +58,18 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def bounded_broadcast(df: DataFrame, n_rows: int | None, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join only when the side's row count is known and bounded.
+def row_bytes(df: DataFrame) -> int:
+    """Estimated bytes of a row of ``df`` in memory."""
+    return sum(TEXT_BYTES if isinstance(f.dataType, StringType) else VALUE_BYTES for f in df.schema.fields)
+
+
+def bounded_broadcast(df: DataFrame, n_rows: int | None, limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint a broadcast join only when the side's size is known and bounded.
 
     With an unknown or large count the DataFrame is returned unhinted; Spark then
     plans a shuffle join, and adaptive execution may still broadcast it once the
     real size is measured at run time.
     """
-    if n_rows is not None and n_rows <= limit:
+    if n_rows is not None and n_rows * row_bytes(df) <= limit:
         return F.broadcast(df)
     return df

@@ -25,6 +25,11 @@ SQL_MODULES = [
     "podium.plans.exports",
     "podium.plans.importing",
     "podium.plans.refresh",
+    "podium.plans.changes",
+    "podium.plans.constraints",
+    "podium.plans.dispersion",
+    "podium.plans.people",
+    "podium.plans.suggestions",
     "podium.sources.delivered",
 ]
 
@@ -70,5 +75,5 @@ def test_job_matches_equivalent_sql(spark, data_root, folder, job):
         _connections[path] = duck(path)
     got = getattr(jobs, job)(spark, path).collect()
     want = _connections[path].execute(EQUIVALENT[job]).fetchall()
-    assert got or job in {"audit_foreign_keys"}, "an empty result proves nothing"
+    assert got or job in {"audit_foreign_keys", "likely_double_athletes"}, "an empty result proves nothing"
     assert difference(got, want) is None, difference(got, want)
