@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm import exact_dedup, language_id, packing, pieces, quality_model, quality_rules, repeated_spans, sharding, simhash, token_counts
-from podium.llm.tables import fold, read_table
+from podium.llm import exact_dedup, language_id, main_text, manifest, packing, pieces, quality_model, quality_rules, repeated_spans, sharding, simhash, spelling, token_counts
+from podium.llm.tables import fold, read_table, stored
 
 
 def vocabulary(name: str) -> str:
@@ -76,3 +76,30 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return done.select(
         "document.doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def certify_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest and proof of every document under one root, checked against a delivery in which some ``n_chars`` are one too high."""
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    delivered = {"n_chars": F.when(altered, F.col("n_chars").cast("bigint") + 1).otherwise(F.col("n_chars"))}
+    proven = manifest.manifest(read_table(spark, data_dir, "documents"), delivered)
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def group_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants among the words of all documents, after one letter was dropped from about one run in a hundred."""
+    run = F.col("run")
+    h = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), run).cast("binary"))
+    at = (h % F.length(run)).cast("int")
+    typo = F.concat(F.substring(run, F.lit(1), at), F.substring(run, at + 2, F.length(run)))
+    vocabulary = spelling.words(read_table(spark, data_dir, "documents"), 5, 3, F.when(h % 97 == 0, typo).otherwise(run))
+    return spelling.variants(stored(vocabulary, "vocabulary"))
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages")
+    return main_text.extract(pages, main_text.fit(pages)).withColumn("n_chars", F.length("text").cast("long"))
