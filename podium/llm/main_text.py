@@ -34,6 +34,8 @@ TRAINING_PAGES, PASSES = 400, 3
 FIRST_WEIGHT, HIGHEST = -0.1, -0.01
 # Lists of links hold few words besides, and what is known to be outside an article scores too low to be bridged.
 KNOWN = {"a": -1.0, "outside": -50.0}
+# Tags that carry the text of any article, and the least they can score, so that a short last paragraph stays.
+TEXT_TAGS, TEXT_LOWEST = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol blockquote pre".split()), -0.2
 
 # Comments, elements without text of the page, tags, and declarations.
 MARKUP = re.compile(
@@ -210,7 +212,8 @@ def learned(pages: list[str]) -> dict[str, float]:
                         for tag, n in [*parts[k].within.items(), *(parts[k].before.items() if k > a else ())]:
                             step[tag] += sign * n
                 for tag, n in step.items():
-                    weights[tag] = min(HIGHEST, weights[tag] + (n > 0) - (n < 0))
+                    moved = min(HIGHEST, weights[tag] + (n > 0) - (n < 0))
+                    weights[tag] = max(TEXT_LOWEST, moved) if tag in TEXT_TAGS else moved
             for tag, weight in weights.items():
                 sums[tag] += weight - FIRST_WEIGHT
     return KNOWN | {tag: FIRST_WEIGHT + total / (PASSES * len(examples)) for tag, total in sums.items()}
