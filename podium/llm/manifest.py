@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.tables import gapless_rank, numbered, stored
+from podium.operators.rows import bounded_broadcast
 
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 # Levels that one round of windows climbs; a window holds 2 to this power rows.
@@ -50,8 +51,10 @@ def halved(n: Column, times: int) -> Column:
 def climb(nodes: DataFrame) -> DataFrame:
     """``nodes`` (group, place, n, node) with ``path``, the siblings on the next ``LEVELS`` levels, and ``top``,
     which the first row of each block holds: the node above the block."""
-    rows = Window.partitionBy("group", F.shiftright("place", LEVELS)).orderBy("place")
-    df = nodes.withColumn("node_0", F.col("node"))
+    rows = Window.partitionBy("group", "_block").orderBy("place")
+    # Dealt by block, whatever dealt the rows before: a group can be far too large for one task.
+    dealt = nodes.withColumn("_block", F.shiftright("place", LEVELS)).repartition("group", "_block")
+    df = dealt.withColumn("node_0", F.col("node"))
     for level in range(LEVELS):
         node, apart = F.col(f"node_{level}"), 1 << level
         starts = lambda width: F.col("place") % width == 0
@@ -70,8 +73,9 @@ def climb(nodes: DataFrame) -> DataFrame:
 def hashed_up(nodes: DataFrame) -> DataFrame:
     """``group``, ``place``, ``path`` and ``root`` of every row of ``nodes`` (group, place, node), whose places count from 0 in each group."""
     sizes = nodes.groupBy("group").agg(F.count(F.lit(1)).alias("n"))
-    most = sizes.agg(F.max("n")).first()[0] or 1
-    rounds = [stored(climb(nodes.join(sizes, "group").select("group", "place", "n", "node")), "manifest-0")]
+    most, groups = sizes.agg(F.coalesce(F.max("n"), F.lit(1)), F.count(F.lit(1))).first()
+    sized = nodes.join(bounded_broadcast(sizes, groups), "group").select("group", "place", "n", "node")
+    rounds = [stored(climb(sized), "manifest-0")]
     while most > 1 << LEVELS:
         most = (most - 1 >> LEVELS) + 1
         tops = rounds[-1].filter("top is not null").select(
@@ -84,7 +88,7 @@ def hashed_up(nodes: DataFrame) -> DataFrame:
         rest = upper.select("group", F.col("place").alias("_block"), F.col("path").alias("_rest"))
         return rows.withColumn("_block", F.shiftright("place", LEVELS)).join(rest, ["group", "_block"]).withColumn("path", F.concat("path", "_rest"))
 
-    return reduce(below, reversed(rounds)).join(roots, "group").select("group", "place", "path", "root")
+    return reduce(below, reversed(rounds)).join(bounded_broadcast(roots, groups), "group").select("group", "place", "path", "root")
 
 
 def in_order(df: DataFrame, group: Column, order: list[str], step: str) -> DataFrame:
@@ -114,7 +118,8 @@ def manifest(docs: DataFrame, delivered: dict[str, Column] | None = None) -> Dat
     langs = stored(in_order(tops, F.lit(""), ["_lang"], "subroots"), "subroots")
     upper = hashed_up(langs.select("group", "place", "node")).join(langs, ["group", "place"])
     upper = upper.select(F.col("_lang").alias("group"), F.col("node").alias("subroot"), "root", F.col("path").alias("_upper"))
-    whole = placed.join(lower.select("group", "place", "path"), ["group", "place"]).join(upper, "group").withColumn("path", F.concat("path", "_upper"))
+    paths = placed.join(lower.select("group", "place", "path"), ["group", "place"])
+    whole = paths.join(bounded_broadcast(upper, langs.count()), "group").withColumn("path", F.concat("path", "_upper"))
     folded = F.aggregate("path", F.coalesce("_now", "leaf"), lambda node, side: digest(side["before"], node, side["after"]))
     return whole.select("doc_id", "leaf", "subroot", "root", "path", folded.alias("folded_root"))
 
