@@ -12,13 +12,13 @@ import pyarrow.compute as pc
 STEP_BYTES = 1 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``STEP_BYTES`` of text each."""
+def slices(batch: pa.RecordBatch, column: str = "text", step: int = STEP_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about ``step`` bytes of text each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         base = ends[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(ends, base + STEP_BYTES, side="right")))
+        to = max(at + 1, int(np.searchsorted(ends, base + step, side="right")))
         yield batch.slice(at, to - at)
         at = to
 
@@ -61,3 +61,15 @@ class WordCache(dict):
             self.clear()
             new = list(words)
         self.update(zip(new, self.encode(new)))
+
+    def of(self, words: list) -> list:
+        """What became of each of ``words``, which are all different."""
+        found = list(map(self.get, words))
+        new = [k for k, f in enumerate(found) if f is None]
+        if new:
+            made = list(self.encode([words[k] for k in new]))
+            if len(self) + len(new) > self.limit:
+                self.clear()
+            for k, ids in zip(new, made):
+                found[k] = self[words[k]] = ids
+        return found

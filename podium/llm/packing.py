@@ -33,15 +33,15 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.batches import WordCache, slices
+from podium.llm.batches import WordCache, slices, text_bytes
 from podium.llm.tables import gapless_rank, numbered
 
 CAPACITY = 4096
 END_ID = 1
-# Python counts these four as white space, tokenizers don't.
+# Bytes of text whose words are looked up together.
+TEXT_BYTES = 4 << 20
 # Runs of letters, single digits and runs of signs.
 PARTS = regex.compile(r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
-SEPARATORS = "\x1c\x1d\x1e\x1f"
 # A filling: how many pieces of each length share a sequence.
 Filling = tuple[tuple[int, int], ...]
 
@@ -80,35 +80,56 @@ def word_ids(tokenizer_path: str) -> WordCache:
         return [low] if low.isalpha() else PARTS.findall(low)
 
     def encode(new: list[str]) -> Iterator[bytes]:
-        cut = [parts(w) for w in new]
+        cut = [parts(w.strip(" \n")) for w in new]
         known.learn(cut)
         return (b"".join([known[p] for p in c]) for c in cut)
 
     return WordCache(encode)
 
 
-def words(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ") if any(c in text for c in SEPARATORS) else text.split()
+def token_ids(raw: np.ndarray, starts: np.ndarray, known: WordCache) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each with an end id, and where each text's ids start (plus the end).
+
+    ``raw`` holds the texts' bytes one after another from ``starts`` on. A word
+    is cut after its blank or newline. Each different word is looked up once,
+    and numpy puts the ids in order.
+    """
+    cut = np.zeros(len(raw) + 1, bool)
+    cut[1:] = (raw == 32) | (raw == 10)
+    cut[starts] = True
+    edges = np.flatnonzero(cut)
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(raw)]
+    coded = pa.Array.from_buffers(pa.string(), len(edges) - 1, buffers).dictionary_encode()
+    found = known.of(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+    sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+    word = coded.indices.to_numpy()
+    n = sizes[word]
+    before = np.append(0, np.cumsum(n))
+    at = np.repeat((np.cumsum(sizes) - sizes)[word] - before[:-1], n) + np.arange(before[-1])
+    ids = np.frombuffer(b"".join(found), "<u4")[at]
+    ends = before[np.searchsorted(edges, starts)]
+    return np.insert(ids, ends[1:], END_ID), ends + np.arange(len(starts))
 
 
 def pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
     """``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian, 4 bytes each) of every piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = word_ids(tokenizer_path), np.array([END_ID], "<u4").tobytes()
+        known = word_ids(tokenizer_path)
         for batch in batches:
-            for part in slices(batch):
-                texts = [words(t or "") for t in part.column("text").to_pylist()]
-                known.learn(texts)
-                owner, rows = [], []
-                for k, text in enumerate(texts):
-                    ids = b"".join([known[w] for w in text]) + end
-                    for at in range(0, len(ids), 4 * capacity):
-                        cut = ids[at : at + 4 * capacity]
-                        owner.append(k)
-                        rows.append((at // (4 * capacity), at // 4, len(cut) // 4, cut))
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(owner)), *columns], ["doc_id", "piece", "start", "length", "ids"])
+            for part in slices(batch, step=TEXT_BYTES):
+                ids, starts = token_ids(*text_bytes(part.column("text")), known)
+                sizes = np.diff(starts)
+                n = -(-sizes // capacity)
+                owner = np.repeat(np.arange(len(n)), n)
+                piece = np.arange(len(owner)) - np.repeat(np.cumsum(n) - n, n)
+                start = piece * capacity
+                length = np.minimum(sizes[owner] - start, capacity)
+                # Pieces follow one another just as their ids do.
+                edges = np.append(0, np.cumsum(4 * length)).astype(np.int32)
+                cut = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+                columns = [part.column("doc_id").take(pa.array(owner)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), cut]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, piece int, start bigint, length bigint, ids binary")
@@ -204,48 +225,119 @@ def longest_first(counts: dict[int, int], capacity: int) -> list[tuple[Filling,
     return used
 
 
-def plan(counts: dict[int, int], capacity: int = CAPACITY, width: int = 60, most_steps: int = 20_000) -> list[tuple[Filling, int]]:
+def fullest(lengths: list[int], left: dict[int, int], room: int) -> Filling:
+    """A filling of ``room`` with the highest sum, of ``lengths`` in falling order; it stops at the first that leaves no room."""
+    every, sums, used = (2 << room) - 1, [1], []
+    for length in lengths:
+        if length <= room and left[length]:
+            used.append(length)
+            sums.append(with_copies(sums[-1], length, min(left[length], room // length)) & every)
+            if sums[-1] >> room:
+                break
+    total, filling = sums[-1].bit_length() - 1, []
+    for length, before in zip(reversed(used), reversed(sums[:-1])):
+        n = next(n for n in range(total // length + 1) if before >> total - n * length & 1)
+        total -= n * length
+        if n:
+            filling.append((length, n))
+    return tuple(filling)
+
+
+def best_fit(counts: dict[int, int], capacity: int, longest: int) -> list[tuple[Filling, int]]:
+    """The plan that fills up around each piece with what leaves the least room: among the pieces up to ``longest``
+    the smallest first, then among all that are left the largest first.
+
+    Keeping the long pieces out lets three or more middling ones share a
+    sequence, where the fullest pairs would use them up.
+    """
+    left, used = dict(counts), []
+    short, every = sorted((k for k in counts if k <= longest), reverse=True), sorted(counts, reverse=True)
+    for around, lengths in ((short[::-1], short), (every, every)):
+        for length in around:
+            while left[length]:
+                left[length] -= 1
+                filling = fullest(lengths, left, capacity - length)
+                left[length] += 1
+                filling = tuple(sorted((Counter(dict(filling)) + Counter({length: 1})).items(), reverse=True))
+                times = min(left[k] // n for k, n in filling)
+                for k, n in filling:
+                    left[k] -= n * times
+                used.append((filling, times))
+    return used
+
+
+def incumbent(counts: dict[int, int], capacity: int, least: int, tries: int = 5) -> list[tuple[Filling, int]]:
+    """The best of several best-fit plans: bounds for the long pieces are spread over all lengths, then around a bound that helped."""
+    size = lambda used: sum(times for _, times in used)
+    best, lengths = longest_first(counts, capacity), sorted(counts)
+    low, high, step = 0, len(lengths) - 1, len(lengths)
+    while step > 1:
+        step, helped = max(1, (high - low) // tries), None
+        for k in range(high, low - 1, -step):
+            if size(best) == least:
+                return best
+            used = best_fit(counts, capacity, lengths[k])
+            if size(used) < size(best):
+                best, helped = used, k
+        if helped is None:
+            return best
+        low, high = max(low, helped - step + 1), min(high, helped + step - 1)
+    return best
+
+
+def plan(counts: dict[int, int], capacity: int = CAPACITY, width: int = 60, most_steps: int = 4_000, patience: int = 400) -> list[tuple[Filling, int]]:
     """Fillings and how often each is used, for ``counts`` pieces of each length.
 
-    Taking the longest piece that fits throughout gives the plan to beat. The
-    search ends when a plan meets the lower bound, all fillings are tried or
-    after ``most_steps``.
+    Best-fit plans give the one to beat. The search ends when a plan meets the
+    lower bound, all fillings are tried or after ``most_steps``. After
+    ``patience`` steps without a better plan it takes back half of its choices,
+    so that it doesn't only vary the last few sequences.
     """
     total = sum(length * n for length, n in counts.items())
     least = -(-total // capacity)
     left = dict(counts)
-    best = longest_first(counts, capacity)
+    best = incumbent(counts, capacity, least)
     best_size = sum(times for _, times in best)
     if best_size == least:
         return best
     # One level for each filling chosen: its longest piece and what is still to try beside it.
     levels: list[tuple[int, Iterator[Filling]]] = []
     chosen: list[tuple[Filling, int]] = []
-    waste = size = steps = 0
+    waste = size = steps = since = 0
     forward = True
-    while True:
+
+    def take_back() -> None:
+        nonlocal waste, size
+        filling, times = chosen.pop()
+        for k, n in filling:
+            left[k] += n * times
+        waste -= times * (capacity - sum(k * n for k, n in filling))
+        size -= times
+
+    while steps <= most_steps:
+        steps, since = steps + 1, since + (not forward)
+        if forward and since > patience:
+            for _ in range(len(chosen) // 2):
+                take_back()
+                levels.pop()
+            forward, since = False, 0
         lengths = sorted((k for k, n in left.items() if n), reverse=True) if forward else []
         if forward and not lengths:
             if size < best_size:
-                best, best_size = list(chosen), size
+                best, best_size, since = list(chosen), size, 0
             if size == least:
                 return best
             forward = False
-        steps += 1
-        if forward and (waste > (best_size - 1) * capacity - total or steps > most_steps):
+        if forward and waste > (best_size - 1) * capacity - total:
             forward = False
         if forward:
             levels.append((lengths[0], fillings(capacity - lengths[0], left | {lengths[0]: left[lengths[0]] - 1}, width)))
         elif chosen:
-            filling, times = chosen.pop()
-            for k, n in filling:
-                left[k] += n * times
-            waste -= times * (capacity - sum(k * n for k, n in filling))
-            size -= times
+            take_back()
         else:
             return best
         longest, rest = levels[-1]
-        filling = None if steps > most_steps else next(rest, None)
+        filling = next(rest, None)
         if filling is None:
             levels.pop()
             forward = False
@@ -260,6 +352,7 @@ def plan(counts: dict[int, int], capacity: int = CAPACITY, width: int = 60, most
         waste += times * (capacity - sum(k * n for k, n in filling))
         size += times
         forward = True
+    return best
 
 
 def places(used: list[tuple[Filling, int]]) -> list[tuple[int, int, int, int, int, int]]:

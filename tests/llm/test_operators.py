@@ -5,10 +5,12 @@ from __future__ import annotations
 import hashlib
 import itertools
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -18,6 +20,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 import corpus_pipeline
 from podium.llm import exact_dedup, language_id, packing, pieces, quality_model, quality_rules, repeated_spans, sharding, simhash, token_counts
+from podium.llm.batches import text_bytes
 from podium.llm.components import components
 from podium.llm.suffixes import shares_prefix, suffix_array
 from podium.llm.tables import fold
@@ -169,6 +172,21 @@ def test_packing_plan(counts, best):
     assert used == Counter(counts) and sum(times for _, times in plan) == best
 
 
+def test_plan_without_short_pieces():
+    # Taking triples of the shorter pieces first and then pairs needs 1181 sequences.
+    rng = random.Random(2)
+    assert sum(times for _, times in packing.plan(Counter(rng.randint(1000, 2100) for _ in range(3000)))) <= 1181
+
+
+def test_ids_of_odd_texts(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    tool, rng = tokenizers.Tokenizer.from_file(path), random.Random(4)
+    samples = ["", " ", "<|endoftext|> x", "it's 123 a-b", *("".join(rng.choices("aB1 \n\t\x1c\x85\u3000é漢'-<|>_́ßİ", k=rng.randint(0, 20))) for _ in range(2000))]
+    ids, starts = packing.token_ids(*text_bytes(pa.array(samples)), packing.word_ids(path))
+    for text, a, b in zip(samples, starts, starts[1:]):
+        assert ids[a:b].tolist() == [*tool.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_fillings_are_all_that_none_dominates():
     counts, room = {9: 1, 7: 2, 5: 1, 4: 2, 3: 1, 2: 1}, 14
     every = [tuple((k, n) for k, n in zip(counts, ns) if n) for ns in itertools.product(*(range(n + 1) for n in counts.values()))]
