@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.tables import BLANKS, numbered, stored
+from podium.llm.tables import BLANKS, numbered, row_numbers, stored
 
 BLOCK_CHARACTERS = 4096
 
@@ -58,18 +58,15 @@ def identities(blocks: DataFrame) -> DataFrame:
         names = stored(named(stored(pairs, f"pairs-{level}"), ["left", "right"], f"pairs-{level}"), f"blocks-{level}")
 
 
-def copies(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
-
-    Of equal texts the row with the smallest ``doc_id`` stays.
-    """
-    text = docs.select("doc_id", one_blank(F.col("text")).alias("text"))
+def grouped(docs: DataFrame) -> DataFrame:
+    """``row`` (a column of ``docs``), ``doc_id``, ``text_sha256``, ``first``, the row of the same text that stays, and ``group_size``."""
+    text = docs.select("row", "doc_id", one_blank(F.col("text")).alias("text"))
     digests = F.transform(
         F.regexp_extract_all("text", F.lit(f"(?s).{{1,{BLOCK_CHARACTERS}}}"), F.lit(0)), lambda b: F.unhex(F.sha2(b.cast("binary"), 256))
     )
-    base = numbered(
+    base = stored(
         text.select(
-            "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
+            "row", "doc_id", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"),
             F.when(F.col("text") == "", F.array(F.lit(b""))).otherwise(digests).alias("blocks"),
         ),
         "texts",
@@ -78,17 +75,25 @@ def copies(docs: DataFrame) -> DataFrame:
     members = base.select("row", "doc_id", "text_sha256").join(found, "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first")
     groups = members.groupBy("level", "name").agg(first, F.count(F.lit(1)).alias("group_size"))
-    return members.join(groups, ["level", "name"]).select(
+    return members.join(groups, ["level", "name"]).select("row", "doc_id", "text_sha256", "first", "group_size")
+
+
+def copies(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
+
+    Of equal texts the row with the smallest ``doc_id`` stays.
+    """
+    rows = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return grouped(rows).select(
         "doc_id", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
     )
 
 
 def first_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns. Rows without ``doc_id`` can't be told apart and stay."""
-    found = stored(copies(docs).filter("not kept").select("doc_id", "keep_id"), "copies")
-    lost = found.filter("doc_id <> keep_id").select("doc_id").distinct()
-    # A repeated row is a copy under its own id; one of its rows stays.
-    twice = found.filter("doc_id = keep_id").select("doc_id").distinct()
-    rest = docs.join(lost, "doc_id", "left_anti").select(docs.columns)
-    once = rest.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
-    return rest.join(twice, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    """The rows of ``docs`` that stay, one for each different text, with all their columns.
+
+    Rows are told apart by number, so neither repeated nor missing ids matter.
+    """
+    rows = row_numbers(docs, "documents")
+    lost = stored(grouped(rows.select("document.doc_id", "document.text", "row")).filter("row <> first.row").select("row"), "copies")
+    return rows.join(lost, "row", "left_anti").select("document.*")

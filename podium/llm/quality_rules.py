@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from podium.llm.tables import BLANKS
 
 SYMBOLS = "#*$%&|<>"
+# Bytes per character from which a text isn't in Latin script.
+OTHER_SCRIPT_BYTES = 1.5
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = (
     "the of and to in is that for with on as it "
@@ -29,7 +31,7 @@ STOP_WORDS = (
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes when ``low <= measure <= high``; None leaves a side open."""
+    """A document passes when ``low <= measure <= high``; None leaves a side open. A measure that says nothing of a text is null and passes."""
 
     measure: str
     low: float | None = None
@@ -38,7 +40,7 @@ class Rule:
     def passes(self) -> Column:
         value = F.col(self.measure)
         sides = [value >= self.low] * (self.low is not None) + [value <= self.high] * (self.high is not None)
-        return reduce(Column.__and__, sides, F.lit(True))
+        return F.coalesce(reduce(Column.__and__, sides, F.lit(True)), F.lit(True))
 
 
 BASE_RULES = (Rule("n_words", low=50), Rule("repeat_word_ratio", high=0.5))
@@ -64,6 +66,18 @@ def windows(hashes: Column, width: int) -> Column:
     return hashes
 
 
+def stop_words() -> Column:
+    """How many different stop words a text has, in any case; null in scripts other than the list's.
+
+    Latin letters take one byte and now and then two, those of other scripts two or more.
+    """
+    listed = F.array(*[F.xxhash64(F.lit(w)) for w in STOP_WORDS])
+    as_written = F.size(F.array_intersect("_words", listed))
+    low = F.transform(F.split(F.lower("_spaced"), " "), lambda word: F.xxhash64(word))
+    other_script = F.octet_length("_text") > OTHER_SCRIPT_BYTES * F.length("_text")
+    return F.when(other_script, F.lit(None)).when(as_written >= 2, as_written).otherwise(F.size(F.array_intersect(low, listed)))
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with the measures that rules may name.
 
@@ -107,7 +121,7 @@ def measured(docs: DataFrame) -> DataFrame:
         .withColumn("n_symbols", (F.length("_text") - F.length(removed(F.col("_text"), SYMBOLS))).cast("long"))
         .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"))
         .withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long"))
-        .withColumn("n_stop_words", F.size(F.array_intersect("_words", F.array(*[F.xxhash64(F.lit(w)) for w in STOP_WORDS]))))
+        .withColumn("n_stop_words", stop_words())
         .withColumn("mean_word_length", F.col("word_chars") / n_words)
         .withColumn("symbol_ratio", F.col("n_symbols") / n_words)
         .withColumn("dup_line_ratio", F.col("n_dup_lines") / F.greatest(F.size("_lines"), F.lit(1)))

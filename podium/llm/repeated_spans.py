@@ -7,19 +7,20 @@ earlier: in a document with a smaller ``doc_id``, or before it in the same one.
    repeats inside a shard.
 2. What is left is cut into runs of starts that share an anchor, a hash chosen
    by content. Runs of all shards meet by anchor, in compact sorted blocks.
-   Equal runs settle at once.
+   Runs with equal hashes of their content settle at once.
 3. Runs with a common anchor but different surroundings overlap in part. Their
    bytes are fetched and go through suffix arrays again, side by side. Where
-   they fill several shards, binary search in the strings of the earlier
-   shards finds the repeats.
+   they fill several shards, binary search among the sorted hashes of the
+   earlier shards' strings finds the repeats.
 
 An anchor with very many different surroundings is split into its single
 strings, which meet by 128-bit hashes instead, and repeats are settled within a
 task before anything is sent. So no frequent passage gathers in one task.
 
 Defined results: null texts count as empty. Repeated rows are one document
-and each of them gets its result; different texts under one ``doc_id`` all
-lose the places found in any of them. A row without ``doc_id`` has no place in
+and each of them gets its result; different texts under one ``doc_id`` are
+different documents, one after another. Ids may be of any type that can be
+sorted. A row without ``doc_id`` has no place in
 the order: it stays whole and nothing is compared with it. An empty table
 gives an empty result.
 """
@@ -34,10 +35,11 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from podium.llm.batches import slices
 from podium.llm.suffixes import MIX, anchored, hashes, shares_prefix, suffix_array
-from podium.llm.tables import stored
+from podium.llm.tables import numbered, stored
 
 LENGTH = 100
 SHARD_BYTES = 1 << 20
@@ -393,12 +395,44 @@ def covered(starts: np.ndarray, n: np.ndarray, length: int) -> list[tuple[int, i
     return list(zip(a[fresh].tolist(), b[np.append(fresh[1:], len(a)) - 1].tolist())) if len(a) else []
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def whole_characters(raw: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """``spans`` of UTF-8 text, widened to the characters that they touch."""
+    inside = lambda at: at < len(raw) and raw[at] & 0xC0 == 0x80
+    wide, end = [], 0
+    for a, b in spans:
+        while inside(a):
+            a -= 1
+        while inside(b):
+            b += 1
+        wide.append((max(a, end), b))
+        end = b
+    return wide
+
+
+def in_order(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_place``, a number that grows with ``doc_id`` in its own type; null without an id.
+
+    Equal rows share it; rows with one id but different texts don't.
+    """
+    ids = docs.select("doc_id")
+    if isinstance(docs.schema["doc_id"].dataType, IntegralType) and ids.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return docs.withColumn("_place", F.col("doc_id").cast("long"))
+    keyed = docs.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    known = keyed.filter("doc_id is not null").select("doc_id", "_text").distinct().orderBy("doc_id", "_text")
+    return stored(keyed.join(numbered(known, "ids", "_place"), ["doc_id", "_text"], "left").select(*docs.columns, "_place"), "ordered")
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, characters: bool = False) -> DataFrame:
     """One row per document: ``document`` (its columns but the text), ``n_bytes``, ``n_removed``,
-    ``spans`` (start and end of each stretch removed) and ``kept``, the bytes that stay."""
-    spans = repeats(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    ``spans`` (start and end of each stretch removed) and ``kept``, the bytes that stay.
+
+    With ``characters``, a character that loses some of its bytes goes as a whole.
+    """
+    ordered = in_order(docs)
+    place = F.col("_place").alias("doc_id")
+    spans = repeats(ordered.select(place, "text"), length).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
     rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("document")
-    texts = packed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), rest, "text"))
+    texts = packed(ordered.select(place, rest, "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
@@ -408,6 +442,8 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 raw, gone = press.decompress(text), []
                 if runs:
                     gone = covered(*np.array([(r["start"], r["n"]) for r in runs]).T, length)
+                if characters:
+                    gone = whole_characters(raw, gone)
                 edges = [0, *[x for span in gone for x in span], len(raw)]
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((len(raw), len(raw) - len(kept), [{"start": a, "end": b} for a, b in gone], kept))
@@ -426,10 +462,8 @@ def shortened(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     A character that lost some of its bytes goes as a whole.
     """
-    done = without_repeats(docs, length)
-    text = F.col("kept").cast("string")
-    whole = F.when(F.col("n_removed") > 0, F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))).otherwise(text)
+    done = without_repeats(docs, length, characters=True)
     columns = {c: F.col("document").getField(c) for c in docs.columns if c != "text"} | {"text": F.col("text")}
     if "n_chars" in columns:
         columns["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return done.select("document", whole.alias("text")).select(*[columns[c].alias(c) for c in docs.columns])
+    return done.select("document", F.col("kept").cast("string").alias("text")).select(*[columns[c].alias(c) for c in docs.columns])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.batches import slices
 from podium.llm.components import components
-from podium.llm.tables import stored
+from podium.llm.tables import row_numbers, stored
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -186,6 +186,12 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = R
 
 
 def one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """The rows of ``docs`` that name their component, with all their columns. Rows without ``doc_id`` stay."""
-    others = near_duplicates(docs, width, radius).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` from each component, the one with the smallest ``doc_id`` (null last), with all its columns.
+
+    Rows are told apart by number, so neither repeated nor missing ids matter.
+    """
+    rows = row_numbers(docs, "documents")
+    place = F.struct(F.col("document.doc_id").isNull().alias("no_id"), F.col("document.doc_id").alias("id"), "row")
+    found = near_duplicates(rows.select(place.alias("doc_id"), "document.text"), width, radius)
+    others = stored(found.filter("doc_id.row <> component_id.row").select("doc_id.row"), "near")
+    return rows.join(others, "row", "left_anti").select("document.*")

@@ -37,6 +37,11 @@ def numbered(df: DataFrame, step: str, column: str = "row") -> DataFrame:
     return stored(df.withColumn(column, F.monotonically_increasing_id()), step)
 
 
+def row_numbers(df: DataFrame, step: str) -> DataFrame:
+    """``document``, all columns of a row, and ``row``, its number; stored, so that both stay together."""
+    return numbered(df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("document")), step)
+
+
 def gapless_rank(df: DataFrame, by: list[str], row: str, name: str) -> DataFrame:
     """Number the rows of each group ``by`` from 0 without gaps, in the order of ``row``.
 
