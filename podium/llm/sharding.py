@@ -1,83 +1,93 @@
-"""Assignment of documents to shards that keeps equal texts together.
+"""Balanced label propagation: documents move to the shards of their copies while shard sizes stay even.
 
-Documents with equal texts form a group; a text without a copy is a group of
-one. Groups are placed whole, the largest first, where most places are free,
-so that they spread. Only a group larger than the room left in every shard is
-cut: it fills the roomiest shard, and its rest is placed like a group of that
-size. Each cut fills a shard, so fewer cuts are made than there are shards,
-however many copies a table holds.
+Documents with equal texts are linked. Every document starts in a shard drawn
+from its row number. In each round, linked documents move to the shard that
+holds most of their copies, if possible one with room for all of them; then
+each shard above its quota hands the surplus on to shards with room, the
+smallest groups staying first. Rounds go on while fewer links are cut.
+Documents without a copy take the places left over.
+
+Copies have the same neighbours, so a round handles counts per text and shard
+instead of single documents: a text that fills a third of the table is 40 rows.
+After any round, fewer cuts are left than there are shards, because each shard
+cuts at most the text at the end of its quota or of its room.
 
 Shard sizes differ by one document at most.
 
-Defined results: a null text has no bytes and groups with empty texts;
+Defined results: a null text has no bytes and is linked with empty texts;
 repeated rows and rows without ``doc_id`` are placed like any other; an empty
 table gives an empty result.
 """
 
 from __future__ import annotations
 
-import heapq
+from itertools import accumulate
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.llm.tables import PARTITION_SHIFT, gapless_rank, numbered, stored
+from podium.llm.tables import gapless_rank, numbered, stored
 
 SHARDS = 40
 # Bytes that a document takes besides its text.
 OVERHEAD = 16
+# A text is large if it has one in so many of all documents; there are fewer large texts than this.
+LARGE = 1000
+
+
+def longs(values: list[int]) -> Column:
+    """One number per shard."""
+    return F.array(*map(F.lit, values)).cast("array<bigint>")
+
 
+def totals(df: DataFrame, n: str, shards: int) -> list[int]:
+    """Sum of ``n`` in each shard."""
+    found = dict(df.groupBy("shard").agg(F.sum(n)).collect())
+    return [found.get(k, 0) for k in range(shards)]
 
-def evenly(room: np.ndarray, size: int, count: int) -> np.ndarray:
-    """How many of ``count`` groups of one size each shard takes so that the rooms left are level; fewer than one per shard remain."""
-    low, high = 0, int(room.max())
-    while low < high:
-        level = (low + high) // 2
-        if (np.maximum(room - level, 0) // size).sum() <= count:
-            high = level
-        else:
-            low = level + 1
-    return np.maximum(room - low, 0) // size
 
+def gathered(places: DataFrame, room: list[int]) -> DataFrame:
+    """One row per text with the shard that attracts it: one with room for all its copies if there is any, then the one with most of them."""
+    fits = F.get(longs(room), "shard") >= F.col("members") - F.col("n")
+    best = F.max(F.struct(fits.alias("fits"), "n", F.xxhash64("group", "shard").alias("draw"), "shard"))
+    return places.groupBy("group", "members").agg(best["shard"].alias("shard"))
 
-def plan(sizes: dict[int, int], quotas: list[int]) -> dict[int, list[tuple[int, int]]]:
-    """Places for groups, given how many there are of each size.
 
-    The documents of all groups of one size stand in a row, group after group.
-    The result cuts each such row into runs (end, shard).
+def evened(homes: DataFrame, quotas: list[int]) -> DataFrame:
+    """Hand on what exceeds the quotas; ``n`` documents of each text are then in ``shard``.
+
+    The surplus of all full shards forms one line, which fills the rooms of the others in turn.
     """
-    room, runs = np.array(quotas, dtype=np.int64), {size: [] for size in sizes}
-    waiting = [(-size, size, 0, count) for size, count in sizes.items()]
-    heapq.heapify(waiting)
-    while waiting:
-        size, members, start, count = heapq.heappop(waiting)
-        size, takes = -size, evenly(room, -size, count)
-        room -= takes * size
-        for shard in np.flatnonzero(takes).tolist():
-            runs[members].append((start := start + int(takes[shard]) * size, shard))
-        for _ in range(count - int(takes.sum())):
-            shard = int(room.argmax())
-            taken = min(size, int(room[shard]))
-            room[shard] -= taken
-            runs[members].append((start + taken, shard))
-            if taken < size:
-                heapq.heappush(waiting, (taken - size, members, start + taken, 1))
-            start += size
-    return {members: sorted(ends) for members, ends in runs.items()}
-
-
-def grouped(base: DataFrame) -> DataFrame:
-    """``group``, ``part``, ``members`` and ``start``: where the group's rows of one stored partition begin among all groups of its size."""
-    whole = Window.partitionBy("group")
-    before = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = stored(
-        base.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("row"))
-        .select("group", "part", "row", F.sum("n").over(whole).alias("members"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")),
-        "groups",
+    loads = totals(homes, "members", len(quotas))
+    surplus = [max(0, load - quota) for load, quota in zip(loads, quotas)]
+    ends = list(accumulate(max(0, quota - load) for load, quota in zip(loads, quotas)))
+    full = F.get(longs(surplus), "shard") > 0
+    smaller = Window.partitionBy("shard").orderBy("members").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = homes.filter(full).groupBy("shard", "members").agg(F.sum("members").alias("n")).select("shard", "members", F.coalesce(F.sum("n").over(smaller), F.lit(0)).alias("before"))
+    start, quota = F.col("before") + F.col("place") * F.col("members"), F.get(longs(quotas), "shard")
+    line = (
+        gapless_rank(homes.filter(full), ["shard", "members"], "row", "place").join(sizes, ["shard", "members"])
+        .withColumn("stay", F.greatest(F.lit(0), F.least("members", quota - start)))
+        .withColumn("from", F.get(longs([0, *accumulate(surplus)]), "shard") + start + F.col("stay") - quota)
+        .withColumn("to", F.col("from") + F.col("members") - F.col("stay"))
     )
-    order = gapless_rank(counts.filter("before = 0").select("group", "members", "row"), ["members"], "row", "place")
-    return counts.join(order.select("group", "place"), "group").select("group", "part", "members", (F.col("place") * F.col("members") + F.col("before")).alias("start"))
+    landed = [F.struct(F.lit(k).alias("shard"), (F.least("to", F.lit(b)) - F.greatest("from", F.lit(a))).alias("n")) for k, (a, b) in enumerate(zip([0, *ends], ends))]
+    moved = line.select("group", "members", F.inline(F.array(F.struct("shard", F.col("stay").alias("n")), *landed))).filter("n > 0")
+    return homes.filter(~full).select("group", "members", "shard", F.col("members").alias("n")).union(moved)
+
+
+def propagated(places: DataFrame, quotas: list[int]) -> DataFrame:
+    """Move documents until no round leaves fewer cuts than the one before."""
+    cuts = None
+    while cuts != 0:
+        room = [quota - load for quota, load in zip(quotas, totals(places, "n", len(quotas)))]
+        homes = numbered(gathered(places, room), "homes")
+        moved = stored(evened(homes, quotas), "places")
+        left = moved.count() - homes.count()
+        if cuts is not None and left >= cuts:
+            break
+        places, cuts = moved, left
+    return places
 
 
 def assigned(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
@@ -87,15 +97,24 @@ def assigned(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         docs.select("doc_id", (F.length(text) + OVERHEAD).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.unhex(F.sha2(text, 256)).alias("group")),
         "documents",
     )
-    keys = base.select("row", "group", F.shiftrightunsigned("row", PARTITION_SHIFT).alias("part"))
-    groups = stored(grouped(keys), "places")
-    # A row for each size of group: with n documents there are fewer than the root of 2n.
-    sizes = dict(groups.filter("start % members = 0").groupBy("members").agg(F.count(F.lit(1))).collect())
-    n = sum(size * count for size, count in sizes.items())
-    runs = plan(sizes, [n // shards + (k < n % shards) for k in range(shards)])
-    rows = [(members, [end for end, _ in ends], [shard for _, shard in ends]) for members, ends in runs.items()]
-    goals = F.broadcast(docs.sparkSession.createDataFrame(rows, "members bigint, ends array<bigint>, shards array<int>"))
-    within = F.row_number().over(Window.partitionBy("group", "part").orderBy("row")) - 1
-    run = F.size(F.filter("ends", lambda end: end <= F.col("start") + F.col("within")))
-    placed = keys.withColumn("within", within).join(groups, ["group", "part"]).join(goals, "members").select("row", F.get("shards", run).alias("shard"))
-    return gapless_rank(base.drop("group").join(placed, "row"), ["shard"], "row", "slot").drop("row")
+    n = base.count()
+    quotas = [n // shards + (k < n % shards) for k in range(shards)]
+    start = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard")
+    held = base.groupBy("group", start).agg(F.count(F.lit(1)).alias("n")).withColumn("members", F.sum("n").over(Window.partitionBy("group")))
+    places = propagated(stored(held.filter("members > 1").select("group", "members", "shard", "n"), "places"), quotas)
+
+    # Copies of large and of cut texts are told apart by their place among all copies; these texts are few.
+    end = F.sum("n").over(Window.partitionBy("group").orderBy("shard"))
+    runs = places.withColumn("end", end).groupBy("group", "members").agg(F.array_sort(F.collect_list(F.struct("end", "shard"))).alias("runs"))
+    special = (F.size("runs") > 1) | (F.col("members") * LARGE > n)
+    large = F.broadcast(stored(runs.filter(special).select("group", "runs"), "large"))
+    run = F.size(F.filter("runs", lambda r: r["end"] <= F.col("place")))
+    columns = ["doc_id", "size", "text_crc32", "row", "shard"]
+    spread = gapless_rank(base.join(large, "group"), ["group"], "row", "place").withColumn("shard", F.get("runs.shard", run))
+
+    small = runs.filter(~special).select("group", F.get("runs.shard", F.lit(0)).alias("shard"))
+    rest = stored(base.join(large, "group", "left_anti").join(small, "group", "left").select(columns), "rest")
+    ends = list(accumulate(quota - load for quota, load in zip(quotas, totals(places, "n", shards))))
+    single = gapless_rank(rest.filter("shard IS NULL"), [], "row", "place").withColumn("shard", F.size(F.filter(longs(ends), lambda e: e <= F.col("place"))))
+    placed = stored(spread.select(columns).union(rest.filter("shard IS NOT NULL")).union(single.select(columns)), "placed")
+    return gapless_rank(placed, ["shard"], "row", "slot").drop("row")

@@ -225,14 +225,20 @@ def test_shards_when_every_text_has_copies(spark):
     assert sum(len(p) - 1 for p in places.values()) < 4
 
 
-def test_shard_plan_cuts_only_groups_without_room():
-    runs = sharding.plan({7: 1, 3: 2, 2: 1}, [5, 5, 5])
-    assert [end for end, _ in runs[7]][-1] == 7 and len({shard for _, shard in runs[7]}) == 2
-    used = Counter()
-    for ends in runs.values():
-        for (start, _), (end, shard) in zip([(0, 0), *ends], ends):
-            used[shard] += end - start
-    assert used == {0: 5, 1: 5, 2: 5}
+def test_shards_cut_few_texts_and_only_where_room_is_short(spark):
+    rng = random.Random(3)
+    for singles, most_cuts in ((0, 4), (400, 0)):
+        texts = [f"text {k}" for k in range(120) for _ in range(rng.randint(2, 9))] + [f"single {k}" for k in range(singles)]
+        rows = sharding.assigned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3), shards=5).collect()
+        sizes = Counter(r.shard for r in rows)
+        assert sum(sizes.values()) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+        assert len({(texts[r.doc_id], r.shard) for r in rows}) - len(set(texts)) <= most_cuts
+
+
+def test_surplus_fills_the_rooms_in_turn(spark):
+    homes = spark.createDataFrame([("a", 7, 0, 0), ("b", 3, 0, 1), ("c", 3, 1, 2), ("d", 2, 2, 3)], "group string, members long, shard int, row long")
+    got = {(r.group, r.shard): r.n for r in sharding.evened(homes, [5, 5, 5]).collect()}
+    assert got == {("b", 0): 3, ("a", 0): 2, ("a", 1): 2, ("a", 2): 3, ("c", 1): 3, ("d", 2): 2}
 
 
 @pytest.mark.parametrize("rule", ["identity", "nmt_nfkc", "nmt_nfkc_cf"])
