@@ -33,6 +33,17 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, starts - starts[0]
 
 
+def stretches(raw: np.ndarray, starts: np.ndarray, more: int = 0, step: int = STEP_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Cut the bytes of texts every ``step`` bytes, so that a long text needs no more memory than a short one.
+
+    Gives each stretch with up to ``more`` bytes that follow it, the starts of
+    the texts in it, and its own length.
+    """
+    for at in range(0, max(1, len(raw)), step):
+        part = raw[at : at + step + more]
+        yield part, np.clip(starts - at, 0, len(part)), min(step, len(raw) - at)
+
+
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum ``values`` between neighbouring ``starts``; an empty stretch gives 0."""
     total = np.zeros((len(starts) - 1, *values.shape[1:]), values.dtype)

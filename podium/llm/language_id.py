@@ -17,11 +17,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.llm.batches import slices, sums, text_bytes
+from podium.llm.batches import slices, stretches, sums, text_bytes
 from podium.llm.tables import even_sample
 
 UNDETERMINED = "und"
@@ -71,12 +72,14 @@ class LanguageModel:
         """One row of class probabilities per text."""
         total = np.zeros((len(starts) - 1, len(self.languages)))
         seen = np.zeros(len(starts) - 1)
-        for size in SUBWORD_BYTES:
-            h, inside = subwords(raw, starts, size)
-            scores = self.table[h]
-            scores[~inside] = 0
-            total += sums(scores, starts)
-            seen += sums(inside.astype(np.int64), starts)
+        for part, inner, n in stretches(raw, starts, max(SUBWORD_BYTES) - 1):
+            own = np.minimum(inner, n)
+            for size in SUBWORD_BYTES:
+                h, inside = subwords(part, inner, size)
+                scores = self.table[h[:n]]
+                scores[~inside[:n]] = 0
+                total += sums(scores, own)
+                seen += sums(inside[:n].astype(np.int64), own)
         return softmax((total / np.maximum(seen, 1)[:, None] + self.bias) / self.temperature)
 
 
@@ -153,7 +156,9 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 texts = part.column("text")
                 p = m.probabilities(*text_bytes(texts))
                 best, score = p.argmax(axis=1), p.max(axis=1)
-                blank = np.array([t is None or not LETTER.search(t) for t in texts.to_pylist()], bool)
+                # Few texts lack a letter that Arrow knows; only they are decoded.
+                blank = ~pc.fill_null(pc.match_substring_regex(texts, r"\pL"), False).to_numpy(zero_copy_only=False)
+                blank[blank] = [t is None or not LETTER.search(t) for t in texts.filter(pa.array(blank)).to_pylist()]
                 best[blank], score[blank] = len(m.languages), 0.0
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score), pa.array(score < m.reject_below)],

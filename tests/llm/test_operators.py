@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -20,7 +22,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 import corpus_pipeline
 from podium.llm import exact_dedup, language_id, packing, pieces, quality_model, quality_rules, repeated_spans, sharding, simhash, token_counts
-from podium.llm.batches import text_bytes
+from podium.llm.batches import stretches, text_bytes
 from podium.llm.components import components
 from podium.llm.suffixes import shares_prefix, suffix_array
 from podium.llm.tables import fold
@@ -314,7 +316,7 @@ def test_attention_slopes_match_differences():
         p = model.forward(x, first)["p"]
         return -(y * np.log(p) + (1 - y) * np.log(1 - p)).mean()
 
-    for name, slope in model.slopes(x, first, y).items():
+    for name, slope in model.slopes(x, first, y)[0].items():
         weight = model.weights[name] = np.array(model.weights[name], float)
         at = (0,) * weight.ndim
         before = weight[at]
@@ -325,6 +327,40 @@ def test_attention_slopes_match_differences():
         weight[at] = before
 
 
+def test_good_and_bad_words_in_equal_punctuation_are_told_apart():
+    # Made-up words: both kinds of text have the same lengths, marks and share of different words.
+    rng = random.Random(6)
+    words = [["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(200)] for _ in range(2)]
+    samples = [(" ".join(rng.sample(words[k % 2], 80)) + ".", k % 2) for k in range(600)]
+    model = quality_model.train([t for t, _ in samples[:400]], [y for _, y in samples[:400]], steps=200)
+    p, _ = model.scores(*text_bytes(pa.array([t for t, _ in samples[400:]])))
+    assert ((p >= 0.5) == [y for _, y in samples[400:]]).mean() > 0.98
+
+
+def test_long_texts_are_classified_in_bounded_memory():
+    text = "plain words and some letters " * 400
+    raw, starts = text_bytes(pa.array([text]))
+    language = language_id.train([text, "λόγια άλλα"] * 20, ["en", "el"] * 20)
+    quality = quality_model.train([text, "### $$$ %%%"], [1, 0], steps=20)
+    whole = language.probabilities(raw, starts), quality.scores(raw, starts)[0]
+    long_raw, long_starts = text_bytes(pa.array([text * 3000]))
+    tracemalloc.start()
+    long = language.probabilities(long_raw, long_starts), quality.scores(long_raw, long_starts)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(long_raw) > 30_000_000 and peak < 400_000_000
+    assert np.allclose(long[0], whole[0], atol=1e-3) and np.allclose(long[1], whole[1], atol=1e-2)
+
+
+@pytest.mark.parametrize("step", [7, 100])
+def test_stretches_give_the_same_languages(monkeypatch, step):
+    samples = ["plain words and more of them", "", "é漢字 λόγια", "x", "a b c d e f g h"]
+    model = language_id.train(["plain words", "λόγια άλλα"] * 20, ["en", "el"] * 20)
+    whole = model.probabilities(*text_bytes(pa.array(samples)))
+    monkeypatch.setattr(language_id, "stretches", functools.partial(stretches, step=step))
+    assert np.allclose(model.probabilities(*text_bytes(pa.array(samples))), whole, atol=1e-6)
+
+
 def test_empty_tables(no_docs, tokenizer_dir):
     model_path, words = os.path.join(tokenizer_dir, "piece_bpe_32k.model"), os.path.join(tokenizer_dir, "word_bpe_49k.json")
     results = [
