@@ -31,7 +31,7 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TASK_WORDS, SAMPLE_WORDS = 8_000, 50_000
 # Letters share a count when their code points agree in the last five bits; distances can only shrink by that.
 COUNTS = 32
-BOX_VECTORS = 24
+BOX_VECTORS = 64
 # Pairs compared at once.
 PAIRS = 1 << 20
 
@@ -100,14 +100,26 @@ def near_boxes(tree: Tree, vectors: np.ndarray, rows: np.ndarray, more: np.ndarr
 
 
 def near_vectors(asked: np.ndarray, held: np.ndarray, more: int, fewer: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of ``asked`` and ``held`` with ``more`` letters added and ``fewer`` taken at most."""
+    """Pairs of rows of ``asked`` and ``held`` with ``more`` letters added and ``fewer`` taken at most.
+
+    Both numbers are 1 at most. No count of such a pair differs by more than
+    one, so its L1 distance is the squared distance too, which one matrix
+    product gives for a whole box. The lengths then rule out two letters more
+    or two fewer.
+    """
     every, found = np.arange(len(asked)), []
+    ask, hold = asked.astype(float), held.astype(float)
+    ask_square, hold_square = (ask * ask).sum(axis=1), (hold * hold).sum(axis=1)
+    ask_length, hold_length = asked.sum(axis=1), held.sum(axis=1)
     for box, rows in near_boxes(grow(held, np.arange(len(held)), BOX_VECTORS), asked, every, np.full(len(asked), more), np.full(len(asked), fewer)):
         for at in range(0, len(rows), 4096):
             some = rows[at : at + 4096]
-            apart = held[box][None] - asked[some][:, None]
-            a, b = np.nonzero((np.maximum(apart, 0).sum(axis=2) <= more) & (np.maximum(-apart, 0).sum(axis=2) <= fewer))
-            found.append((some[a], box[b]))
+            apart = ask_square[some][:, None] + hold_square[box] - 2 * (ask[some] @ hold[box].T)
+            a, b = np.nonzero(apart <= more + fewer)
+            a, b = some[a], box[b]
+            longer = hold_length[b] - ask_length[a]
+            fits = (longer <= more) & (-longer <= fewer)
+            found.append((a[fits], b[fits]))
     return tuple(np.concatenate(side) for side in zip(*found)) if found else (every[:0], every[:0])
 
 
