@@ -10,12 +10,12 @@ earlier: in a document with a smaller ``doc_id``, or before it in the same one.
    Runs with equal hashes of their content settle at once.
 3. Runs with a common anchor but different surroundings overlap in part. Their
    bytes are fetched and go through suffix arrays again, side by side. Where
-   they fill several shards, binary search among the sorted hashes of the
-   earlier shards' strings finds the repeats.
+   they fill several shards, binary search in the earlier shards' suffix arrays
+   finds the repeats, byte by byte.
 
 An anchor with very many different surroundings is split into its single
-strings, which meet by 128-bit hashes instead, and repeats are settled within a
-task before anything is sent. So no frequent passage gathers in one task.
+strings, which meet by 128-bit BLAKE2 digests instead, and repeats are settled
+within a task before anything is sent. So no frequent passage gathers in one task.
 
 Defined results: null texts count as empty. Repeated rows are one document
 and each of them gets its result; different texts under one ``doc_id`` are
@@ -27,8 +27,10 @@ gives an empty result.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from podium.llm.batches import slices
-from podium.llm.suffixes import MIX, anchored, hashes, shares_prefix, suffix_array
+from podium.llm.suffixes import MIX, anchored, contains, shares_prefix, suffix_array
 from podium.llm.tables import numbered, stored
 
 LENGTH = 100
@@ -288,8 +290,8 @@ def packed(docs: DataFrame) -> DataFrame:
 def fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes of open runs by ``route``, their anchor.
 
-    Strings at crowded anchors have no bytes: ``route`` and ``mark`` are two
-    hashes of the string. Rows without ``route`` are repeats already.
+    Strings at crowded anchors have no bytes: ``route`` and ``mark`` are the two
+    halves of the string's digest. Rows without ``route`` are repeats already.
     """
     wanted = runs.filter(f"kind <> {REPEATED}").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "kind")).alias("runs"))
     texts = packed(docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text"))
@@ -313,9 +315,8 @@ def fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                     if r["kind"] == UNSURE:
                         out.append((r["anchor"], None, doc, a, n, piece))
                         continue
-                    half, whole = hashes(np.frombuffer(piece, np.uint8), length // 2, length)
-                    marks = half[: len(whole)] * MIX[0] ^ half[length - length // 2 :]
-                    for k, h in enumerate(zip(whole.view(np.int64).tolist(), marks.view(np.int64).tolist())):
+                    for k in range(n):
+                        h = struct.unpack("<qq", blake2b(piece[k : k + length], digest_size=16).digest())
                         # The first string of a kind in this task speaks for all; a later, smaller one takes its place.
                         first = seen.get(h)
                         if first is None or (doc, a + k) < first:
@@ -331,29 +332,37 @@ def fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
 
 def resolved(pieces: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``start`` and ``n`` of the repeated starts among fetched runs."""
+    """``doc_id``, ``start`` and ``n`` of the repeated starts among fetched runs; a start may be listed twice.
+
+    A route has ``MANY`` runs at most, each of ``length`` starts at most, so what
+    a task remembers of it stays small.
+    """
 
     def rows(runs: Runs) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in (runs.doc, runs.start, runs.n.astype(np.int32))], ["doc_id", "start", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Strings of earlier shards that may go on in the next: sorted hashes.
-        before, route = np.zeros(0, np.uint64), None
+        # The anchor that goes on in the next shard, and its strings in the shards so far.
+        route, before = None, []
 
-        def finish(parts: list[tuple], last: int) -> Iterator[pa.RecordBatch]:
-            nonlocal before, route
+        def finish(parts: list[tuple], following: int | None) -> Iterator[pa.RecordBatch]:
+            nonlocal route, before
             shard = Shard.of([p[1:] for p in parts])
-            marks = shard.repeated(length)
-            keys = np.append(*hashes(shard.text, length), np.zeros(length - 1, np.uint64))
-            if parts[0][0] == route and len(before):
+            yield rows(shard.marked(shard.repeated(length)))
+            if parts[0][0] == route:
                 # Pieces arrive in corpus order within a route, so what was seen before is earlier.
-                found = np.minimum(np.searchsorted(before, keys), len(before) - 1)
-                marks |= shard.full & (before[found] == keys)
-            else:
-                before = np.zeros(0, np.uint64)
-            if last == parts[-1][0]:
-                before, route = np.union1d(before, keys[shard.full]), last
-            yield rows(shard.marked(marks))
+                more = Shard.of([p[1:] for p in parts if p[0] == route])
+                at = np.flatnonzero(more.full)
+                marks = np.zeros(len(more.text), bool)
+                for text, order in before:
+                    marks[at] |= contains(text, order, more.text, at, length)
+                yield rows(more.marked(marks))
+            if following != route:
+                route, before = following, []
+            if parts[-1][0] == route:
+                last = Shard.of([p[1:] for p in parts if p[0] == route])
+                order = suffix_array(last.text, length)
+                before.append((last.text, order[last.full[order]]))
 
         held, size = [], 0
         for batch in batches:
@@ -366,7 +375,7 @@ def resolved(pieces: DataFrame, length: int) -> DataFrame:
                 held.append(piece)
                 size += len(piece[4])
         if held:
-            yield from finish(held, held[-1][0])
+            yield from finish(held, None)
 
     whole = pieces.filter("raw is not null").repartition("route").sortWithinPartitions("route", "doc_id", "start")
     single = pieces.filter("raw is null and route is not null")

@@ -88,6 +88,36 @@ def shares_prefix(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     return shared
 
 
+def contains(text: np.ndarray, order: np.ndarray, other: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Which strings of ``length`` bytes at the places ``at`` in ``other`` begin one of the sorted suffixes ``order`` of ``text``.
+
+    Binary search for all strings at once, eight bytes a step. The suffixes in
+    ``order`` have ``length`` bytes or more.
+    """
+    words, asked = (np.ndarray((len(t) + length,), ">u8", np.append(t, np.zeros(length + 8, np.uint8)).tobytes(), strides=(1,)) for t in (text, other))
+
+    def compare(places: np.ndarray, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each suffix is smaller than its string, and whether it begins with it."""
+        smaller, tied = np.zeros(len(places), bool), np.arange(len(places))
+        for k in range(0, length, 8):
+            beyond = np.uint64(8 * max(0, k + 8 - length))
+            a, b = (w[i[tied] + k].astype(np.uint64) >> beyond for w, i in ((words, places), (asked, strings)))
+            smaller[tied] = a < b
+            tied = tied[a == b]
+        same = np.zeros(len(places), bool)
+        same[tied] = True
+        return smaller, same
+
+    if not len(order):
+        return np.zeros(len(at), bool)
+    low, high = np.zeros(len(at), np.int64), np.full(len(at), len(order))
+    while len(live := np.flatnonzero(low < high)):
+        middle = (low[live] + high[live]) // 2
+        smaller, _ = compare(order[middle], at[live])
+        low[live[smaller]], high[live[~smaller]] = middle[smaller] + 1, middle[~smaller]
+    return (low < len(order)) & compare(order[np.minimum(low, len(order) - 1)], at)[1]
+
+
 def hashes(text: np.ndarray, *lengths: int) -> list[np.ndarray]:
     """For each of the rising ``lengths``, a 64-bit hash of that many bytes from each place on, built by doubling."""
     h, known, done = (text.astype(np.uint64) + np.uint64(1)) * MIX[0], 1, []

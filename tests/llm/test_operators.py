@@ -24,7 +24,7 @@ import corpus_pipeline
 from podium.llm import exact_dedup, language_id, packing, pieces, quality_model, quality_rules, repeated_spans, sharding, simhash, token_counts
 from podium.llm.batches import stretches, text_bytes
 from podium.llm.components import components
-from podium.llm.suffixes import shares_prefix, suffix_array
+from podium.llm.suffixes import contains, shares_prefix, suffix_array
 from podium.llm.tables import fold
 
 # Lengths that fill three sequences to the last place.
@@ -142,6 +142,31 @@ def test_suffix_array():
         assert shares_prefix(text, order, 100).tolist() == want
 
 
+@pytest.mark.parametrize("length", [5, 8, 20])
+def test_strings_found_in_a_suffix_array(length):
+    rng = np.random.default_rng(length)
+    text, other = (rng.choice([0, 97, 98, 255], n).astype(np.uint8) for n in (4000, 900))
+    other[300:400] = text[-100:]
+    order = suffix_array(text, length)
+    order = order[order <= len(text) - length]
+    at = np.arange(len(other) - length + 1)
+    want = [other[i : i + length].tobytes() in text.tobytes() for i in at]
+    assert contains(text, order, other, at, length).tolist() == want and 0 < sum(want) < len(at)
+    assert not contains(text, order[:0], other, at, length).any()
+
+
+def test_strings_of_one_anchor_in_many_shards(spark, monkeypatch):
+    """All pieces share one route, as if their hashes were equal; only equal bytes count as repeats."""
+    monkeypatch.setattr(repeated_spans, "SHARD_BYTES", 700)
+    rng = np.random.default_rng(3)
+    pieces = [(7, None, doc, 10, 41, rng.integers(97, 123, 140).astype(np.uint8).tobytes()) for doc in range(30)]
+    schema = "route long, mark long, doc_id long, start long, n int, raw binary"
+    assert all(r.n == 0 for r in repeated_spans.resolved(spark.createDataFrame(pieces, schema), 100).collect())
+    pieces.append((7, None, 30, 0, 21, pieces[2][5][15:135]))
+    got = repeated_spans.resolved(spark.createDataFrame(pieces, schema), 100).collect()
+    assert {(r.doc_id, r.start + k) for r in got for k in range(r.n)} == {(30, k) for k in range(21)}
+
+
 def test_packing(odd_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     tool = tokenizers.Tokenizer.from_file(path)
