@@ -138,7 +138,8 @@ class Shard:
         at = np.flatnonzero(chosen)
         if not len(at):
             return at, at
-        fresh = np.append(True, (np.diff(at) > 1) | (np.diff(self.stretch[at]) != 0) | (value[at][1:] != value[at][:-1]))
+        stretch, value = self.stretch[at], value[at]
+        fresh = np.append(True, (at[1:] - at[:-1] > 1) | (stretch[1:] != stretch[:-1]) | (value[1:] != value[:-1]))
         if most:
             k = np.arange(len(at))
             fresh |= (k - np.maximum.accumulate(np.where(fresh, k, 0))) % most == 0

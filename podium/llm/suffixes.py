@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 ANCHOR_BYTES = 32
+# Places hashed at once.
+HASHED = 1 << 14
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -23,7 +25,8 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     codes = np.append(codes.astype(np.uint64)[text], np.zeros(known, np.uint64))
     key = np.zeros(n, np.uint64)
     for k in range(known):
-        key = key << np.uint64(width) | codes[k : k + n]
+        key <<= np.uint64(width)
+        key |= codes[k : k + n]
     key = np.sort(key << np.uint64(bits) | np.arange(n, dtype=np.uint64))
     low = np.uint64((1 << bits) - 1)
     order = (key & low).astype(np.int64)
@@ -119,15 +122,28 @@ def contains(text: np.ndarray, order: np.ndarray, other: np.ndarray, at: np.ndar
 
 
 def hashes(text: np.ndarray, *lengths: int) -> list[np.ndarray]:
-    """For each of the rising ``lengths``, a 64-bit hash of that many bytes from each place on, built by doubling."""
-    h, known, done = (text.astype(np.uint64) + np.uint64(1)) * MIX[0], 1, []
-    for length in lengths:
-        while known < length:
-            step = min(known, length - known)
-            a, b = h[: max(0, len(h) - step)], h[step:]
-            h = (a ^ a >> np.uint64(29)) * MIX[1] + (b ^ b >> np.uint64(32)) * MIX[2]
-            known += step
-        done.append(h ^ h >> np.uint64(31))
+    """For each of the rising ``lengths``, a 64-bit hash of that many bytes from each place on.
+
+    It starts from up to eight bytes read as one number and doubles from there.
+    Blocks of places go one after another, so that their numbers stay in the cache.
+    """
+    first = min(8, lengths[0])
+    words = np.ndarray((len(text) + 1,), "<u8", np.append(text, np.zeros(8, np.uint8)).tobytes(), strides=(1,))
+    done = [np.empty(max(0, len(text) - length + 1), np.uint64) for length in lengths]
+    for at in range(0, len(done[0]), HASHED):
+        to = min(at + HASHED + lengths[-1], len(text) + 1)
+        h, known = (words[at : max(at, to - first)] << np.uint64(64 - 8 * first)) * MIX[0], first
+        for length, out in zip(lengths, done):
+            while known < length:
+                step = min(known, length - known)
+                mixed = h >> np.uint64(32)
+                mixed ^= h
+                h = mixed[: max(0, len(h) - step)] * MIX[1]
+                h += mixed[step:] * MIX[2]
+                h ^= h >> np.uint64(29)
+                known += step
+            here = out[at : at + HASHED]
+            here[:] = h[: len(here)]
     return done
 
 
