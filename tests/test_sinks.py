@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 
-from podium.sources.sinks import append_rows, export_query_csv, read_csv_export, read_table, replace_table, version_paths
+from pyspark.sql import functions as F
+
+from podium.sources.sinks import append_rows, export_query_csv, read_csv_export, read_table, replace_table, version_paths, write_parquet
 
 SCHEMA = "k int, v string"
 
@@ -45,3 +47,16 @@ def test_a_single_column_keeps_its_nulls_in_csv(spark, scratch):
         export_query_csv(df, os.path.join(scratch, str(k)))
         got = [r["v"] for r in read_csv_export(spark, os.path.join(scratch, str(k)), df.schema).collect()]
         assert sorted(map(repr, got)) == sorted(map(repr, values))
+
+
+def test_rows_go_into_their_folders_without_a_shuffle(spark, scratch):
+    path = os.path.join(scratch, "t")
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, None)
+    rows = spark.range(0, 400, 1, 4).select("id", F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("year"))
+    write_parquet(rows.withColumn("task", F.spark_partition_id()), path, ("year",))
+    stored = spark.read.parquet(path)
+    assert sorted((r["id"], r["year"]) for r in stored.collect()) == [(k, k % 3 or None) for k in range(400)]
+    files = stored.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks")).collect()
+    assert [r["tasks"] for r in files] == [1] * 12
+    assert spark.conf.get(setting, None) == before
