@@ -31,6 +31,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -288,6 +289,35 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def pieces_of(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
+    """The rows of :func:`fetched`, one after another, from batches with ``doc_id``, ``text`` and ``runs``.
+
+    A frequent passage makes far more rows than there are documents, so none
+    are gathered here but the strings remembered, ``HELD_STRINGS`` at most.
+    """
+    press = zstandard.ZstdDecompressor()
+    seen: dict[tuple[int, int], tuple[int, int]] = {}
+    for batch in batches:
+        for doc, text, runs in zip(*[batch.column(c) for c in ("doc_id", "text", "runs")]):
+            doc, raw = doc.as_py(), press.decompress(text.as_py())
+            for a, n, anchor, kind in zip(*[runs.values.field(c).to_pylist() for c in ("start", "n", "anchor", "kind")]):
+                piece = raw[a : a + n + length - 1]
+                if kind == UNSURE:
+                    yield anchor, None, doc, a, n, piece
+                    continue
+                for k in range(n):
+                    h = struct.unpack("<qq", blake2b(piece[k : k + length], digest_size=16).digest())
+                    # The first string of a kind in this task speaks for all; a later, smaller one takes its place.
+                    first = seen.get(h)
+                    if first is None or (doc, a + k) < first:
+                        if len(seen) >= HELD_STRINGS:
+                            seen.clear()
+                        seen[h] = doc, a + k
+                        yield *h, doc, a + k, 1, None
+                    elif first != (doc, a + k):
+                        yield None, None, doc, a + k, 1, None
+
+
 def fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The bytes of open runs by ``route``, their anchor.
 
@@ -297,38 +327,13 @@ def fetched(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     wanted = runs.filter(f"kind <> {REPEATED}").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "anchor", "kind")).alias("runs"))
     texts = packed(docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text"))
 
-    def send(out: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        for at in range(0, len(out), 10_000):
-            columns = [pa.array(c, t) for c, t in zip(zip(*out[at : at + 10_000]), types)]
+        rows = pieces_of(batches, length)
+        while part := list(islice(rows, 10_000)):
+            columns = [pa.array(c, t) for c, t in zip(zip(*part), types)]
             yield pa.RecordBatch.from_arrays(columns, ["route", "mark", "doc_id", "start", "n", "raw"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdDecompressor()
-        seen: dict[tuple[int, int], tuple[int, int]] = {}
-        for batch in batches:
-            out = []
-            for doc, text, runs in zip(*[batch.column(c).to_pylist() for c in ("doc_id", "text", "runs")]):
-                raw = press.decompress(text)
-                for r in runs:
-                    a, n = r["start"], r["n"]
-                    piece = raw[a : a + n + length - 1]
-                    if r["kind"] == UNSURE:
-                        out.append((r["anchor"], None, doc, a, n, piece))
-                        continue
-                    for k in range(n):
-                        h = struct.unpack("<qq", blake2b(piece[k : k + length], digest_size=16).digest())
-                        # The first string of a kind in this task speaks for all; a later, smaller one takes its place.
-                        first = seen.get(h)
-                        if first is None or (doc, a + k) < first:
-                            seen[h] = doc, a + k
-                            out.append((*h, doc, a + k, 1, None))
-                        elif first != (doc, a + k):
-                            out.append((None, None, doc, a + k, 1, None))
-            if len(seen) > HELD_STRINGS:
-                seen.clear()
-            yield from send(out)
-
     return texts.join(wanted, "doc_id").mapInArrow(run, "route bigint, mark bigint, doc_id bigint, start bigint, n int, raw binary")
 
 
@@ -446,20 +451,20 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, characters: bool = Fa
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
-        for batch in batches:
+        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        for part in (part for batch in batches for part in slices(batch)):
             rows = []
-            for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
-                raw, gone = press.decompress(text), []
-                if runs:
-                    gone = covered(*np.array([(r["start"], r["n"]) for r in runs]).T, length)
+            for text, runs in zip(part.column("text"), part.column("runs")):
+                raw, gone = press.decompress(text.as_py()), []
+                if runs.is_valid:
+                    gone = covered(*[runs.values.field(c).to_numpy() for c in ("start", "n")], length)
                 if characters:
                     gone = whole_characters(raw, gone)
                 edges = [0, *[x for span in gone for x in span], len(raw)]
                 kept = b"".join(raw[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((len(raw), len(raw) - len(kept), [{"start": a, "end": b} for a, b in gone], kept))
-            span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), span, pa.binary()))]
-            yield pa.RecordBatch.from_arrays([batch.column("document"), *columns], ["document", "n_bytes", "n_removed", "spans", "kept"])
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), span, pa.binary()))]
+            yield pa.RecordBatch.from_arrays([part.column("document"), *columns], ["document", "n_bytes", "n_removed", "spans", "kept"])
 
     kind = texts.schema["document"].dataType.simpleString()
     return texts.join(spans, "doc_id", "left").select("document", "text", "runs").mapInArrow(
