@@ -18,6 +18,15 @@ def test_primary_key_reports_repeats_and_nulls(spark):
     assert got == [('[1,"a"]', 2, False), ("[2,null]", 1, True)]
 
 
+def test_only_suspect_rows_are_grouped_by_a_wide_key(spark):
+    rows = [(k, f"text {k}") for k in range(50)] + [(7, "text 7"), (None, "text 8"), (9, None)]
+    df = spark.createDataFrame(rows, "k int, t string")
+    suspects = ops.suspect_rows(df, ["k", "t"])
+    assert sorted(map(str, map(tuple, suspects.collect()))) == ["(7, 'text 7')", "(7, 'text 7')", "(9, None)", "(None, 'text 8')"]
+    want = sorted(map(str, ops.audit_primary_key(df, ["k", "t"]).collect()))
+    assert sorted(map(str, ops.audit_primary_key(suspects, ["k", "t"]).collect())) == want and len(want) == 3
+
+
 def test_foreign_key_lets_null_parts_pass(spark):
     child = spark.createDataFrame([(1, "x"), (2, None), (9, "y"), (9, "y")], "k int, t string")
     parent = spark.createDataFrame([(1, "x")], "k int, t string")
