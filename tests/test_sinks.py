@@ -60,3 +60,11 @@ def test_rows_go_into_their_folders_without_a_shuffle(spark, scratch):
     files = stored.groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks")).collect()
     assert [r["tasks"] for r in files] == [1] * 12
     assert spark.conf.get(setting, None) == before
+
+
+def test_stored_tables_are_smaller_than_with_the_default_codec(spark, scratch):
+    rows = spark.range(0, 50_000, 1, 1).select(F.concat(F.lit("Name "), F.hash("id").cast("string")).alias("name"))
+    write_parquet(rows, os.path.join(scratch, "stored"))
+    rows.write.parquet(os.path.join(scratch, "default"))
+    size = lambda name: sum(e.stat().st_size for e in os.scandir(os.path.join(scratch, name)))
+    assert size("stored") < 0.9 * size("default")
