@@ -39,7 +39,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from podium.operators.rows import first_row_per_key
+from podium.operators.rows import first_row_per_key, sort_slices
 from podium.plans.audits import audit_primary_keys, merged_fact_key_audit, merged_foreign_key_audit
 from podium.plans.importing import (
     ATHLETE_FIRST,
@@ -69,7 +69,7 @@ from podium.plans.model import (
 from podium.schema import ATHLETE_SCHEMA, DELIVERY_SCHEMA, ENTRY_COLUMNS, LOOKUP_SCHEMA, MODEL_SCHEMAS, MODEL_TABLES
 from podium.session import run_together
 from podium.sources.delivered import LOAD_ENTRY_LINES_SQL, parse_data_lines
-from podium.sources.sinks import new_version_path, path_exists, replace_table, row_count_table, version_paths, write_parquet
+from podium.sources.sinks import COMPRESSION, new_version_path, path_exists, replace_table, row_count_table, version_paths, write_parquet
 
 RUN = "run"
 LEDGER_SCHEMA = StructType([*DELIVERY_SCHEMA.fields, StructField(RUN, StringType())])
@@ -99,7 +99,7 @@ def fold_deliveries(lines: DataFrame, path: str) -> DataFrame:
     recorded = spark.read.schema(LEDGER_SCHEMA).parquet(path).select("line_id")
     new_lines = lines.join(recorded, "line_id", "left_anti")
     parsed = parse_data_lines(new_lines).select(*DELIVERY_SCHEMA.fieldNames(), F.lit(uuid.uuid4().hex).alias(RUN))
-    parsed.write.mode("append").parquet(path)
+    parsed.write.mode("append").option("compression", COMPRESSION).parquet(path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
@@ -173,7 +173,8 @@ def merge_model(
     )
 
     def athlete() -> DataFrame:
-        first = first_row_per_key(candidates, ["id"], ATHLETE_ORDER, ATHLETE_ORDER).select(
+        slices = sort_slices(candidates, candidates.count())
+        first = first_row_per_key(candidates, ["id"], ATHLETE_ORDER, ATHLETE_ORDER, slices).select(
             F.col("id").alias("athlete_id"), *ATHLETE_FIRST_SCHEMA.fieldNames()[1:]
         )
         stored_first = out.store_side(ATHLETE_FIRST, first)
